@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.prepare import with_user_profile
+from fleetlens.operators.prepare import PREPARED_RENTALS_SQL, with_user_profile
 
 LOCATION_METRIC_COLUMNS = (
     "pickup_location",
@@ -163,3 +163,74 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+# Reference SQL (DuckDB) for the KPI tables, used by the tests.
+LOCATION_METRICS_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL})
+SELECT p.pickup_location, l.location_name,
+       sum(p.total_amount) AS total_revenue, count(*) AS total_transactions,
+       avg(p.total_amount) AS avg_transaction, max(p.total_amount) AS max_transaction,
+       min(p.total_amount) AS min_transaction, count(DISTINCT p.vehicle_id) AS unique_vehicles
+FROM prep p LEFT JOIN locations l ON p.pickup_location = l.location_id
+GROUP BY p.pickup_location, l.location_name
+"""
+
+LOCATION_METRICS_EXACT_MONEY_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL}),
+priced AS (
+  SELECT p.pickup_location, l.location_name, p.vehicle_id,
+         CASE WHEN NOT isnan(p.total_amount)
+              THEN round(CAST(p.total_amount AS DECIMAL(38, 10)), 2) END AS cents
+  FROM prep p LEFT JOIN locations l ON p.pickup_location = l.location_id
+)
+SELECT pickup_location, location_name,
+       CAST(sum(cents) AS DOUBLE) AS total_revenue, count(*) AS total_transactions,
+       CAST(sum(cents) / count(cents) AS DOUBLE) AS avg_transaction,
+       CAST(max(cents) AS DOUBLE) AS max_transaction, CAST(min(cents) AS DOUBLE) AS min_transaction,
+       count(DISTINCT vehicle_id) AS unique_vehicles
+FROM priced GROUP BY pickup_location, location_name
+"""
+
+VEHICLE_METRICS_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL})
+SELECT v.vehicle_type, sum(p.rental_duration_hours) AS total_rental_hours,
+       sum(p.total_amount) AS total_revenue
+FROM prep p LEFT JOIN vehicles v ON p.vehicle_id = v.vehicle_id
+GROUP BY v.vehicle_type
+"""
+
+DAILY_METRICS_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL})
+SELECT rental_date, count(*) AS total_transactions, sum(total_amount) AS total_revenue
+FROM prep GROUP BY rental_date
+"""
+
+LOCATION_DAILY_REVENUE_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL})
+SELECT pickup_location, rental_date, count(*) AS total_transactions,
+       sum(total_amount) AS total_revenue
+FROM prep GROUP BY pickup_location, rental_date
+"""
+
+USER_TOTALS_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL})
+SELECT user_id, count(*) AS user_total_transactions, sum(total_amount) AS user_total_spent,
+       sum(rental_duration_hours) AS user_total_hours, max(total_amount) AS user_max_transaction,
+       min(total_amount) AS user_min_transaction, avg(total_amount) AS user_avg_transaction
+FROM prep GROUP BY user_id
+"""
+
+USER_METRICS_SQL = f"""
+WITH totals AS ({USER_TOTALS_SQL})
+SELECT t.*, u.first_name, u.last_name, u.email, u.phone_number, u.driver_license_number,
+       u.driver_license_expiry, u.creation_date, u.is_active
+FROM totals t LEFT JOIN users u ON t.user_id = u.user_id
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'rental_transactions' AS table_name, count(*) AS row_count FROM rental_transactions
+UNION ALL SELECT 'vehicles', count(*) FROM vehicles
+UNION ALL SELECT 'locations', count(*) FROM locations
+UNION ALL SELECT 'users', count(*) FROM users
+"""

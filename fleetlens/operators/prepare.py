@@ -60,3 +60,46 @@ def with_user_profile(totals: DataFrame, users: DataFrame, columns=None) -> Data
     if columns is not None:
         users = users.select("user_id", *columns)
     return totals.join(users, on="user_id", how="left")
+
+
+# Reference SQL (DuckDB) stating what ``prepare_rentals`` returns, used by
+# the tests: the same accepted time forms, UTC, whole-second durations.
+_TIME_SQL = (
+    "CASE WHEN regexp_full_match(trim({c}), "
+    r"'\d{{4}}-\d{{2}}-\d{{2}}(?:[ T]\d{{2}}:\d{{2}}(?::\d{{2}}(?:\.\d+)?)?(?:Z|[+-]\d{{2}}:\d{{2}})?)?')"
+    r" THEN CASE WHEN regexp_matches(trim({c}), '(Z|[+-]\d{{2}}:\d{{2}})$')"
+    " THEN timezone('UTC', try_cast(trim({c}) AS TIMESTAMPTZ))"
+    " ELSE try_cast(trim({c}) AS TIMESTAMP) END END"
+)
+
+PREPARED_RENTALS_SQL = f"""
+SELECT rental_id, user_id, vehicle_id, rental_start_time, rental_end_time,
+       pickup_location, dropoff_location, total_amount,
+       (floor(epoch(rental_end_time)) - floor(epoch(rental_start_time))) / 3600.0
+           AS rental_duration_hours,
+       CAST(rental_start_time AS DATE) AS rental_date
+FROM (
+  SELECT rental_id, user_id, vehicle_id,
+         {_TIME_SQL.format(c="rental_start_time")} AS rental_start_time,
+         {_TIME_SQL.format(c="rental_end_time")} AS rental_end_time,
+         pickup_location, dropoff_location, total_amount
+  FROM rental_transactions
+)
+"""
+
+RENTALS_WITH_VEHICLE_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL})
+SELECT p.vehicle_id, p.rental_id, p.user_id, p.rental_start_time, p.rental_end_time,
+       p.pickup_location, p.dropoff_location, p.total_amount, p.rental_duration_hours,
+       p.rental_date, v.active, v.vehicle_license_number, v.registration_name, v.license_type,
+       v.expiration_date, v.permit_license_number, v.certification_date, v.vehicle_year,
+       v.base_telephone_number, v.base_address, v.last_update_timestamp, v.brand, v.vehicle_type
+FROM prep p LEFT JOIN vehicles v ON p.vehicle_id = v.vehicle_id
+"""
+
+RENTALS_WITH_PICKUP_LOCATION_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL})
+SELECT p.*, l.location_id, l.location_name, l.address, l.city, l.state, l.zip_code,
+       l.latitude, l.longitude
+FROM prep p LEFT JOIN locations l ON p.pickup_location = l.location_id
+"""

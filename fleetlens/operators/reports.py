@@ -12,7 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators.metrics import vehicle_metrics
+from fleetlens.operators.metrics import (
+    DAILY_METRICS_SQL,
+    LOCATION_METRICS_SQL,
+    USER_METRICS_SQL,
+    VEHICLE_METRICS_SQL,
+    vehicle_metrics,
+)
+from fleetlens.operators.prepare import PREPARED_RENTALS_SQL
 
 
 def _ranked(top: DataFrame, order: list, columns: Sequence[str]) -> DataFrame:
@@ -239,3 +246,143 @@ def revenue_geo_rollup(tx: DataFrame, locations: DataFrame) -> DataFrame:
     return rolled.select(
         level.alias("level"), "state", "city", "location_id", "rentals", "total_revenue"
     )
+
+
+# Reference SQL (DuckDB) for the reports, used by the tests.
+TOP_LOCATIONS_SQL = f"""
+SELECT row_number() OVER (ORDER BY total_revenue DESC NULLS LAST,
+         pickup_location ASC NULLS LAST, location_name ASC NULLS LAST) AS rank,
+       location_name, total_revenue
+FROM ({LOCATION_METRICS_SQL})
+ORDER BY rank LIMIT 1
+"""
+
+TOP_USERS_SQL = f"""
+SELECT row_number() OVER (ORDER BY user_total_spent DESC NULLS LAST, user_id ASC NULLS LAST,
+         first_name ASC NULLS LAST, last_name ASC NULLS LAST) AS rank,
+       user_id, first_name, last_name, user_total_spent
+FROM ({USER_METRICS_SQL})
+ORDER BY rank LIMIT 5
+"""
+
+DAILY_REVENUE_TREND_SQL = f"""
+SELECT rental_date, total_revenue FROM ({DAILY_METRICS_SQL}) ORDER BY rental_date ASC NULLS LAST
+"""
+
+VEHICLE_TYPE_RENTALS_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL})
+SELECT v.vehicle_type, count(*) AS total_rentals
+FROM prep p LEFT JOIN vehicles v ON p.vehicle_id = v.vehicle_id
+GROUP BY v.vehicle_type
+"""
+
+MOST_RENTED_VEHICLE_TYPE_SQL = f"""
+SELECT * FROM ({VEHICLE_TYPE_RENTALS_SQL})
+ORDER BY total_rentals DESC, vehicle_type ASC NULLS LAST LIMIT 1
+"""
+
+REVENUE_BY_CITY_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL})
+SELECT l.state, l.city, sum(p.total_amount) AS total_revenue, count(*) AS total_transactions
+FROM prep p LEFT JOIN locations l ON p.pickup_location = l.location_id
+GROUP BY l.state, l.city
+"""
+
+TOP_REGION_BY_QUARTER_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL}),
+per_state AS (
+  SELECT CAST(year(p.rental_date) AS INTEGER) AS year, CAST(quarter(p.rental_date) AS INTEGER) AS quarter,
+         l.state, sum(p.total_amount) AS total_revenue, count(*) AS total_transactions
+  FROM prep p JOIN locations l ON p.pickup_location = l.location_id
+  WHERE p.rental_date IS NOT NULL AND l.state IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT year, quarter, state, total_revenue, total_transactions FROM (
+  SELECT *, row_number() OVER (PARTITION BY year, quarter
+                               ORDER BY total_revenue DESC NULLS LAST, state ASC) AS pos
+  FROM per_state) WHERE pos = 1
+"""
+
+VEHICLE_TYPE_COMPARISON_SQL = f"""
+WITH wanted(vehicle_type) AS (VALUES ('hybrid'), ('sedan')),
+counts AS (
+  SELECT w.vehicle_type, coalesce(c.total_rentals, 0) AS total_rentals
+  FROM wanted w LEFT JOIN ({VEHICLE_TYPE_RENTALS_SQL}) c ON w.vehicle_type = c.vehicle_type
+)
+SELECT vehicle_type, total_rentals,
+       CASE WHEN sum(total_rentals) OVER () > 0
+            THEN total_rentals / sum(total_rentals) OVER () END AS share
+FROM counts
+"""
+
+CITY_REVENUE_TREND_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL}),
+daily AS (
+  SELECT l.state, l.city, p.rental_date, count(*) AS total_transactions,
+         sum(p.total_amount) AS total_revenue
+  FROM prep p JOIN locations l ON p.pickup_location = l.location_id
+  WHERE p.rental_date IS NOT NULL AND l.city IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT state, city, rental_date,
+       min(rental_date) OVER (PARTITION BY state, city) AS launch_date,
+       total_transactions, total_revenue,
+       sum(total_revenue) OVER (PARTITION BY state, city ORDER BY rental_date
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS cumulative_revenue
+FROM daily
+"""
+
+DEMAND_BY_PERIOD_SQL = f"""
+WITH d AS ({DAILY_METRICS_SQL})
+SELECT 'month' AS grain, CAST(date_trunc('month', rental_date) AS DATE) AS period_start,
+       sum(total_transactions) AS total_transactions, sum(total_revenue) AS total_revenue
+FROM d WHERE rental_date IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'quarter', CAST(date_trunc('quarter', rental_date) AS DATE),
+       sum(total_transactions), sum(total_revenue)
+FROM d WHERE rental_date IS NOT NULL GROUP BY 2
+"""
+
+VEHICLE_TYPE_UTILISATION_SQL = f"""
+WITH fleet AS (
+  SELECT vehicle_type, count(DISTINCT vehicle_id) AS fleet_size FROM vehicles GROUP BY 1
+),
+usage AS ({VEHICLE_METRICS_SQL}),
+types AS (SELECT vehicle_type FROM fleet UNION SELECT vehicle_type FROM usage),
+merged AS (
+  SELECT t.vehicle_type, coalesce(f.fleet_size, 0) AS fleet_size,
+         coalesce(u.total_rental_hours, 0.0) AS total_rental_hours,
+         coalesce(u.total_revenue, 0.0) AS total_revenue
+  FROM types t
+  LEFT JOIN fleet f ON t.vehicle_type IS NOT DISTINCT FROM f.vehicle_type
+  LEFT JOIN usage u ON t.vehicle_type IS NOT DISTINCT FROM u.vehicle_type
+)
+SELECT *, CASE WHEN fleet_size > 0 THEN total_rental_hours / fleet_size END AS hours_per_vehicle,
+       CASE WHEN fleet_size > 0 THEN total_revenue / fleet_size END AS revenue_per_vehicle
+FROM merged
+"""
+
+LOCATION_RANK_IN_CITY_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL}),
+g AS (
+  SELECT l.state, l.city, l.location_id, l.location_name, sum(p.total_amount) AS total_revenue
+  FROM prep p JOIN locations l ON p.pickup_location = l.location_id
+  GROUP BY 1, 2, 3, 4
+)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY state, city
+                                  ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS city_rank
+FROM g
+"""
+
+REVENUE_GEO_ROLLUP_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL}),
+j AS (
+  SELECT l.state, l.city, l.location_id, p.total_amount
+  FROM prep p LEFT JOIN locations l ON p.pickup_location = l.location_id
+)
+SELECT CASE grouping(state, city, location_id) WHEN 0 THEN 'station' WHEN 1 THEN 'city'
+            WHEN 3 THEN 'state' ELSE 'total' END AS level,
+       state, city, location_id, count(*) AS rentals, sum(total_amount) AS total_revenue
+FROM j GROUP BY ROLLUP (state, city, location_id)
+"""
