@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import metrics, reports
+from fleetlens.operators import dimensions, metrics, quality, reports
 from fleetlens.operators.prepare import prepare_rentals, with_pickup_location, with_vehicle
 from fleetlens.session import use_utc
 from fleetlens.sources import tables
@@ -128,3 +128,78 @@ def location_rank_in_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_geo_rollup(_rentals(spark, data_dir), tables.read_locations(spark, data_dir))
+
+
+def rental_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.distinct_rows(tables.read_rentals(use_utc(spark), data_dir))
+
+
+def duplicate_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_rentals(tables.read_rentals(use_utc(spark), data_dir))
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_references(
+        tables.read_rentals(use_utc(spark), data_dir),
+        tables.read_vehicles(spark, data_dir),
+        tables.read_locations(spark, data_dir),
+        tables.read_users(spark, data_dir),
+    )
+
+
+def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dimension_key_conflicts(
+        tables.read_vehicles(spark, data_dir),
+        tables.read_users(spark, data_dir),
+        tables.read_locations(spark, data_dir),
+    )
+
+
+def rental_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.rental_quality_summary(
+        tables.read_rentals(use_utc(spark), data_dir),
+        tables.read_vehicles(spark, data_dir),
+        tables.read_locations(spark, data_dir),
+        tables.read_users(spark, data_dir),
+    )
+
+
+def idle_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.idle_stations(
+        tables.read_rentals(use_utc(spark), data_dir), tables.read_locations(spark, data_dir)
+    )
+
+
+def expired_licence_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.expired_licence_rentals(_rentals(spark, data_dir), tables.read_users(spark, data_dir))
+
+
+def vehicle_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.vehicle_current(tables.read_vehicles(use_utc(spark), data_dir))
+
+
+def vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.vehicle_history(tables.read_vehicles(use_utc(spark), data_dir))
+
+
+def user_current_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.user_current_profile(tables.read_users(use_utc(spark), data_dir))
+
+
+def rentals_with_vehicle_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    history = dimensions.vehicle_history(tables.read_vehicles(use_utc(spark), data_dir))
+    return dimensions.with_vehicle_as_of(_rentals(spark, data_dir), history)
+
+
+def retired_vehicle_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.retired_vehicle_rentals(
+        tables.read_rentals(use_utc(spark), data_dir), tables.read_vehicles(spark, data_dir)
+    )
+
+
+def shared_email_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.shared_emails(tables.read_users(use_utc(spark), data_dir))
+
+
+def masked_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.masked_user_metrics(user_metrics(spark, data_dir))

@@ -64,7 +64,7 @@ def with_user_profile(totals: DataFrame, users: DataFrame, columns=None) -> Data
 
 # Reference SQL (DuckDB) stating what ``prepare_rentals`` returns, used by
 # the tests: the same accepted time forms, UTC, whole-second durations.
-_TIME_SQL = (
+TIME_PARSE_SQL = (
     "CASE WHEN regexp_full_match(trim({c}), "
     r"'\d{{4}}-\d{{2}}-\d{{2}}(?:[ T]\d{{2}}:\d{{2}}(?::\d{{2}}(?:\.\d+)?)?(?:Z|[+-]\d{{2}}:\d{{2}})?)?')"
     r" THEN CASE WHEN regexp_matches(trim({c}), '(Z|[+-]\d{{2}}:\d{{2}})$')"
@@ -80,8 +80,8 @@ SELECT rental_id, user_id, vehicle_id, rental_start_time, rental_end_time,
        CAST(rental_start_time AS DATE) AS rental_date
 FROM (
   SELECT rental_id, user_id, vehicle_id,
-         {_TIME_SQL.format(c="rental_start_time")} AS rental_start_time,
-         {_TIME_SQL.format(c="rental_end_time")} AS rental_end_time,
+         {TIME_PARSE_SQL.format(c="rental_start_time")} AS rental_start_time,
+         {TIME_PARSE_SQL.format(c="rental_end_time")} AS rental_end_time,
          pickup_location, dropoff_location, total_amount
   FROM rental_transactions
 )
