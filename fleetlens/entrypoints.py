@@ -9,10 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import dimensions, metrics, quality, reports
+from fleetlens.operators import (
+    activity,
+    dimensions,
+    geo,
+    graph,
+    metrics,
+    quality,
+    reports,
+    sketches,
+)
 from fleetlens.operators.prepare import prepare_rentals, with_pickup_location, with_vehicle
 from fleetlens.session import use_utc
-from fleetlens.sources import tables
+from fleetlens.sources import landing, tables
 
 
 def _rentals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,3 +212,125 @@ def shared_email_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masked_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.masked_user_metrics(user_metrics(spark, data_dir))
+
+
+def _drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_raw_drops(use_utc(spark), data_dir)
+
+
+def rental_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.ingest(_drops(spark, data_dir), "rental_transactions")
+
+
+def user_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.ingest(_drops(spark, data_dir), "users")
+
+
+def location_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.ingest(_drops(spark, data_dir), "locations")
+
+
+def vehicle_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.ingest(_drops(spark, data_dir), "vehicles")
+
+
+def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.header_check(_drops(spark, data_dir))
+
+
+_DELIVERY_KEYS = ("file_name", "line_no", "drop_id", "received_at")
+
+
+def rental_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    delivered = landing.ingest(_drops(spark, data_dir), "rental_transactions", _DELIVERY_KEYS)
+    return landing.upsert_by_key(tables.read_rentals(spark, data_dir), delivered, "rental_id")
+
+
+def user_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    delivered = landing.ingest(_drops(spark, data_dir), "users", _DELIVERY_KEYS)
+    return landing.upsert_by_key(tables.read_users(spark, data_dir), delivered, "user_id")
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    delivered = landing.ingest(_drops(spark, data_dir), "rental_transactions", _DELIVERY_KEYS)
+    return landing.lateness_profile(delivered)
+
+
+def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.weekday_hour_demand(_rentals(spark, data_dir))
+
+
+def duration_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.duration_distribution(_rentals(spark, data_dir), tables.read_vehicles(spark, data_dir))
+
+
+def vehicle_type_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = dimensions.vehicle_current(tables.read_vehicles(use_utc(spark), data_dir))
+    return activity.vehicle_type_month_pivot(_rentals(spark, data_dir), current)
+
+
+def pickup_dropoff_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.pickup_dropoff_flows(_rentals(spark, data_dir))
+
+
+def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.station_net_flow(_rentals(spark, data_dir))
+
+
+def rolling_7day_location_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.rolling_7day_location_revenue(_rentals(spark, data_dir))
+
+
+def user_rental_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_rental_gaps(_rentals(spark, data_dir))
+
+
+def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_cohort_retention(_rentals(spark, data_dir))
+
+
+def vehicle_daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.vehicle_daily_occupancy(_rentals(spark, data_dir))
+
+
+def peak_concurrent_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.peak_concurrent_rentals(_rentals(spark, data_dir))
+
+
+def overlapping_vehicle_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    distinct = quality.distinct_rows(tables.read_rentals(use_utc(spark), data_dir))
+    return activity.overlapping_vehicle_rentals(prepare_rentals(distinct))
+
+
+def median_amount_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.median_amount_by_location(tables.read_rentals(use_utc(spark), data_dir))
+
+
+def trip_distance_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.trip_distance_revenue(
+        tables.read_rentals(use_utc(spark), data_dir), tables.read_locations(spark, data_dir)
+    )
+
+
+def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.nearest_station(tables.read_locations(use_utc(spark), data_dir))
+
+
+def approx_distinct_users_by_location_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_users_by_location_day(_rentals(spark, data_dir))
+
+
+def approx_amount_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_amount_quantiles_by_type(rentals_with_vehicle(spark, data_dir))
+
+
+def approx_frequent_renters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_frequent_renters(tables.read_rentals(use_utc(spark), data_dir))
+
+
+def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.flow_rank(tables.read_rentals(use_utc(spark), data_dir))
+
+
+def user_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.identity_groups(tables.read_users(use_utc(spark), data_dir))

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Code in this module runs inside Python workers; ship it by value so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Surrounding white space in the Unicode sense, not only ASCII blanks.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 

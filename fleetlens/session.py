@@ -59,5 +59,6 @@ def local_session(app_name: str = "fleetlens", cores: str = "*") -> SparkSession
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", JOB_TIME_ZONE)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     return builder.getOrCreate()
