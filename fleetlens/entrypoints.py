@@ -20,8 +20,10 @@ from fleetlens.operators import (
     sketches,
 )
 from fleetlens.operators.prepare import prepare_rentals, with_pickup_location, with_vehicle
-from fleetlens.session import use_utc
-from fleetlens.sources import landing, tables
+from fleetlens.plans import jobs
+from fleetlens.session import output_root, use_utc
+from fleetlens.sources import landing, sinks, tables
+from fleetlens.sources.audit import audit_inputs
 
 
 def _rentals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,12 +245,16 @@ _DELIVERY_KEYS = ("file_name", "line_no", "drop_id", "received_at")
 
 def rental_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = landing.ingest(_drops(spark, data_dir), "rental_transactions", _DELIVERY_KEYS)
-    return landing.upsert_by_key(tables.read_rentals(spark, data_dir), delivered, "rental_id")
+    merged = landing.upsert_by_key(tables.read_rentals(spark, data_dir), delivered, "rental_id")
+    path = sinks.write_table(merged, _out(spark, "merged"), "rental_transactions")
+    return spark.read.parquet(path)
 
 
 def user_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = landing.ingest(_drops(spark, data_dir), "users", _DELIVERY_KEYS)
-    return landing.upsert_by_key(tables.read_users(spark, data_dir), delivered, "user_id")
+    merged = landing.upsert_by_key(tables.read_users(spark, data_dir), delivered, "user_id")
+    path = sinks.write_table(merged, _out(spark, "merged"), "users")
+    return spark.read.parquet(path)
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,3 +340,64 @@ def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.identity_groups(tables.read_users(use_utc(spark), data_dir))
+
+
+def _out(spark: SparkSession, name: str) -> str:
+    return sinks.join_path(output_root(spark), "fleetlens", name)
+
+
+def fleet_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.fleet_kpi_job(spark, jobs.input_paths(data_dir), _out(spark, "kpi"))
+
+
+def customer_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.customer_kpi_job(spark, jobs.input_paths(data_dir), _out(spark, "kpi"))
+
+
+def publish_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.publish_and_register(spark, jobs.input_paths(data_dir), _out(spark, "published"))
+
+
+def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.report_export(spark, jobs.input_paths(data_dir), _out(spark, "published"))
+
+
+def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.refresh_and_report(spark, jobs.input_paths(data_dir), _out(spark, "published"))
+
+
+def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit_inputs(spark, jobs.input_paths(data_dir))
+
+
+def adhoc_sql_reports(spark: SparkSession, data_dir: str, sql: str | None = None) -> DataFrame:
+    """Publish the KPI tables, then answer analyst SQL by bare or qualified table name."""
+    jobs.publish_and_register(spark, jobs.input_paths(data_dir), _out(spark, "published"))
+    return sinks.query(spark, sql or RECONCILIATION_SQL)
+
+
+# Default analyst query: row count and revenue of each published table,
+# using both bare and database-qualified names.
+RECONCILIATION_SQL = """
+SELECT 'location_metrics' AS table_name, count(*) AS row_count, sum(total_revenue) AS revenue
+FROM location_metrics
+UNION ALL SELECT 'vehicle_metrics', count(*), sum(total_revenue) FROM rental.vehicle_metrics
+UNION ALL SELECT 'daily_metrics', count(*), sum(total_revenue) FROM daily_metrics
+UNION ALL SELECT 'user_metrics', count(*), sum(user_total_spent) FROM rental.user_metrics
+"""
+
+
+def rental_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    checked = quality.quarantine_reasons(
+        tables.read_rentals(use_utc(spark), data_dir),
+        tables.read_vehicles(spark, data_dir),
+        tables.read_locations(spark, data_dir),
+        tables.read_users(spark, data_dir),
+    )
+    return quality.write_quarantine(checked, _out(spark, "quarantine"))
+
+
+def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    bad = landing.malformed_lines(_drops(spark, data_dir))
+    path = sinks.write_table(bad, _out(spark, "dead_letter"), "malformed_csv_lines")
+    return spark.read.parquet(path)

@@ -31,24 +31,25 @@ def _station_names(locations: DataFrame) -> DataFrame:
     return locations.select(F.col("location_id"), F.col("location_name"))
 
 
-def location_metrics(tx: DataFrame, locations: DataFrame) -> DataFrame:
-    """Revenue, rentals, mean/max/min amount and distinct vehicles per pickup station.
+def station_vehicle_rollup(tx: DataFrame) -> DataFrame:
+    """Per (pickup station, vehicle): revenue, rentals, amounts, extremes and hours.
 
-    Grouped by ``(pickup_location, location_name)``: stations sharing a name
-    stay apart, unknown stations keep a NULL name. The mean is over non-NULL
-    amounts; a NaN amount makes sum, mean and maximum NaN.
+    Both the station and the vehicle-type KPI tables are derived from this
+    rollup, so one pass over the rentals serves both.
     """
-    per_vehicle = tx.groupBy("pickup_location", "vehicle_id").agg(
+    return tx.groupBy("pickup_location", "vehicle_id").agg(
         F.sum("total_amount").alias("revenue"),
         F.count(F.lit(1)).alias("rentals"),
         F.count("total_amount").alias("amounts"),
         F.max("total_amount").alias("max_amount"),
         F.min("total_amount").alias("min_amount"),
+        F.sum("rental_duration_hours").alias("hours"),
     )
+
+
+def location_metrics_from_rollup(rollup: DataFrame, locations: DataFrame) -> DataFrame:
     names = _station_names(locations)
-    joined = per_vehicle.join(
-        names, per_vehicle["pickup_location"] == names["location_id"], "left"
-    )
+    joined = rollup.join(names, rollup["pickup_location"] == names["location_id"], "left")
     return joined.groupBy("pickup_location", "location_name").agg(
         F.sum("revenue").alias("total_revenue"),
         F.sum("rentals").alias("total_transactions"),
@@ -59,6 +60,28 @@ def location_metrics(tx: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def vehicle_metrics_from_rollup(rollup: DataFrame, vehicles: DataFrame) -> DataFrame:
+    per_vehicle = rollup.groupBy("vehicle_id").agg(
+        F.sum("hours").alias("hours"), F.sum("revenue").alias("revenue")
+    )
+    types = vehicles.select("vehicle_id", "vehicle_type")
+    joined = per_vehicle.join(types, on="vehicle_id", how="left")
+    return joined.groupBy("vehicle_type").agg(
+        F.sum("hours").alias("total_rental_hours"),
+        F.sum("revenue").alias("total_revenue"),
+    )
+
+
+def location_metrics(tx: DataFrame, locations: DataFrame) -> DataFrame:
+    """Revenue, rentals, mean/max/min amount and distinct vehicles per pickup station.
+
+    Grouped by ``(pickup_location, location_name)``: stations sharing a name
+    stay apart, unknown stations keep a NULL name. The mean is over non-NULL
+    amounts; a NaN amount makes sum, mean and maximum NaN.
+    """
+    return location_metrics_from_rollup(station_vehicle_rollup(tx), locations)
+
+
 def location_metrics_exact(tx: DataFrame, locations: DataFrame) -> DataFrame:
     """``location_metrics`` with money rounded half-up to cents and summed exactly.
 

@@ -34,8 +34,12 @@ def register_table(spark: SparkSession, name: str, path: str, database: str = "r
 def query(spark: SparkSession, sql: str, database: str = "rental") -> DataFrame:
     """Run SQL where published tables resolve by bare or ``database.table`` name."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(database)
-    return spark.sql(sql)
+    try:
+        return spark.sql(sql)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
 
 
 def export_csv(df: DataFrame, root: str, name: str) -> str:
