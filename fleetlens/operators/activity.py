@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.dimensions import VEHICLE_CURRENT_SQL
+from fleetlens.operators.prepare import PREPARED_RENTALS_SQL
+
 _MICROS_PER_HOUR = 3_600_000_000.0
 
 
@@ -339,3 +342,173 @@ def median_amount_by_location(raw: DataFrame) -> DataFrame:
         F.col("_q")[0].alias("median_amount"),
         F.col("_q")[1].alias("p90_amount"),
     )
+
+
+# Reference SQL (DuckDB) stating what the activity queries return, used by
+# the tests. Written directly (self-joins, full windows) for clarity.
+WEEKDAY_HOUR_DEMAND_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL})
+SELECT CAST(isodow(rental_start_time) AS INTEGER) AS weekday,
+       CAST(hour(rental_start_time) AS INTEGER) AS hour,
+       count(*) AS rentals, sum(total_amount) AS total_revenue,
+       avg(rental_duration_hours) AS avg_duration_hours
+FROM prep WHERE rental_start_time IS NOT NULL GROUP BY 1, 2
+"""
+
+DURATION_DISTRIBUTION_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL})
+SELECT v.vehicle_type,
+       CASE WHEN h IS NULL THEN 'unknown' WHEN h < 0 THEN 'negative' WHEN h < 1 THEN '0-1'
+            WHEN h < 4 THEN '1-4' WHEN h < 12 THEN '4-12' WHEN h < 24 THEN '12-24'
+            WHEN h < 72 THEN '24-72' ELSE '72+' END AS band,
+       count(*) AS rentals, sum(p.total_amount) AS total_revenue
+FROM (SELECT *, rental_duration_hours AS h FROM prep) p
+LEFT JOIN vehicles v ON p.vehicle_id = v.vehicle_id
+GROUP BY 1, 2
+"""
+
+VEHICLE_TYPE_MONTH_PIVOT_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL}),
+cur AS ({VEHICLE_CURRENT_SQL}),
+typed AS (
+  SELECT CAST(date_trunc('month', p.rental_date) AS DATE) AS month_start,
+         lower(trim(c.vehicle_type)) AS kind
+  FROM prep p LEFT JOIN cur c ON p.vehicle_id = c.vehicle_id
+  WHERE p.rental_date IS NOT NULL
+)
+SELECT month_start,
+  count(*) FILTER (WHERE kind = 'sedan') AS sedan, count(*) FILTER (WHERE kind = 'suv') AS suv,
+  count(*) FILTER (WHERE kind = 'hybrid') AS hybrid,
+  count(*) FILTER (WHERE kind = 'compact') AS compact,
+  count(*) FILTER (WHERE kind = 'van') AS van, count(*) FILTER (WHERE kind = 'truck') AS truck,
+  count(*) FILTER (WHERE kind = 'luxury') AS luxury,
+  count(*) FILTER (WHERE kind = 'electric') AS electric,
+  count(*) FILTER (WHERE kind IS NULL OR kind NOT IN
+    ('sedan', 'suv', 'hybrid', 'compact', 'van', 'truck', 'luxury', 'electric')) AS other
+FROM typed GROUP BY month_start
+"""
+
+PICKUP_DROPOFF_FLOWS_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL})
+SELECT pickup_location, dropoff_location, count(*) AS trips, sum(total_amount) AS total_revenue,
+       avg(rental_duration_hours) AS avg_duration_hours,
+       pickup_location <> dropoff_location AS one_way
+FROM prep WHERE pickup_location IS NOT NULL AND dropoff_location IS NOT NULL
+GROUP BY pickup_location, dropoff_location
+"""
+
+STATION_NET_FLOW_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL}),
+moves AS (
+  SELECT pickup_location AS location_id, CAST(rental_start_time AS DATE) AS activity_date,
+         1 AS dep, 0 AS arr
+  FROM prep WHERE pickup_location IS NOT NULL AND rental_start_time IS NOT NULL
+  UNION ALL
+  SELECT dropoff_location, CAST(rental_end_time AS DATE), 0, 1
+  FROM prep WHERE dropoff_location IS NOT NULL AND rental_end_time IS NOT NULL
+)
+SELECT location_id, activity_date, sum(dep) AS departures, sum(arr) AS arrivals,
+       sum(arr) - sum(dep) AS net_flow
+FROM moves GROUP BY 1, 2
+"""
+
+ROLLING_7DAY_LOCATION_REVENUE_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL}),
+days AS (
+  SELECT DISTINCT pickup_location, rental_date FROM prep
+  WHERE pickup_location IS NOT NULL AND rental_date IS NOT NULL
+)
+SELECT d.pickup_location, d.rental_date, count(*) AS rentals_7d, sum(p.total_amount) AS revenue_7d
+FROM days d JOIN prep p ON p.pickup_location = d.pickup_location
+  AND p.rental_date BETWEEN d.rental_date - 6 AND d.rental_date
+GROUP BY 1, 2
+"""
+
+USER_RENTAL_GAPS_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL})
+SELECT user_id, rental_id, rental_start_time,
+       lag(rental_start_time) OVER w AS prev_start_time,
+       (epoch_us(rental_start_time) - epoch_us(lag(rental_start_time) OVER w)) / 3600000000.0
+           AS gap_hours
+FROM prep WHERE user_id IS NOT NULL AND rental_start_time IS NOT NULL
+WINDOW w AS (PARTITION BY user_id ORDER BY rental_start_time, rental_id ASC NULLS LAST)
+"""
+
+USER_COHORT_RETENTION_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL}),
+active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', rental_date) AS DATE) AS month FROM prep
+  WHERE user_id IS NOT NULL AND rental_date IS NOT NULL
+),
+cohort AS (SELECT user_id, min(month) AS cohort_month FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohort GROUP BY 1)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+       s.cohort_size, count(*) AS active_users, count(*) / s.cohort_size AS retention
+FROM active a JOIN cohort c USING (user_id) JOIN sizes s USING (cohort_month)
+GROUP BY 1, 2, 3
+"""
+
+VEHICLE_DAILY_OCCUPANCY_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL}),
+rows AS (
+  SELECT vehicle_id, rental_start_time AS s, rental_end_time AS e FROM prep
+  WHERE vehicle_id IS NOT NULL AND rental_start_time IS NOT NULL AND rental_end_time IS NOT NULL
+    AND rental_start_time < rental_end_time
+),
+days AS (
+  SELECT vehicle_id, s, e, CAST(d AS DATE) AS usage_date
+  FROM rows, generate_series(CAST(CAST(s AS DATE) AS TIMESTAMP),
+                             CAST(CAST(e - INTERVAL 1 MICROSECOND AS DATE) AS TIMESTAMP),
+                             INTERVAL 1 DAY) AS t(d)
+)
+SELECT vehicle_id, usage_date,
+       sum((epoch_us(least(e, CAST(usage_date + 1 AS TIMESTAMP)))
+            - epoch_us(greatest(s, CAST(usage_date AS TIMESTAMP)))) / 3600000000.0) AS rented_hours,
+       count(*) AS rentals
+FROM days GROUP BY 1, 2 HAVING rented_hours > 0
+"""
+
+PEAK_CONCURRENT_RENTALS_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL}),
+rows AS (
+  SELECT pickup_location, rental_start_time AS s, rental_end_time AS e FROM prep
+  WHERE pickup_location IS NOT NULL AND rental_start_time IS NOT NULL
+    AND rental_end_time IS NOT NULL AND rental_start_time < rental_end_time
+),
+net AS (
+  SELECT pickup_location, t, sum(d) AS d FROM (
+    SELECT pickup_location, s AS t, 1 AS d FROM rows
+    UNION ALL SELECT pickup_location, e, -1 FROM rows) GROUP BY 1, 2
+),
+open AS (
+  SELECT pickup_location, t,
+         sum(d) OVER (PARTITION BY pickup_location ORDER BY t
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+  FROM net
+)
+SELECT pickup_location, max(n) AS peak_open, arg_min(t, (-n, t)) AS peak_at
+FROM open GROUP BY pickup_location
+"""
+
+OVERLAPPING_VEHICLE_RENTALS_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL.replace("FROM rental_transactions",
+                                            "FROM (SELECT DISTINCT * FROM rental_transactions)")}),
+rows AS (
+  SELECT vehicle_id, rental_id, rental_start_time AS s, rental_end_time AS e FROM prep
+  WHERE rental_id IS NOT NULL AND vehicle_id IS NOT NULL AND rental_start_time IS NOT NULL
+    AND rental_end_time IS NOT NULL AND rental_start_time < rental_end_time
+)
+SELECT DISTINCT a.vehicle_id, a.rental_id AS rental_id_a, a.s AS start_a, a.e AS end_a,
+       b.rental_id AS rental_id_b, b.s AS start_b, b.e AS end_b,
+       (epoch_us(least(a.e, b.e)) - epoch_us(greatest(a.s, b.s))) / 3600000000.0 AS overlap_hours
+FROM rows a JOIN rows b ON a.vehicle_id = b.vehicle_id AND a.rental_id < b.rental_id
+  AND a.s < b.e AND b.s < a.e
+"""
+
+MEDIAN_AMOUNT_BY_LOCATION_SQL = """
+SELECT pickup_location, count(a) AS n, quantile_cont(a, 0.5) AS median_amount,
+       quantile_cont(a, 0.9) AS p90_amount
+FROM (SELECT pickup_location, CASE WHEN NOT isnan(total_amount) THEN total_amount END AS a
+      FROM rental_transactions)
+GROUP BY pickup_location
+"""
