@@ -20,8 +20,8 @@ from fleetlens.operators import (
     sketches,
 )
 from fleetlens.operators.prepare import prepare_rentals, with_pickup_location, with_vehicle
-from fleetlens.plans import jobs
-from fleetlens.session import output_root, use_utc
+from fleetlens.plans import incremental, jobs
+from fleetlens.session import output_root, scratch_dir, use_utc
 from fleetlens.sources import landing, sinks, tables
 from fleetlens.sources.audit import audit_inputs
 
@@ -401,3 +401,11 @@ def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = landing.malformed_lines(_drops(spark, data_dir))
     path = sinks.write_table(bad, _out(spark, "dead_letter"), "malformed_csv_lines")
     return spark.read.parquet(path)
+
+
+def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all deliveries in scheduled runs of ten, then return daily_metrics."""
+    state = scratch_dir(spark, "incremental-daily")
+    return incremental.incremental_daily_refresh(
+        spark, tables.read_rentals(use_utc(spark), data_dir), _drops(spark, data_dir), state, 10
+    )
