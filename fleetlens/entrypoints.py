@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import (
     activity,
     dimensions,
+    forecast,
     geo,
     graph,
     metrics,
@@ -409,3 +410,7 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.incremental_daily_refresh(
         spark, tables.read_rentals(use_utc(spark), data_dir), _drops(spark, data_dir), state, 10
     )
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_daily_rentals(daily_metrics(spark, data_dir))
