@@ -414,3 +414,7 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_daily_rentals(daily_metrics(spark, data_dir))
+
+
+def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_rfm_scores(_rentals(spark, data_dir))

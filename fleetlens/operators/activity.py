@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.dimensions import VEHICLE_CURRENT_SQL
 from fleetlens.operators.prepare import PREPARED_RENTALS_SQL
+from fleetlens.session import checkpoint_root
 
 _MICROS_PER_HOUR = 3_600_000_000.0
 
@@ -512,3 +513,83 @@ FROM (SELECT pickup_location, CASE WHEN NOT isnan(total_amount) THEN total_amoun
       FROM rental_transactions)
 GROUP BY pickup_location
 """
+
+
+def count_strictly_below(values: DataFrame, column: str) -> DataFrame:
+    """``values`` with ``_below``: how many rows have a strictly smaller ``column``.
+
+    A global rank without a global sort in one task: distinct values and
+    their counts are range-partitioned, each partition's total becomes an
+    offset (one small row per partition, broadcast), and the running count
+    inside a partition comes from a window over that partition only.
+    """
+    spark = values.sparkSession
+    checkpoint_root(spark)
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counts = values.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = (
+        counts.repartitionByRange(parts, column)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
+    )
+    totals = ranged.groupBy("_pid").agg(F.sum("_n").alias("_t"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_pid").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
+    within = ranged.select(
+        "_pid", column, F.coalesce(F.sum("_n").over(inside), F.lit(0)).alias("_in")
+    )
+    below = within.join(F.broadcast(offsets), "_pid").select(
+        column, (F.col("_offset") + F.col("_in")).alias("_below")
+    )
+    return values.join(below, column)
+
+
+def user_rfm_scores(tx: DataFrame) -> DataFrame:
+    """Recency, frequency and spend per renter, each scored 1..5 against all renters.
+
+    A score is ``1 + floor(5 W / N)`` with W the renters strictly worse on
+    that measure (longer since the last rental, fewer rentals, less spend)
+    and N all renters; equal values share a score.
+    """
+    rows = tx.where(F.col("user_id").isNotNull() & F.col("rental_date").isNotNull())
+    as_of = rows.agg(F.max("rental_date")).first()[0]
+    per_user = rows.groupBy("user_id").agg(
+        F.max("rental_date").alias("_last"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("monetary"),
+    ).select(
+        "user_id",
+        F.datediff(F.lit(as_of), F.col("_last")).alias("recency_days"),
+        "frequency",
+        "monetary",
+        (-F.datediff(F.lit(as_of), F.col("_last"))).alias("_fresh"),
+    ).checkpoint()
+    users = per_user.count()
+
+    def score(below: str) -> F.Column:
+        return (F.lit(1) + F.floor(F.lit(5) * F.col(below) / F.lit(users))).cast("int")
+
+    scored = per_user
+    for column, name in (("_fresh", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")):
+        scored = count_strictly_below(scored, column).withColumn(name, score("_below")).drop("_below")
+    return scored.select(
+        "user_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
+    )
+
+
+USER_RFM_SCORES_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL}),
+rows AS (SELECT * FROM prep WHERE user_id IS NOT NULL AND rental_date IS NOT NULL),
+per_user AS (
+  SELECT user_id, CAST((SELECT max(rental_date) FROM rows) - max(rental_date) AS INTEGER) AS recency_days,
+         count(*) AS frequency, coalesce(sum(total_amount), 0.0) AS monetary
+  FROM rows GROUP BY user_id
+),
+n AS (SELECT count(*) AS n FROM per_user)
+SELECT user_id, recency_days, frequency, monetary,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / (SELECT n FROM n)) AS INTEGER) AS r_score,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency ASC) - 1) / (SELECT n FROM n)) AS INTEGER) AS f_score,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary ASC) - 1) / (SELECT n FROM n)) AS INTEGER) AS m_score
+FROM per_user
+"""
