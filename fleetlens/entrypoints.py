@@ -418,3 +418,11 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.user_rfm_scores(_rentals(spark, data_dir))
+
+
+def station_rebalancing_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.station_rebalancing_need(_rentals(spark, data_dir))
+
+
+def refund_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.refund_summary(_rentals(spark, data_dir))

@@ -593,3 +593,77 @@ SELECT user_id, recency_days, frequency, monetary,
   CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary ASC) - 1) / (SELECT n FROM n)) AS INTEGER) AS m_score
 FROM per_user
 """
+
+
+def station_rebalancing_need(tx: DataFrame) -> DataFrame:
+    """Per station, the worst running balance of arrivals minus departures.
+
+    Daily net flows are accumulated in date order; the lowest running
+    balance is how many cars the station needs at the start of its history
+    never to run dry, and ``worst_date`` is the first day it was reached.
+    The running window holds one row per station and calendar day.
+    """
+    daily = station_net_flow(tx)
+    running = Window.partitionBy("location_id").orderBy("activity_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    balances = daily.withColumn("balance", F.sum("net_flow").over(running))
+    worst = F.min(F.struct(F.col("balance").alias("b"), F.col("activity_date").alias("d")))
+    return balances.groupBy("location_id").agg(
+        worst.alias("_w"),
+        F.max_by("balance", "activity_date").alias("final_balance"),
+        F.count(F.lit(1)).alias("active_days"),
+    ).select(
+        "location_id",
+        F.least(F.col("_w.b"), F.lit(0)).cast("bigint").alias("worst_balance"),
+        F.when(F.col("_w.b") < 0, F.col("_w.d")).alias("worst_date"),
+        (-F.least(F.col("_w.b"), F.lit(0))).cast("bigint").alias("cars_needed"),
+        F.col("final_balance").cast("bigint").alias("final_balance"),
+        "active_days",
+    )
+
+
+def refund_summary(tx: DataFrame) -> DataFrame:
+    """Per pickup station and start month: refunds (negative amounts) against revenue."""
+    rows = tx.where(F.col("rental_date").isNotNull())
+    amount = F.col("total_amount")
+    grouped = rows.groupBy(
+        "pickup_location", F.trunc("rental_date", "month").alias("month_start")
+    ).agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.count_if(amount < 0).alias("refunds"),
+        F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0.0)).alias("refunded"),
+        F.sum(F.when(amount >= 0, amount)).alias("gross_revenue"),
+    )
+    return grouped.withColumn(
+        "refund_share",
+        F.when(F.col("gross_revenue") > 0, -F.col("refunded") / F.col("gross_revenue")),
+    )
+
+
+STATION_REBALANCING_NEED_SQL = f"""
+WITH flows AS ({STATION_NET_FLOW_SQL}),
+bal AS (
+  SELECT location_id, activity_date,
+         sum(net_flow) OVER (PARTITION BY location_id ORDER BY activity_date
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+  FROM flows
+)
+SELECT location_id, least(min(balance), 0) AS worst_balance,
+       CASE WHEN min(balance) < 0 THEN arg_min(activity_date, (balance, activity_date)) END AS worst_date,
+       -least(min(balance), 0) AS cars_needed,
+       arg_max(balance, activity_date) AS final_balance, count(*) AS active_days
+FROM bal GROUP BY location_id
+"""
+
+REFUND_SUMMARY_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL})
+SELECT pickup_location, CAST(date_trunc('month', rental_date) AS DATE) AS month_start,
+       count(*) AS rentals, count(*) FILTER (WHERE total_amount < 0) AS refunds,
+       coalesce(sum(total_amount) FILTER (WHERE total_amount < 0), 0.0) AS refunded,
+       sum(total_amount) FILTER (WHERE total_amount >= 0) AS gross_revenue,
+       CASE WHEN sum(total_amount) FILTER (WHERE total_amount >= 0) > 0
+            THEN -coalesce(sum(total_amount) FILTER (WHERE total_amount < 0), 0.0)
+                 / sum(total_amount) FILTER (WHERE total_amount >= 0) END AS refund_share
+FROM prep WHERE rental_date IS NOT NULL GROUP BY 1, 2
+"""

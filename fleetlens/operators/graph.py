@@ -63,21 +63,25 @@ def flow_rank(
         )
         .checkpoint()
     )
-    edges = (
+    node_count = nodes.count()
+    small = node_count <= BROADCAST_NODE_LIMIT
+    # Every node's constant term is an edge without a source whose weight is
+    # the term itself, so an iteration is one join and one group-by; with the
+    # rank vector broadcast, only per-node partial sums are shuffled.
+    weighted = (
         probability.where(F.col("src") != F.col("dst"))
         .join(nodes.withColumnRenamed("node", "dst"), "dst")
         .select("src", "dst", (F.lit(damping) * F.col("p") * F.col("_base")).alias("q"))
-        .checkpoint()
     )
-    base = nodes.select("node", F.col("_base").alias("_c"))
+    constant = nodes.select(F.lit(None).cast("bigint").alias("src"), F.col("node").alias("dst"), F.col("_base").alias("q"))
+    edges = weighted.unionByName(constant).checkpoint().persist()
     x = nodes.select("node", F.col("_base").alias("x"))
-    small = nodes.count() <= BROADCAST_NODE_LIMIT
     for iteration in range(1, max_iterations + 1):
         current = x.withColumnRenamed("node", "src")
-        pushed = edges.join(F.broadcast(current) if small else current, "src").select(
-            F.col("dst").alias("node"), (F.col("q") * F.col("x")).alias("_c")
+        pushed = edges.join(F.broadcast(current) if small else current, "src", "left").select(
+            "dst", (F.col("q") * F.coalesce(F.col("x"), F.lit(1.0))).alias("_c")
         )
-        new_x = pushed.unionByName(base).groupBy("node").agg(F.sum("_c").alias("x"))
+        new_x = pushed.groupBy(F.col("dst").alias("node")).agg(F.sum("_c").alias("x"))
         if iteration % CHECK_EVERY == 0:
             new_x = new_x.checkpoint()
             change = (
@@ -90,6 +94,7 @@ def flow_rank(
                 break
         else:
             x = new_x
+    edges.unpersist()
     total = x.agg(F.sum("x").alias("s")).first()["s"]
     return x.select(F.col("node").alias("location_id"), (F.col("x") / F.lit(total)).alias("flow_rank"))
 

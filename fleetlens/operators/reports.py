@@ -131,6 +131,7 @@ def compare_vehicle_types(
     joined = wanted.join(counts, "vehicle_type", "left").select(
         "vehicle_type", F.coalesce("total_rentals", F.lit(0)).cast("bigint").alias("total_rentals")
     )
+    # One row per requested type: a window over all of them is tiny.
     total = F.sum("total_rentals").over(Window.partitionBy(F.lit(0)))
     return joined.select(
         "vehicle_type",
