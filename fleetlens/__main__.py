@@ -1,6 +1,6 @@
 """Command line: run one named job over a folder of input tables.
 
-    python -m fleetlens <job> <data_dir> [--show N] [--out PATH]
+    python -m fleetlens <job> <data_dir> [--show N] [--out PATH] [--format csv]
 
 ``data_dir`` holds the inputs as ``<name>.parquet``. Published tables go
 under ``--out`` (default: the session's ``fleetlens.output.dir`` or its
@@ -31,6 +31,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0: none)")
     parser.add_argument("--out", default=None, help="root folder for published tables")
+    parser.add_argument(
+        "--format", default="parquet", choices=("parquet", "csv"),
+        help="input tables as <name>.parquet or as folders <name>/ of headered CSV",
+    )
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
     from pyspark.sql import SparkSession
@@ -39,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.out:
             spark.conf.set("fleetlens.output.dir", args.out)
+        spark.conf.set("fleetlens.input.format", args.format)
         result = getattr(entrypoints, args.job)(spark, args.data_dir)
         if args.show:
             result.show(args.show, truncate=False)

@@ -22,7 +22,7 @@ from fleetlens.operators import (
 )
 from fleetlens.operators.prepare import prepare_rentals, with_pickup_location, with_vehicle
 from fleetlens.plans import incremental, jobs
-from fleetlens.session import output_root, scratch_dir, use_utc
+from fleetlens.session import input_format, output_root, scratch_dir, use_utc
 from fleetlens.sources import landing, sinks, tables
 from fleetlens.sources.audit import audit_inputs
 
@@ -348,11 +348,13 @@ def _out(spark: SparkSession, name: str) -> str:
 
 
 def fleet_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.fleet_kpi_job(spark, jobs.input_paths(data_dir), _out(spark, "kpi"))
+    fmt = input_format(spark)
+    return jobs.fleet_kpi_job(spark, jobs.input_paths(data_dir, fmt), _out(spark, "kpi"), fmt)
 
 
 def customer_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.customer_kpi_job(spark, jobs.input_paths(data_dir), _out(spark, "kpi"))
+    fmt = input_format(spark)
+    return jobs.customer_kpi_job(spark, jobs.input_paths(data_dir, fmt), _out(spark, "kpi"), fmt)
 
 
 def publish_and_register(spark: SparkSession, data_dir: str) -> DataFrame:

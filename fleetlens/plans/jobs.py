@@ -29,15 +29,19 @@ KPI_TABLES = FLEET_TABLES + CUSTOMER_TABLES
 DATABASE = "rental"
 
 
-def input_paths(data_dir: str) -> dict[str, str]:
-    """Locations of the four inputs stored as ``<data_dir>/<name>.parquet``."""
+def input_paths(data_dir: str, fmt: str = "parquet") -> dict[str, str]:
+    """Locations of the four inputs: ``<data_dir>/<name>.parquet`` or, for CSV,
+    ``<data_dir>/<name>/`` (a folder of headered CSV files)."""
+    if fmt == "csv":
+        return {name: f"{data_dir.rstrip('/')}/{name}" for name in tables.INPUT_SCHEMAS}
     return {name: tables.table_path(data_dir, name) for name in tables.INPUT_SCHEMAS}
 
 
-def _load(spark: SparkSession, paths: dict[str, str], names) -> dict[str, DataFrame]:
+def _load(spark: SparkSession, paths: dict[str, str], names, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Read inputs with their declared schemas and log each row count."""
     loaded = {}
     for name in names:
-        df = tables.read_parquet(spark, paths[name], tables.INPUT_SCHEMAS[name])
+        df = tables.read_input_at(spark, paths[name], name, fmt)
         log.info("loaded %s from %s: %d rows", name, paths[name], df.count())
         loaded[name] = df
     return loaded
@@ -61,11 +65,11 @@ def _summary(spark: SparkSession, written: dict[str, str], revenue_columns: dict
 
 
 def build_fleet_tables(
-    spark: SparkSession, paths: dict[str, str], out_root: str
+    spark: SparkSession, paths: dict[str, str], out_root: str, fmt: str = "parquet"
 ) -> dict[str, str]:
     """Job 1: location_metrics and vehicle_metrics from rentals, vehicles and stations."""
     use_utc(spark)
-    inputs = _load(spark, paths, ("rental_transactions", "vehicles", "locations"))
+    inputs = _load(spark, paths, ("rental_transactions", "vehicles", "locations"), fmt)
     tx = prepare_rentals(inputs["rental_transactions"])
     rollup = metrics.station_vehicle_rollup(tx).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -89,11 +93,11 @@ def build_fleet_tables(
 
 
 def build_customer_tables(
-    spark: SparkSession, paths: dict[str, str], out_root: str
+    spark: SparkSession, paths: dict[str, str], out_root: str, fmt: str = "parquet"
 ) -> dict[str, str]:
     """Job 2: daily_metrics and user_metrics from rentals and users."""
     use_utc(spark)
-    inputs = _load(spark, paths, ("rental_transactions", "users"))
+    inputs = _load(spark, paths, ("rental_transactions", "users"), fmt)
     tx = prepare_rentals(inputs["rental_transactions"])
     written = {
         "daily_metrics": sinks.write_table(metrics.daily_metrics(tx), out_root, "daily_metrics"),
@@ -106,13 +110,17 @@ def build_customer_tables(
     return written
 
 
-def fleet_kpi_job(spark: SparkSession, paths: dict[str, str], out_root: str) -> DataFrame:
-    written = build_fleet_tables(spark, paths, out_root)
+def fleet_kpi_job(
+    spark: SparkSession, paths: dict[str, str], out_root: str, fmt: str = "parquet"
+) -> DataFrame:
+    written = build_fleet_tables(spark, paths, out_root, fmt)
     return _summary(spark, written, {"location_metrics": "total_revenue", "vehicle_metrics": "total_revenue"})
 
 
-def customer_kpi_job(spark: SparkSession, paths: dict[str, str], out_root: str) -> DataFrame:
-    written = build_customer_tables(spark, paths, out_root)
+def customer_kpi_job(
+    spark: SparkSession, paths: dict[str, str], out_root: str, fmt: str = "parquet"
+) -> DataFrame:
+    written = build_customer_tables(spark, paths, out_root, fmt)
     return _summary(spark, written, {"daily_metrics": "total_revenue", "user_metrics": "user_total_spent"})
 
 

@@ -49,6 +49,11 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def input_format(spark: SparkSession) -> str:
+    """Format of the input tables: ``parquet`` (default) or ``csv`` via ``fleetlens.input.format``."""
+    return spark.conf.get("fleetlens.input.format", "parquet").lower()
+
+
 def local_session(app_name: str = "fleetlens", cores: str = "*") -> SparkSession:
     """A local session with adaptive execution on, for development and tests."""
     builder = (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.schemas import INPUT_SCHEMAS, RAW_DROPS
+from fleetlens.session import input_format
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
@@ -36,10 +37,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the four inputs stored as ``<data_dir>/<name>.parquet``."""
+    """One of the four inputs: ``<data_dir>/<name>.parquet``, or the CSV folder
+    ``<data_dir>/<name>/`` when ``fleetlens.input.format`` is ``csv``."""
+    if input_format(spark) == "csv":
+        return read_csv(spark, f"{data_dir.rstrip('/')}/{name}", INPUT_SCHEMAS[name])
     return read_parquet(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
 
 
+def read_input_at(spark: SparkSession, path: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
+    """One input table at ``path``: Parquet by name, or headered CSV by position."""
+    schema = INPUT_SCHEMAS[name]
+    if fmt == "csv":
+        return read_csv(spark, path, schema, **options)
+    return read_parquet(spark, path, schema)
+
+
 def read_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "rental_transactions")
 
