@@ -305,8 +305,7 @@ def peak_concurrent_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlapping_vehicle_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    distinct = quality.distinct_rows(tables.read_rentals(use_utc(spark), data_dir))
-    return activity.overlapping_vehicle_rentals(prepare_rentals(distinct))
+    return activity.overlapping_vehicle_rentals(_rentals(spark, data_dir))
 
 
 def median_amount_by_location(spark: SparkSession, data_dir: str) -> DataFrame:

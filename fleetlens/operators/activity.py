@@ -264,9 +264,13 @@ def peak_concurrent_rentals(tx: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_vehicle_rentals(distinct_tx: DataFrame) -> DataFrame:
+def overlapping_vehicle_rentals(tx: DataFrame) -> DataFrame:
     """Pairs of different rentals holding the same vehicle at the same time.
 
+    Only (vehicle, rental id, start, end) matter, so repeats are removed on
+    those four columns: rows that differ elsewhere would yield the same pairs,
+    and rows sharing a rental id never pair with each other.
+
     Two rentals overlap when the later start falls inside the earlier one.
     Each rental is listed on every UTC day it covers, and meets only the
     rentals of that vehicle starting on one of those days; a pair is thus
@@ -274,13 +278,17 @@ def overlapping_vehicle_rentals(distinct_tx: DataFrame) -> DataFrame:
     whole history.
     """
     start, end = F.col("rental_start_time"), F.col("rental_end_time")
-    rows = distinct_tx.where(
-        F.col("rental_id").isNotNull()
-        & F.col("vehicle_id").isNotNull()
-        & start.isNotNull()
-        & end.isNotNull()
-        & (start < end)
-    ).select("vehicle_id", "rental_id", start.alias("s"), end.alias("e"))
+    rows = (
+        tx.where(
+            F.col("rental_id").isNotNull()
+            & F.col("vehicle_id").isNotNull()
+            & start.isNotNull()
+            & end.isNotNull()
+            & (start < end)
+        )
+        .select("vehicle_id", "rental_id", start.alias("s"), end.alias("e"))
+        .distinct()
+    )
     last_day = F.to_date(F.timestamp_micros(F.unix_micros(F.col("e")) - 1))
     covering = rows.select(
         F.col("vehicle_id").alias("v"),
