@@ -427,3 +427,8 @@ def station_rebalancing_need(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refund_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.refund_summary(_rentals(spark, data_dir))
+
+
+def brand_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = dimensions.vehicle_current(tables.read_vehicles(use_utc(spark), data_dir))
+    return activity.brand_revenue(_rentals(spark, data_dir), current)

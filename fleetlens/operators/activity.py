@@ -675,3 +675,34 @@ SELECT pickup_location, CAST(date_trunc('month', rental_date) AS DATE) AS month_
                  / sum(total_amount) FILTER (WHERE total_amount >= 0) END AS refund_share
 FROM prep WHERE rental_date IS NOT NULL GROUP BY 1, 2
 """
+
+
+def brand_revenue(tx: DataFrame, current_vehicles: DataFrame) -> DataFrame:
+    """Rentals, rented hours and revenue per vehicle brand.
+
+    Each rental meets only its vehicle's current listing, so listed
+    versions do not multiply it; brands are compared trimmed and lower-cased
+    (NULL for unknown vehicles or brands).
+    """
+    per_vehicle = tx.groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("rental_duration_hours").alias("hours"),
+        F.sum("total_amount").alias("revenue"),
+    )
+    brands = current_vehicles.select("vehicle_id", F.lower(F.trim("brand")).alias("brand"))
+    joined = per_vehicle.join(brands, "vehicle_id", "left")
+    return joined.groupBy("brand").agg(
+        F.sum("n").alias("rentals"),
+        F.sum("hours").alias("total_rental_hours"),
+        F.sum("revenue").alias("total_revenue"),
+    )
+
+
+BRAND_REVENUE_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL}),
+cur AS ({VEHICLE_CURRENT_SQL})
+SELECT lower(trim(c.brand)) AS brand, count(*) AS rentals,
+       sum(p.rental_duration_hours) AS total_rental_hours, sum(p.total_amount) AS total_revenue
+FROM prep p LEFT JOIN cur c ON p.vehicle_id = c.vehicle_id
+GROUP BY 1
+"""
