@@ -39,8 +39,11 @@ def top_locations(location_metrics: DataFrame, n: int = 1) -> DataFrame:
     return _ranked(top, order, ["location_name", "total_revenue"])
 
 
-def top_users(user_metrics: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` biggest spenders with their names; two profiles may take two places."""
+def top_users(user_metrics: DataFrame, n: int = 5, names: bool = True) -> DataFrame:
+    """The ``n`` biggest spenders (with first and last name unless ``names`` is false).
+
+    A user with two profile rows can take two places.
+    """
     order = [
         F.col("user_total_spent").desc_nulls_last(),
         F.col("user_id").asc_nulls_last(),
@@ -48,7 +51,11 @@ def top_users(user_metrics: DataFrame, n: int = 5) -> DataFrame:
         F.col("last_name").asc_nulls_last(),
     ]
     top = user_metrics.orderBy(*order).limit(n)
-    return _ranked(top, order, ["user_id", "first_name", "last_name", "user_total_spent"])
+    columns = ["user_id", "first_name", "last_name", "user_total_spent"] if names else [
+        "user_id",
+        "user_total_spent",
+    ]
+    return _ranked(top, order, columns)
 
 
 def daily_revenue_trend(daily: DataFrame) -> DataFrame:
@@ -91,12 +98,24 @@ def revenue_by_city(tx: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def top_region_by_quarter(tx: DataFrame, locations: DataFrame) -> DataFrame:
-    """Per calendar quarter, the state whose pickup stations earned most.
+def top_region_by_quarter(
+    tx: DataFrame,
+    locations: DataFrame,
+    year: int | None = None,
+    quarter: int | None = None,
+    n: int = 1,
+) -> DataFrame:
+    """Per calendar quarter, the ``n`` states whose pickup stations earned most.
 
     A state whose revenue is NULL ranks last; ties go to the smaller state.
+    ``year`` and ``quarter`` restrict the result to one period.
     """
-    dated = tx.where(F.col("rental_date").isNotNull()).select(
+    dated = tx.where(F.col("rental_date").isNotNull())
+    if year is not None:
+        dated = dated.where(F.year("rental_date") == year)
+    if quarter is not None:
+        dated = dated.where(F.quarter("rental_date") == quarter)
+    dated = dated.select(
         "pickup_location",
         F.year("rental_date").alias("year"),
         F.quarter("rental_date").alias("quarter"),
@@ -116,7 +135,7 @@ def top_region_by_quarter(tx: DataFrame, locations: DataFrame) -> DataFrame:
     )
     return (
         per_state.withColumn("pos", F.row_number().over(window))
-        .where(F.col("pos") == 1)
+        .where(F.col("pos") <= n)
         .select("year", "quarter", "state", "total_revenue", "total_transactions")
     )
 
@@ -140,12 +159,21 @@ def compare_vehicle_types(
     )
 
 
-def city_revenue_trend(tx: DataFrame, locations: DataFrame) -> DataFrame:
-    """Daily and cumulative revenue of each (state, city) since its first rental."""
+def city_revenue_trend(
+    tx: DataFrame, locations: DataFrame, cities: Sequence[str] | None = None, since=None
+) -> DataFrame:
+    """Daily and cumulative revenue of each (state, city) since its first rental.
+
+    ``cities`` limits the result to those city names; ``since`` (a date)
+    drops earlier days from the output while the launch date and the
+    cumulative revenue still count the whole history.
+    """
     per_station_day = tx.where(F.col("rental_date").isNotNull()).groupBy(
         "pickup_location", "rental_date"
     ).agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("rentals"))
     places = locations.select("location_id", "state", "city").where(F.col("city").isNotNull())
+    if cities is not None:
+        places = places.where(F.col("city").isin(list(cities)))
     joined = per_station_day.join(
         places, per_station_day["pickup_location"] == places["location_id"]
     )
@@ -155,7 +183,7 @@ def city_revenue_trend(tx: DataFrame, locations: DataFrame) -> DataFrame:
     )
     city = Window.partitionBy("state", "city")
     running = city.orderBy("rental_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.select(
+    trend = daily.select(
         "state",
         "city",
         "rental_date",
@@ -164,6 +192,9 @@ def city_revenue_trend(tx: DataFrame, locations: DataFrame) -> DataFrame:
         "total_revenue",
         F.sum("total_revenue").over(running).alias("cumulative_revenue"),
     )
+    if since is not None:
+        trend = trend.where(F.col("rental_date") >= F.lit(since))
+    return trend
 
 
 def demand_by_period(daily: DataFrame) -> DataFrame:
