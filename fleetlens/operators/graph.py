@@ -14,7 +14,7 @@ from fleetlens.functions.text import normalise_email
 from fleetlens.session import checkpoint_root
 
 DAMPING = 0.85
-CHECK_EVERY = 5
+CHECK_EVERY = 3
 
 # The per-node vector is broadcast to the edge join only when the node count,
 # checked before iterating, keeps it under a few tens of megabytes.
