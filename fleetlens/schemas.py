@@ -1,7 +1,7 @@
 """Declared schemas of the four input tables and of the landing log.
 
 Every column is nullable and, for CSV input, columns bind by position: the
-order below is the contract with the files, not the header line.
+order below is what the files must follow, whatever their header says.
 """
 
 from __future__ import annotations

@@ -31,7 +31,6 @@ def test_forecast_beats_weekly_baseline(spark, which):
 
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
     model, naive = errors(spark, ep.daily_metrics(spark, data_dir))
-    print(which, model, naive)
     assert model <= naive
 
 
