@@ -104,13 +104,44 @@ def _licence_key(column: str) -> F.Column:
     return F.when(value != "", value)
 
 
-def identity_groups(users: DataFrame, max_iterations: int = 100) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of u to the smallest node of u's neighbourhood."""
+    nbr = _both_ways(edges)
+    low = nbr.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return (
+        nbr.where(F.col("v") > F.col("u"))
+        .join(low, "u")
+        .select(F.col("v").alias("a"), F.col("m").alias("b"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect u and its smaller neighbours to the smallest of them."""
+    nbr = _both_ways(edges).where(F.col("v") < F.col("u"))
+    low = nbr.groupBy("u").agg(F.min("v").alias("m"))
+    moved = nbr.join(low, "u").where(F.col("v") != F.col("m")).select(
+        F.col("v").alias("a"), F.col("m").alias("b")
+    )
+    return moved.union(low.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()
+
+
+def identity_groups(users: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of user ids linked by shared email or licence.
 
     Links are built as stars, each id pointing at the smallest id sharing
-    its email or licence, so no group emits all its pairs. Components are
-    found by propagating the smallest id over the links until nothing
-    changes; the group id is that smallest id.
+    its email or licence, so no group emits all its pairs. Components come
+    from alternating large-star and small-star rounds (Kiveris et al.,
+    2014), each one group-by and one join over the edges, until the edges
+    stop changing; every id then links straight to its group's smallest
+    id. The number of rounds grows with the logarithm of the group size,
+    not with the length of a chain of links.
     """
     checkpoint_root(users.sparkSession)
     ids = users.where(F.col("user_id").isNotNull())
@@ -128,31 +159,23 @@ def identity_groups(users: DataFrame, max_iterations: int = 100) -> DataFrame:
         stars.append(members.join(hubs, ["_kind", "_value"]).select("user_id", "hub"))
     links = stars[0].union(stars[1]).where(F.col("user_id") != F.col("hub"))
     edges = (
-        links.select(F.col("user_id").alias("a"), F.col("hub").alias("b"))
-        .union(links.select(F.col("hub").alias("a"), F.col("user_id").alias("b")))
+        links.select(F.greatest("user_id", "hub").alias("a"), F.least("user_id", "hub").alias("b"))
         .distinct()
         .checkpoint()
     )
-    labels = ids.select("user_id").distinct().select("user_id", F.col("user_id").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        offered = edges.join(labels.withColumnRenamed("user_id", "b"), "b").groupBy(
-            F.col("a").alias("user_id")
-        ).agg(F.min("label").alias("_offer"))
-        updated = (
-            labels.join(offered, "user_id", "left")
-            .select("user_id", F.least("label", F.coalesce("_offer", "label")).alias("label"))
-            .checkpoint()
-        )
+    for _ in range(max_rounds):
+        updated = _small_star(_large_star(edges)).checkpoint()
         changed = (
-            updated.join(labels.withColumnRenamed("label", "_old"), "user_id")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+            updated.join(edges, ["a", "b"], "left_anti").limit(1).count()
+            + edges.join(updated, ["a", "b"], "left_anti").limit(1).count()
         )
-        labels = updated
+        edges = updated
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "user_id", F.col("label").alias("group_id"), "group_size"
+    nodes = ids.select("user_id").distinct()
+    labels = edges.groupBy(F.col("a").alias("user_id")).agg(F.min("b").alias("group_id"))
+    labelled = nodes.join(labels, "user_id", "left").select(
+        "user_id", F.coalesce("group_id", "user_id").alias("group_id")
     )
+    sizes = labelled.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labelled.join(sizes, "group_id").select("user_id", "group_id", "group_size")
