@@ -177,3 +177,19 @@ def test_identity_groups_match_union_find(spark, small_dir, odd_dir, which):
     expected = brute_force_groups(data_dir)
     got = {r["user_id"]: (r["group_id"], r["group_size"]) for r in ep.user_identity_groups(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_identity_groups_follow_a_long_chain(spark):
+    # Made-up profiles: id i shares an email with i + 1 when i is even and a
+    # licence when i is odd, so 300 ids form one chain; two more stand alone.
+    from fleetlens.schemas import USERS
+
+    rows = []
+    for i in range(300):
+        email = f"p{i // 2}@example.com" if i % 2 == 0 else f" P{(i - 1) // 2}@Example.com "
+        licence = f"D{(i + 1) // 2}"
+        rows.append((f"C{i:04d}", None, None, email, None, licence, None, None, 1))
+    rows += [("Z1", None, None, "solo@example.com", None, " ", None, None, 1), ("Z2", None, None, None, None, None, None, None, 0)]
+    got = {r["user_id"]: (r["group_id"], r["group_size"]) for r in graph.identity_groups(spark.createDataFrame(rows, USERS)).collect()}
+    assert all(got[f"C{i:04d}"] == ("C0000", 300) for i in range(300))
+    assert got["Z1"] == ("Z1", 1) and got["Z2"] == ("Z2", 1)
