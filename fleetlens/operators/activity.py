@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.dimensions import VEHICLE_CURRENT_SQL
+from fleetlens.operators.metrics import money_merge, money_parts, money_sum, money_sum_sql, money_total
 from fleetlens.operators.prepare import PREPARED_RENTALS_SQL
 from fleetlens.session import checkpoint_root
 
@@ -31,7 +32,7 @@ def weekday_hour_demand(tx: DataFrame) -> DataFrame:
         .groupBy(weekday, F.hour(start).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("rentals"),
-            F.sum("total_amount").alias("total_revenue"),
+            money_sum(F.col("total_amount")).alias("total_revenue"),
             F.avg("rental_duration_hours").alias("avg_duration_hours"),
         )
     )
@@ -54,12 +55,12 @@ def duration_band(hours: Column) -> Column:
 def duration_distribution(tx: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Rentals and revenue per (vehicle type, duration band) over the vehicle join."""
     per_vehicle = tx.groupBy("vehicle_id", duration_band(F.col("rental_duration_hours")).alias("band")).agg(
-        F.count(F.lit(1)).alias("rentals"), F.sum("total_amount").alias("revenue")
+        F.count(F.lit(1)).alias("rentals"), *money_parts(F.col("total_amount"), "rev")
     )
     joined = per_vehicle.join(vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id", "left")
     return joined.groupBy("vehicle_type", "band").agg(
-        F.sum("rentals").alias("rentals"), F.sum("revenue").alias("total_revenue")
-    )
+        F.sum("rentals").alias("rentals"), *money_merge("rev")
+    ).select("vehicle_type", "band", "rentals", money_total("rev").alias("total_revenue"))
 
 
 FLEET_TYPES = ("sedan", "suv", "hybrid", "compact", "van", "truck", "luxury", "electric")
@@ -94,7 +95,7 @@ def pickup_dropoff_flows(tx: DataFrame) -> DataFrame:
         .groupBy("pickup_location", "dropoff_location")
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            F.sum("total_amount").alias("total_revenue"),
+            money_sum(F.col("total_amount")).alias("total_revenue"),
             F.avg("rental_duration_hours").alias("avg_duration_hours"),
         )
         .withColumn("one_way", F.col("pickup_location") != F.col("dropoff_location"))
@@ -130,15 +131,18 @@ def rolling_7day_location_revenue(tx: DataFrame) -> DataFrame:
     daily = (
         tx.where(F.col("pickup_location").isNotNull() & F.col("rental_date").isNotNull())
         .groupBy("pickup_location", "rental_date")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("n"), *money_parts(F.col("total_amount"), "rev"))
         .withColumn("_day", F.unix_date("rental_date"))
     )
     window = Window.partitionBy("pickup_location").orderBy("_day").rangeBetween(-6, 0)
+    revenue = F.when(
+        F.sum("rev_odd").over(window) == 0, F.sum("rev_cents").over(window) / F.lit(100.0)
+    ).otherwise(F.sum("rev_float").over(window))
     return daily.select(
         "pickup_location",
         "rental_date",
         F.sum("n").over(window).alias("rentals_7d"),
-        F.sum("revenue").over(window).alias("revenue_7d"),
+        revenue.alias("revenue_7d"),
     )
 
 
@@ -359,7 +363,7 @@ WEEKDAY_HOUR_DEMAND_SQL = f"""
 WITH prep AS ({PREPARED_RENTALS_SQL})
 SELECT CAST(isodow(rental_start_time) AS INTEGER) AS weekday,
        CAST(hour(rental_start_time) AS INTEGER) AS hour,
-       count(*) AS rentals, sum(total_amount) AS total_revenue,
+       count(*) AS rentals, {money_sum_sql("total_amount")} AS total_revenue,
        avg(rental_duration_hours) AS avg_duration_hours
 FROM prep WHERE rental_start_time IS NOT NULL GROUP BY 1, 2
 """
@@ -370,7 +374,7 @@ SELECT v.vehicle_type,
        CASE WHEN h IS NULL THEN 'unknown' WHEN h < 0 THEN 'negative' WHEN h < 1 THEN '0-1'
             WHEN h < 4 THEN '1-4' WHEN h < 12 THEN '4-12' WHEN h < 24 THEN '12-24'
             WHEN h < 72 THEN '24-72' ELSE '72+' END AS band,
-       count(*) AS rentals, sum(p.total_amount) AS total_revenue
+       count(*) AS rentals, {money_sum_sql("p.total_amount")} AS total_revenue
 FROM (SELECT *, rental_duration_hours AS h FROM prep) p
 LEFT JOIN vehicles v ON p.vehicle_id = v.vehicle_id
 GROUP BY 1, 2
@@ -399,7 +403,8 @@ FROM typed GROUP BY month_start
 
 PICKUP_DROPOFF_FLOWS_SQL = f"""
 WITH prep AS ({PREPARED_RENTALS_SQL})
-SELECT pickup_location, dropoff_location, count(*) AS trips, sum(total_amount) AS total_revenue,
+SELECT pickup_location, dropoff_location, count(*) AS trips,
+       {money_sum_sql("total_amount")} AS total_revenue,
        avg(rental_duration_hours) AS avg_duration_hours,
        pickup_location <> dropoff_location AS one_way
 FROM prep WHERE pickup_location IS NOT NULL AND dropoff_location IS NOT NULL
@@ -427,7 +432,8 @@ days AS (
   SELECT DISTINCT pickup_location, rental_date FROM prep
   WHERE pickup_location IS NOT NULL AND rental_date IS NOT NULL
 )
-SELECT d.pickup_location, d.rental_date, count(*) AS rentals_7d, sum(p.total_amount) AS revenue_7d
+SELECT d.pickup_location, d.rental_date, count(*) AS rentals_7d,
+       {money_sum_sql("p.total_amount")} AS revenue_7d
 FROM days d JOIN prep p ON p.pickup_location = d.pickup_location
   AND p.rental_date BETWEEN d.rental_date - 6 AND d.rental_date
 GROUP BY 1, 2
@@ -686,15 +692,18 @@ def brand_revenue(tx: DataFrame, current_vehicles: DataFrame) -> DataFrame:
     """
     per_vehicle = tx.groupBy("vehicle_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("rental_duration_hours").alias("hours"),
-        F.sum("total_amount").alias("revenue"),
+        F.sum(F.round(F.col("rental_duration_hours") * 3600).cast("bigint")).alias("seconds"),
+        *money_parts(F.col("total_amount"), "rev"),
     )
     brands = current_vehicles.select("vehicle_id", F.lower(F.trim("brand")).alias("brand"))
     joined = per_vehicle.join(brands, "vehicle_id", "left")
     return joined.groupBy("brand").agg(
-        F.sum("n").alias("rentals"),
-        F.sum("hours").alias("total_rental_hours"),
-        F.sum("revenue").alias("total_revenue"),
+        F.sum("n").alias("rentals"), F.sum("seconds").alias("seconds"), *money_merge("rev")
+    ).select(
+        "brand",
+        "rentals",
+        (F.col("seconds") / F.lit(3600.0)).alias("total_rental_hours"),
+        money_total("rev").alias("total_revenue"),
     )
 
 
@@ -702,7 +711,8 @@ BRAND_REVENUE_SQL = f"""
 WITH prep AS ({PREPARED_RENTALS_SQL}),
 cur AS ({VEHICLE_CURRENT_SQL})
 SELECT lower(trim(c.brand)) AS brand, count(*) AS rentals,
-       sum(p.rental_duration_hours) AS total_rental_hours, sum(p.total_amount) AS total_revenue
+       sum(CAST(round(p.rental_duration_hours * 3600) AS BIGINT)) / 3600.0 AS total_rental_hours,
+       {money_sum_sql("p.total_amount")} AS total_revenue
 FROM prep p LEFT JOIN cur c ON p.vehicle_id = c.vehicle_id
 GROUP BY 1
 """

@@ -10,11 +10,71 @@ such as one station taking a large share of all rentals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.prepare import PREPARED_RENTALS_SQL, with_user_profile
 
+# Money and hours are summed exactly where the values allow it: amounts that
+# are finite whole cents are added as integer cents, durations (whole
+# seconds by construction) as integer seconds. The result is the correctly
+# rounded sum, the same for every partitioning and addition order. A group
+# holding any other amount (NaN, fractions of a cent) keeps the plain
+# double sum, so NaN still makes the sum NaN.
+_CENTS_LIMIT = 1e13
+
+
+def _cents(amount: Column) -> Column:
+    whole = (F.abs(amount) < F.lit(_CENTS_LIMIT)) & (F.round(amount, 2) == amount)
+    return F.when(whole, F.round(amount * 100).cast("bigint"))
+
+
+def money_parts(amount: Column, prefix: str) -> list[Column]:
+    """Partial aggregates from which ``money_total`` rebuilds an exact sum."""
+    cents = _cents(amount)
+    return [
+        F.sum(cents).alias(f"{prefix}_cents"),
+        F.count_if(amount.isNotNull() & cents.isNull()).alias(f"{prefix}_odd"),
+        F.sum(amount).alias(f"{prefix}_float"),
+    ]
+
+
+def money_merge(prefix: str) -> list[Column]:
+    """Re-aggregates ``money_parts`` columns (after a join, say)."""
+    return [
+        F.sum(f"{prefix}_cents").alias(f"{prefix}_cents"),
+        F.sum(f"{prefix}_odd").alias(f"{prefix}_odd"),
+        F.sum(f"{prefix}_float").alias(f"{prefix}_float"),
+    ]
+
+
+def money_total(prefix: str) -> Column:
+    """The sum: exact from cents when every amount was whole cents, else the double sum."""
+    exact = F.col(f"{prefix}_cents") / F.lit(100.0)
+    return F.when(F.col(f"{prefix}_odd") == 0, exact).otherwise(F.col(f"{prefix}_float"))
+
+
+def money_sum(amount: Column, window=None) -> Column:
+    """Sum of amounts in one aggregate (or window) expression, exact as above."""
+    cents = _cents(amount)
+
+    def over(c: Column) -> Column:
+        return c.over(window) if window is not None else c
+
+    odd = over(F.count_if(amount.isNotNull() & cents.isNull()))
+    return F.when(odd == 0, over(F.sum(cents)) / F.lit(100.0)).otherwise(over(F.sum(amount)))
+
+
+def hours_sum(hours: Column) -> Column:
+    """Sum of durations built from whole seconds, added as integer seconds."""
+    return F.sum(hours_seconds(hours)) / F.lit(3600.0)
+
+
+def hours_seconds(hours: Column) -> Column:
+    """Whole seconds of a duration in hours built from whole seconds."""
+    return F.round(hours * 3600).cast("bigint")
+
+
 LOCATION_METRIC_COLUMNS = (
     "pickup_location",
     "location_name",
@@ -32,43 +92,58 @@ def _station_names(locations: DataFrame) -> DataFrame:
 
 
 def station_vehicle_rollup(tx: DataFrame) -> DataFrame:
-    """Per (pickup station, vehicle): revenue, rentals, amounts, extremes and hours.
+    """Per (pickup station, vehicle): revenue parts, rentals, amounts, extremes, seconds.
 
     Both the station and the vehicle-type KPI tables are derived from this
     rollup, so one pass over the rentals serves both.
     """
     return tx.groupBy("pickup_location", "vehicle_id").agg(
-        F.sum("total_amount").alias("revenue"),
+        *money_parts(F.col("total_amount"), "rev"),
         F.count(F.lit(1)).alias("rentals"),
         F.count("total_amount").alias("amounts"),
         F.max("total_amount").alias("max_amount"),
         F.min("total_amount").alias("min_amount"),
-        F.sum("rental_duration_hours").alias("hours"),
+        F.sum(hours_seconds(F.col("rental_duration_hours"))).alias("seconds"),
     )
 
 
 def location_metrics_from_rollup(rollup: DataFrame, locations: DataFrame) -> DataFrame:
     names = _station_names(locations)
     joined = rollup.join(names, rollup["pickup_location"] == names["location_id"], "left")
-    return joined.groupBy("pickup_location", "location_name").agg(
-        F.sum("revenue").alias("total_revenue"),
+    grouped = joined.groupBy("pickup_location", "location_name").agg(
+        *money_merge("rev"),
         F.sum("rentals").alias("total_transactions"),
-        F.try_divide(F.sum("revenue"), F.sum("amounts")).alias("avg_transaction"),
+        F.sum("amounts").alias("_amounts"),
         F.max("max_amount").alias("max_transaction"),
         F.min("min_amount").alias("min_transaction"),
         F.count_distinct("vehicle_id").alias("unique_vehicles"),
     )
+    revenue = money_total("rev")
+    return grouped.select(
+        "pickup_location",
+        "location_name",
+        revenue.alias("total_revenue"),
+        "total_transactions",
+        F.try_divide(revenue, F.col("_amounts")).alias("avg_transaction"),
+        "max_transaction",
+        "min_transaction",
+        "unique_vehicles",
+    )
 
 
 def vehicle_metrics_from_rollup(rollup: DataFrame, vehicles: DataFrame) -> DataFrame:
-    per_vehicle = rollup.groupBy("vehicle_id").agg(
-        F.sum("hours").alias("hours"), F.sum("revenue").alias("revenue")
-    )
+    per_vehicle = rollup.groupBy("vehicle_id").agg(F.sum("seconds").alias("seconds"), *money_merge("rev"))
+    return _vehicle_types(per_vehicle, vehicles)
+
+
+def _vehicle_types(per_vehicle: DataFrame, vehicles: DataFrame) -> DataFrame:
     types = vehicles.select("vehicle_id", "vehicle_type")
     joined = per_vehicle.join(types, on="vehicle_id", how="left")
-    return joined.groupBy("vehicle_type").agg(
-        F.sum("hours").alias("total_rental_hours"),
-        F.sum("revenue").alias("total_revenue"),
+    grouped = joined.groupBy("vehicle_type").agg(F.sum("seconds").alias("seconds"), *money_merge("rev"))
+    return grouped.select(
+        "vehicle_type",
+        (F.col("seconds") / F.lit(3600.0)).alias("total_rental_hours"),
+        money_total("rev").alias("total_revenue"),
     )
 
 
@@ -114,9 +189,7 @@ def location_metrics_exact(tx: DataFrame, locations: DataFrame) -> DataFrame:
         "location_name",
         F.col("revenue").cast("double").alias("total_revenue"),
         "total_transactions",
-        F.try_divide(F.col("revenue"), F.col("amounts").cast("decimal(38,0)"))
-        .cast("double")
-        .alias("avg_transaction"),
+        F.try_divide(F.col("revenue").cast("double"), F.col("amounts")).alias("avg_transaction"),
         F.col("max_amount").cast("double").alias("max_transaction"),
         F.col("min_amount").cast("double").alias("min_transaction"),
         "unique_vehicles",
@@ -130,22 +203,17 @@ def vehicle_metrics(tx: DataFrame, vehicles: DataFrame) -> DataFrame:
     join does; unknown vehicles fall into the NULL type.
     """
     per_vehicle = tx.groupBy("vehicle_id").agg(
-        F.sum("rental_duration_hours").alias("hours"),
-        F.sum("total_amount").alias("revenue"),
-    )
-    types = vehicles.select("vehicle_id", "vehicle_type")
-    joined = per_vehicle.join(types, on="vehicle_id", how="left")
-    return joined.groupBy("vehicle_type").agg(
-        F.sum("hours").alias("total_rental_hours"),
-        F.sum("revenue").alias("total_revenue"),
+        F.sum(hours_seconds(F.col("rental_duration_hours"))).alias("seconds"),
+        *money_parts(F.col("total_amount"), "rev"),
     )
+    return _vehicle_types(per_vehicle, vehicles)
 
 
 def daily_metrics(tx: DataFrame) -> DataFrame:
     """Rentals and revenue per start date; a rental belongs wholly to its start date."""
     return tx.groupBy("rental_date").agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        F.sum("total_amount").alias("total_revenue"),
+        money_sum(F.col("total_amount")).alias("total_revenue"),
     )
 
 
@@ -153,19 +221,20 @@ def location_daily_revenue(tx: DataFrame) -> DataFrame:
     """Rentals and revenue per (pickup station, start date)."""
     return tx.groupBy("pickup_location", "rental_date").agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        F.sum("total_amount").alias("total_revenue"),
+        money_sum(F.col("total_amount")).alias("total_revenue"),
     )
 
 
 def user_totals(tx: DataFrame) -> DataFrame:
     """Per exact user_id text: rentals, spend, hours, largest, smallest and mean amount."""
+    spent = money_sum(F.col("total_amount"))
     return tx.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("user_total_transactions"),
-        F.sum("total_amount").alias("user_total_spent"),
-        F.sum("rental_duration_hours").alias("user_total_hours"),
+        spent.alias("user_total_spent"),
+        hours_sum(F.col("rental_duration_hours")).alias("user_total_hours"),
         F.max("total_amount").alias("user_max_transaction"),
         F.min("total_amount").alias("user_min_transaction"),
-        F.avg("total_amount").alias("user_avg_transaction"),
+        F.try_divide(spent, F.count("total_amount")).alias("user_avg_transaction"),
     )
 
 
@@ -189,11 +258,25 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the KPI tables, used by the tests.
+# Exact money sum in SQL: integer cents when every amount is whole cents.
+def money_sum_sql(x: str) -> str:
+    cents = f"CASE WHEN abs({x}) < 1e13 AND round({x}, 2) = {x} THEN CAST(round({x} * 100) AS BIGINT) END"
+    return (
+        f"CASE WHEN count({x}) FILTER (WHERE {cents} IS NULL) = 0 "
+        f"THEN sum({cents}) / 100.0 ELSE sum({x}) END"
+    )
+
+
+def hours_sum_sql(h: str) -> str:
+    return f"sum(CAST(round({h} * 3600) AS BIGINT)) / 3600.0"
+
+
 LOCATION_METRICS_SQL = f"""
 WITH prep AS ({PREPARED_RENTALS_SQL})
 SELECT p.pickup_location, l.location_name,
-       sum(p.total_amount) AS total_revenue, count(*) AS total_transactions,
-       avg(p.total_amount) AS avg_transaction, max(p.total_amount) AS max_transaction,
+       {money_sum_sql("p.total_amount")} AS total_revenue, count(*) AS total_transactions,
+       {money_sum_sql("p.total_amount")} / count(p.total_amount) AS avg_transaction,
+       max(p.total_amount) AS max_transaction,
        min(p.total_amount) AS min_transaction, count(DISTINCT p.vehicle_id) AS unique_vehicles
 FROM prep p LEFT JOIN locations l ON p.pickup_location = l.location_id
 GROUP BY p.pickup_location, l.location_name
@@ -209,7 +292,7 @@ priced AS (
 )
 SELECT pickup_location, location_name,
        CAST(sum(cents) AS DOUBLE) AS total_revenue, count(*) AS total_transactions,
-       CAST(sum(cents) / count(cents) AS DOUBLE) AS avg_transaction,
+       CAST(sum(cents) AS DOUBLE) / count(cents) AS avg_transaction,
        CAST(max(cents) AS DOUBLE) AS max_transaction, CAST(min(cents) AS DOUBLE) AS min_transaction,
        count(DISTINCT vehicle_id) AS unique_vehicles
 FROM priced GROUP BY pickup_location, location_name
@@ -217,30 +300,32 @@ FROM priced GROUP BY pickup_location, location_name
 
 VEHICLE_METRICS_SQL = f"""
 WITH prep AS ({PREPARED_RENTALS_SQL})
-SELECT v.vehicle_type, sum(p.rental_duration_hours) AS total_rental_hours,
-       sum(p.total_amount) AS total_revenue
+SELECT v.vehicle_type, {hours_sum_sql("p.rental_duration_hours")} AS total_rental_hours,
+       {money_sum_sql("p.total_amount")} AS total_revenue
 FROM prep p LEFT JOIN vehicles v ON p.vehicle_id = v.vehicle_id
 GROUP BY v.vehicle_type
 """
 
 DAILY_METRICS_SQL = f"""
 WITH prep AS ({PREPARED_RENTALS_SQL})
-SELECT rental_date, count(*) AS total_transactions, sum(total_amount) AS total_revenue
+SELECT rental_date, count(*) AS total_transactions, {money_sum_sql("total_amount")} AS total_revenue
 FROM prep GROUP BY rental_date
 """
 
 LOCATION_DAILY_REVENUE_SQL = f"""
 WITH prep AS ({PREPARED_RENTALS_SQL})
 SELECT pickup_location, rental_date, count(*) AS total_transactions,
-       sum(total_amount) AS total_revenue
+       {money_sum_sql("total_amount")} AS total_revenue
 FROM prep GROUP BY pickup_location, rental_date
 """
 
 USER_TOTALS_SQL = f"""
 WITH prep AS ({PREPARED_RENTALS_SQL})
-SELECT user_id, count(*) AS user_total_transactions, sum(total_amount) AS user_total_spent,
-       sum(rental_duration_hours) AS user_total_hours, max(total_amount) AS user_max_transaction,
-       min(total_amount) AS user_min_transaction, avg(total_amount) AS user_avg_transaction
+SELECT user_id, count(*) AS user_total_transactions,
+       {money_sum_sql("total_amount")} AS user_total_spent,
+       {hours_sum_sql("rental_duration_hours")} AS user_total_hours,
+       max(total_amount) AS user_max_transaction, min(total_amount) AS user_min_transaction,
+       {money_sum_sql("total_amount")} / count(total_amount) AS user_avg_transaction
 FROM prep GROUP BY user_id
 """
 

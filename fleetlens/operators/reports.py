@@ -17,6 +17,11 @@ from fleetlens.operators.metrics import (
     LOCATION_METRICS_SQL,
     USER_METRICS_SQL,
     VEHICLE_METRICS_SQL,
+    money_merge,
+    money_parts,
+    money_sum,
+    money_sum_sql,
+    money_total,
     vehicle_metrics,
 )
 from fleetlens.operators.prepare import PREPARED_RENTALS_SQL
@@ -88,13 +93,15 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
 def revenue_by_city(tx: DataFrame, locations: DataFrame) -> DataFrame:
     """Revenue and rentals per pickup (state, city); unknown stations group as NULL."""
     per_station = tx.groupBy("pickup_location").agg(
-        F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("rentals")
+        *money_parts(F.col("total_amount"), "rev"), F.count(F.lit(1)).alias("rentals")
     )
     places = locations.select("location_id", "state", "city")
     joined = per_station.join(places, per_station["pickup_location"] == places["location_id"], "left")
-    return joined.groupBy("state", "city").agg(
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("rentals").alias("total_transactions"),
+    grouped = joined.groupBy("state", "city").agg(
+        *money_merge("rev"), F.sum("rentals").alias("total_transactions")
+    )
+    return grouped.select(
+        "state", "city", money_total("rev").alias("total_revenue"), "total_transactions"
     )
 
 
@@ -122,13 +129,14 @@ def top_region_by_quarter(
         "total_amount",
     )
     per_station = dated.groupBy("pickup_location", "year", "quarter").agg(
-        F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("rentals")
+        *money_parts(F.col("total_amount"), "rev"), F.count(F.lit(1)).alias("rentals")
     )
     places = locations.select("location_id", "state").where(F.col("state").isNotNull())
     joined = per_station.join(places, per_station["pickup_location"] == places["location_id"])
     per_state = joined.groupBy("year", "quarter", "state").agg(
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("rentals").alias("total_transactions"),
+        *money_merge("rev"), F.sum("rentals").alias("total_transactions")
+    ).select(
+        "year", "quarter", "state", money_total("rev").alias("total_revenue"), "total_transactions"
     )
     window = Window.partitionBy("year", "quarter").orderBy(
         F.col("total_revenue").desc_nulls_last(), F.col("state").asc()
@@ -170,7 +178,7 @@ def city_revenue_trend(
     """
     per_station_day = tx.where(F.col("rental_date").isNotNull()).groupBy(
         "pickup_location", "rental_date"
-    ).agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("rentals"))
+    ).agg(*money_parts(F.col("total_amount"), "rev"), F.count(F.lit(1)).alias("rentals"))
     places = locations.select("location_id", "state", "city").where(F.col("city").isNotNull())
     if cities is not None:
         places = places.where(F.col("city").isin(list(cities)))
@@ -178,19 +186,21 @@ def city_revenue_trend(
         places, per_station_day["pickup_location"] == places["location_id"]
     )
     daily = joined.groupBy("state", "city", "rental_date").agg(
-        F.sum("rentals").alias("total_transactions"),
-        F.sum("revenue").alias("total_revenue"),
+        F.sum("rentals").alias("total_transactions"), *money_merge("rev")
     )
     city = Window.partitionBy("state", "city")
     running = city.orderBy("rental_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cumulative = F.when(
+        F.sum("rev_odd").over(running) == 0, F.sum("rev_cents").over(running) / F.lit(100.0)
+    ).otherwise(F.sum("rev_float").over(running))
     trend = daily.select(
         "state",
         "city",
         "rental_date",
         F.min("rental_date").over(city).alias("launch_date"),
         "total_transactions",
-        "total_revenue",
-        F.sum("total_revenue").over(running).alias("cumulative_revenue"),
+        money_total("rev").alias("total_revenue"),
+        cumulative.alias("cumulative_revenue"),
     )
     if since is not None:
         trend = trend.where(F.col("rental_date") >= F.lit(since))
@@ -205,7 +215,7 @@ def demand_by_period(daily: DataFrame) -> DataFrame:
         grains.append(
             dated.groupBy(F.trunc("rental_date", unit).alias("period_start")).agg(
                 F.sum("total_transactions").alias("total_transactions"),
-                F.sum("total_revenue").alias("total_revenue"),
+                money_sum(F.col("total_revenue")).alias("total_revenue"),
             ).select(
                 F.lit(grain).alias("grain"), "period_start", "total_transactions", "total_revenue"
             )
@@ -237,13 +247,13 @@ def vehicle_type_utilisation(tx: DataFrame, vehicles: DataFrame) -> DataFrame:
 def location_rank_in_city(tx: DataFrame, locations: DataFrame) -> DataFrame:
     """Stations ranked by revenue within their (state, city), dense, NULL revenue last."""
     per_station = tx.where(F.col("pickup_location").isNotNull()).groupBy("pickup_location").agg(
-        F.sum("total_amount").alias("revenue")
+        *money_parts(F.col("total_amount"), "rev")
     )
     stations = locations.select("location_id", "location_name", "city", "state")
     joined = per_station.join(stations, per_station["pickup_location"] == stations["location_id"])
     grouped = joined.groupBy("state", "city", "location_id", "location_name").agg(
-        F.sum("revenue").alias("total_revenue")
-    )
+        *money_merge("rev")
+    ).select("state", "city", "location_id", "location_name", money_total("rev").alias("total_revenue"))
     window = Window.partitionBy("state", "city").orderBy(F.col("total_revenue").desc_nulls_last())
     return grouped.select(
         "state",
@@ -258,7 +268,7 @@ def location_rank_in_city(tx: DataFrame, locations: DataFrame) -> DataFrame:
 def revenue_geo_rollup(tx: DataFrame, locations: DataFrame) -> DataFrame:
     """Revenue and rentals per station, city, state and in total, in one result."""
     per_station = tx.groupBy("pickup_location").agg(
-        F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("rentals")
+        *money_parts(F.col("total_amount"), "rev"), F.count(F.lit(1)).alias("rentals")
     )
     places = locations.select("location_id", "state", "city")
     joined = per_station.join(
@@ -266,9 +276,9 @@ def revenue_geo_rollup(tx: DataFrame, locations: DataFrame) -> DataFrame:
     )
     rolled = joined.rollup("state", "city", "location_id").agg(
         F.sum("rentals").alias("rentals"),
-        F.sum("revenue").alias("total_revenue"),
+        *money_merge("rev"),
         F.grouping_id().alias("gid"),
-    )
+    ).withColumn("total_revenue", money_total("rev"))
     level = (
         F.when(F.col("gid") == 0, "station")
         .when(F.col("gid") == 1, "city")
@@ -315,7 +325,8 @@ ORDER BY total_rentals DESC, vehicle_type ASC NULLS LAST LIMIT 1
 
 REVENUE_BY_CITY_SQL = f"""
 WITH prep AS ({PREPARED_RENTALS_SQL})
-SELECT l.state, l.city, sum(p.total_amount) AS total_revenue, count(*) AS total_transactions
+SELECT l.state, l.city, {money_sum_sql("p.total_amount")} AS total_revenue,
+       count(*) AS total_transactions
 FROM prep p LEFT JOIN locations l ON p.pickup_location = l.location_id
 GROUP BY l.state, l.city
 """
@@ -324,7 +335,7 @@ TOP_REGION_BY_QUARTER_SQL = f"""
 WITH prep AS ({PREPARED_RENTALS_SQL}),
 per_state AS (
   SELECT CAST(year(p.rental_date) AS INTEGER) AS year, CAST(quarter(p.rental_date) AS INTEGER) AS quarter,
-         l.state, sum(p.total_amount) AS total_revenue, count(*) AS total_transactions
+         l.state, {money_sum_sql("p.total_amount")} AS total_revenue, count(*) AS total_transactions
   FROM prep p JOIN locations l ON p.pickup_location = l.location_id
   WHERE p.rental_date IS NOT NULL AND l.state IS NOT NULL
   GROUP BY 1, 2, 3
@@ -351,7 +362,12 @@ CITY_REVENUE_TREND_SQL = f"""
 WITH prep AS ({PREPARED_RENTALS_SQL}),
 daily AS (
   SELECT l.state, l.city, p.rental_date, count(*) AS total_transactions,
-         sum(p.total_amount) AS total_revenue
+         {money_sum_sql("p.total_amount")} AS total_revenue,
+         sum(CASE WHEN abs(p.total_amount) < 1e13 AND round(p.total_amount, 2) = p.total_amount
+                  THEN CAST(round(p.total_amount * 100) AS BIGINT) END) AS c,
+         count(p.total_amount) FILTER (WHERE NOT (abs(p.total_amount) < 1e13
+                  AND round(p.total_amount, 2) = p.total_amount)) AS odd,
+         sum(p.total_amount) AS f
   FROM prep p JOIN locations l ON p.pickup_location = l.location_id
   WHERE p.rental_date IS NOT NULL AND l.city IS NOT NULL
   GROUP BY 1, 2, 3
@@ -359,20 +375,22 @@ daily AS (
 SELECT state, city, rental_date,
        min(rental_date) OVER (PARTITION BY state, city) AS launch_date,
        total_transactions, total_revenue,
-       sum(total_revenue) OVER (PARTITION BY state, city ORDER BY rental_date
-                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+       CASE WHEN sum(odd) OVER w = 0 THEN sum(c) OVER w / 100.0 ELSE sum(f) OVER w END
            AS cumulative_revenue
 FROM daily
+WINDOW w AS (PARTITION BY state, city ORDER BY rental_date
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
 DEMAND_BY_PERIOD_SQL = f"""
 WITH d AS ({DAILY_METRICS_SQL})
 SELECT 'month' AS grain, CAST(date_trunc('month', rental_date) AS DATE) AS period_start,
-       sum(total_transactions) AS total_transactions, sum(total_revenue) AS total_revenue
+       sum(total_transactions) AS total_transactions,
+       {money_sum_sql("total_revenue")} AS total_revenue
 FROM d WHERE rental_date IS NOT NULL GROUP BY 2
 UNION ALL
 SELECT 'quarter', CAST(date_trunc('quarter', rental_date) AS DATE),
-       sum(total_transactions), sum(total_revenue)
+       sum(total_transactions), {money_sum_sql("total_revenue")}
 FROM d WHERE rental_date IS NOT NULL GROUP BY 2
 """
 
@@ -398,7 +416,8 @@ FROM merged
 LOCATION_RANK_IN_CITY_SQL = f"""
 WITH prep AS ({PREPARED_RENTALS_SQL}),
 g AS (
-  SELECT l.state, l.city, l.location_id, l.location_name, sum(p.total_amount) AS total_revenue
+  SELECT l.state, l.city, l.location_id, l.location_name,
+         {money_sum_sql("p.total_amount")} AS total_revenue
   FROM prep p JOIN locations l ON p.pickup_location = l.location_id
   GROUP BY 1, 2, 3, 4
 )
@@ -415,6 +434,6 @@ j AS (
 )
 SELECT CASE grouping(state, city, location_id) WHEN 0 THEN 'station' WHEN 1 THEN 'city'
             WHEN 3 THEN 'state' ELSE 'total' END AS level,
-       state, city, location_id, count(*) AS rentals, sum(total_amount) AS total_revenue
+       state, city, location_id, count(*) AS rentals, {money_sum_sql("total_amount")} AS total_revenue
 FROM j GROUP BY ROLLUP (state, city, location_id)
 """
