@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlens.functions.timeparse import parse_time
+from fleetlens.operators.metrics import money_merge, money_parts, money_sum, money_total
 from fleetlens.schemas import INPUT_SCHEMAS, RAW_DROPS
 from fleetlens.sources.landing import bind_fields, data_lines
 from fleetlens.sources.sinks import join_path
@@ -109,7 +110,8 @@ def daily_revenue(spark: SparkSession, landing_dir: str, work_dir: str) -> DataF
     table = join_path(work_dir, "daily_revenue")
     rows = ingested_rentals(delivery_stream(spark, landing_dir))
     daily = rows.groupBy(F.to_date(parse_time("rental_start_time")).alias("rental_date")).agg(
-        F.count(F.lit(1)).alias("total_transactions"), F.sum("total_amount").alias("total_revenue")
+        F.count(F.lit(1)).alias("total_transactions"),
+        money_sum(F.col("total_amount")).alias("total_revenue"),
     )
     _run(
         daily.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table)),
@@ -135,7 +137,7 @@ def user_sessions(spark: SparkSession, landing_dir: str, work_dir: str) -> DataF
         "user_id", parse_time("rental_start_time").alias("start"), "total_amount"
     ).where(F.col("user_id").isNotNull() & F.col("start").isNotNull())
     sessions = rows.groupBy("user_id", F.session_window("start", SESSION_GAP).alias("s")).agg(
-        F.count(F.lit(1)).alias("rentals"), F.sum("total_amount").alias("total_revenue")
+        F.count(F.lit(1)).alias("rentals"), money_sum(F.col("total_amount")).alias("total_revenue")
     )
     _run(
         sessions.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table)),
@@ -230,11 +232,7 @@ def hourly_pickup_windows(spark: SparkSession, landing_dir: str, work_dir: str)
             )
         partial = accepted.groupBy(
             "pickup_location", F.date_trunc("hour", "start").alias("window_start")
-        ).agg(
-            F.count(F.lit(1)).alias("rentals"),
-            F.sum("total_amount").alias("revenue"),
-            F.count("total_amount").alias("amounts"),
-        )
+        ).agg(F.count(F.lit(1)).alias("rentals"), *money_parts(F.col("total_amount"), "rev"))
         partial.write.mode("overwrite").parquet(join_path(parts, f"batch_id={batch_id}"))
         rows.agg(F.max("start").alias("max_start")).write.mode("overwrite").parquet(
             join_path(marks, f"batch_id={batch_id}")
@@ -243,14 +241,12 @@ def hourly_pickup_windows(spark: SparkSession, landing_dir: str, work_dir: str)
     rows = ingested_rentals(delivery_stream(spark, landing_dir))
     _run(rows.writeStream.foreachBatch(process), join_path(work_dir, "_hourly_checkpoint"))
     totals = spark.read.parquet(parts).groupBy("pickup_location", "window_start").agg(
-        F.sum("rentals").alias("rentals"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("amounts").alias("amounts"),
+        F.sum("rentals").alias("rentals"), *money_merge("rev")
     )
     return totals.where(F.col("rentals") > 0).select(
         "pickup_location",
         "window_start",
         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "rentals",
-        F.when(F.col("amounts") > 0, F.col("revenue")).alias("total_revenue"),
+        money_total("rev").alias("total_revenue"),
     )
