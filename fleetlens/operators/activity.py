@@ -571,7 +571,7 @@ def user_rfm_scores(tx: DataFrame) -> DataFrame:
     per_user = rows.groupBy("user_id").agg(
         F.max("rental_date").alias("_last"),
         F.count(F.lit(1)).alias("frequency"),
-        F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("monetary"),
+        F.coalesce(money_sum(F.col("total_amount")), F.lit(0.0)).alias("monetary"),
     ).select(
         "user_id",
         F.datediff(F.lit(as_of), F.col("_last")).alias("recency_days"),
@@ -597,7 +597,7 @@ WITH prep AS ({PREPARED_RENTALS_SQL}),
 rows AS (SELECT * FROM prep WHERE user_id IS NOT NULL AND rental_date IS NOT NULL),
 per_user AS (
   SELECT user_id, CAST((SELECT max(rental_date) FROM rows) - max(rental_date) AS INTEGER) AS recency_days,
-         count(*) AS frequency, coalesce(sum(total_amount), 0.0) AS monetary
+         count(*) AS frequency, coalesce({money_sum_sql("total_amount")}, 0.0) AS monetary
   FROM rows GROUP BY user_id
 ),
 n AS (SELECT count(*) AS n FROM per_user)
