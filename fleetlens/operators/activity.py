@@ -692,7 +692,7 @@ def brand_revenue(tx: DataFrame, current_vehicles: DataFrame) -> DataFrame:
     """
     per_vehicle = tx.groupBy("vehicle_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.round(F.col("rental_duration_hours") * 3600).cast("bigint")).alias("seconds"),
+        F.sum(F.rint(F.col("rental_duration_hours") * 3600).cast("bigint")).alias("seconds"),
         *money_parts(F.col("total_amount"), "rev"),
     )
     brands = current_vehicles.select("vehicle_id", F.lower(F.trim("brand")).alias("brand"))

@@ -25,8 +25,10 @@ _CENTS_LIMIT = 1e13
 
 
 def _cents(amount: Column) -> Column:
-    whole = (F.abs(amount) < F.lit(_CENTS_LIMIT)) & (F.round(amount, 2) == amount)
-    return F.when(whole, F.round(amount * 100).cast("bigint"))
+    """Integer cents when the amount is exactly the double nearest to whole cents."""
+    candidate = F.rint(amount * 100)
+    whole = (F.abs(amount) < F.lit(_CENTS_LIMIT)) & (candidate / F.lit(100.0) == amount)
+    return F.when(whole, candidate.cast("bigint"))
 
 
 def money_parts(amount: Column, prefix: str) -> list[Column]:
@@ -72,7 +74,7 @@ def hours_sum(hours: Column) -> Column:
 
 def hours_seconds(hours: Column) -> Column:
     """Whole seconds of a duration in hours built from whole seconds."""
-    return F.round(hours * 3600).cast("bigint")
+    return F.rint(hours * 3600).cast("bigint")
 
 
 LOCATION_METRIC_COLUMNS = (
@@ -260,7 +262,10 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 # Reference SQL (DuckDB) for the KPI tables, used by the tests.
 # Exact money sum in SQL: integer cents when every amount is whole cents.
 def money_sum_sql(x: str) -> str:
-    cents = f"CASE WHEN abs({x}) < 1e13 AND round({x}, 2) = {x} THEN CAST(round({x} * 100) AS BIGINT) END"
+    cents = (
+        f"CASE WHEN abs({x}) < 1e13 AND round({x} * 100) / 100.0 = {x} "
+        f"THEN CAST(round({x} * 100) AS BIGINT) END"
+    )
     return (
         f"CASE WHEN count({x}) FILTER (WHERE {cents} IS NULL) = 0 "
         f"THEN sum({cents}) / 100.0 ELSE sum({x}) END"

@@ -363,10 +363,10 @@ WITH prep AS ({PREPARED_RENTALS_SQL}),
 daily AS (
   SELECT l.state, l.city, p.rental_date, count(*) AS total_transactions,
          {money_sum_sql("p.total_amount")} AS total_revenue,
-         sum(CASE WHEN abs(p.total_amount) < 1e13 AND round(p.total_amount, 2) = p.total_amount
+         sum(CASE WHEN abs(p.total_amount) < 1e13 AND round(p.total_amount * 100) / 100.0 = p.total_amount
                   THEN CAST(round(p.total_amount * 100) AS BIGINT) END) AS c,
          count(p.total_amount) FILTER (WHERE NOT (abs(p.total_amount) < 1e13
-                  AND round(p.total_amount, 2) = p.total_amount)) AS odd,
+                  AND round(p.total_amount * 100) / 100.0 = p.total_amount)) AS odd,
          sum(p.total_amount) AS f
   FROM prep p JOIN locations l ON p.pickup_location = l.location_id
   WHERE p.rental_date IS NOT NULL AND l.city IS NOT NULL

@@ -77,9 +77,23 @@ def ingested_rentals(raw: DataFrame) -> DataFrame:
     return bind_fields(data_lines(first), INPUT_SCHEMAS[RENTALS], DELIVERY_KEYS)
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+# Stateful operators fix their partition count when a checkpoint is first
+# created (later restarts reuse it); ``state_partitions`` sets it for new
+# checkpoints, otherwise the session's shuffle partition count applies.
+STATE_PARTITIONS_KEY = "fleetlens.streaming.statePartitions"
+
+
+def _run(writer, checkpoint: str, spark: SparkSession | None = None) -> None:
+    wanted = spark.conf.get(STATE_PARTITIONS_KEY, None) if spark is not None else None
+    previous = spark.conf.get("spark.sql.shuffle.partitions") if wanted else None
+    if wanted:
+        spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        if wanted:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def ingest_rentals(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
@@ -89,7 +103,11 @@ def ingest_rentals(spark: SparkSession, landing_dir: str, work_dir: str) -> Data
     """
     table = join_path(work_dir, "rentals_landing")
     rows = ingested_rentals(delivery_stream(spark, landing_dir))
-    _run(rows.writeStream.format("parquet").option("path", table), join_path(work_dir, "_ingest_checkpoint"))
+    _run(
+        rows.writeStream.format("parquet").option("path", table),
+        join_path(work_dir, "_ingest_checkpoint"),
+        spark,
+    )
     return spark.read.parquet(table)
 
 
@@ -116,6 +134,7 @@ def daily_revenue(spark: SparkSession, landing_dir: str, work_dir: str) -> DataF
     _run(
         daily.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table)),
         join_path(work_dir, "_daily_checkpoint"),
+        spark,
     )
     return spark.read.parquet(table)
 
@@ -142,6 +161,7 @@ def user_sessions(spark: SparkSession, landing_dir: str, work_dir: str) -> DataF
     _run(
         sessions.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table)),
         join_path(work_dir, "_sessions_checkpoint"),
+        spark,
     )
     result = spark.read.parquet(table)
     return result.select(
@@ -186,7 +206,11 @@ def first_arrivals(spark: SparkSession, landing_dir: str, work_dir: str) -> Data
     firsts = rows.groupBy("rental_id").applyInPandasWithState(
         _first_arrival, ddl, "seen boolean", "append", GroupStateTimeout.NoTimeout
     )
-    _run(firsts.writeStream.format("parquet").option("path", table), join_path(work_dir, "_first_checkpoint"))
+    _run(
+        firsts.writeStream.format("parquet").option("path", table),
+        join_path(work_dir, "_first_checkpoint"),
+        spark,
+    )
     result = spark.read.parquet(table)
     rest = [c for c in INGESTED_COLUMNS if c not in DELIVERY_KEYS + ("rental_id",)]
     return result.select("rental_id", "received_at", "drop_id", "line_no", *rest)
@@ -239,7 +263,7 @@ def hourly_pickup_windows(spark: SparkSession, landing_dir: str, work_dir: str)
         )
 
     rows = ingested_rentals(delivery_stream(spark, landing_dir))
-    _run(rows.writeStream.foreachBatch(process), join_path(work_dir, "_hourly_checkpoint"))
+    _run(rows.writeStream.foreachBatch(process), join_path(work_dir, "_hourly_checkpoint"), spark)
     totals = spark.read.parquet(parts).groupBy("pickup_location", "window_start").agg(
         F.sum("rentals").alias("rentals"), *money_merge("rev")
     )
