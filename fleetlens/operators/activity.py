@@ -104,23 +104,23 @@ def pickup_dropoff_flows(tx: DataFrame) -> DataFrame:
 
 def station_net_flow(tx: DataFrame) -> DataFrame:
     """Daily departures, arrivals and net flow (arrivals - departures) per station."""
-    departures = tx.where(
-        F.col("pickup_location").isNotNull() & F.col("rental_start_time").isNotNull()
-    ).select(
+    # Departure and arrival of each rental from one pass over the rentals.
+    departure = F.struct(
         F.col("pickup_location").alias("location_id"),
         F.to_date("rental_start_time").alias("activity_date"),
         F.lit(1).alias("dep"),
         F.lit(0).alias("arr"),
     )
-    arrivals = tx.where(
-        F.col("dropoff_location").isNotNull() & F.col("rental_end_time").isNotNull()
-    ).select(
+    arrival = F.struct(
         F.col("dropoff_location").alias("location_id"),
         F.to_date("rental_end_time").alias("activity_date"),
         F.lit(0).alias("dep"),
         F.lit(1).alias("arr"),
     )
-    flows = departures.unionByName(arrivals).groupBy("location_id", "activity_date").agg(
+    moves = tx.select(F.explode(F.array(departure, arrival)).alias("_m")).select("_m.*").where(
+        F.col("location_id").isNotNull() & F.col("activity_date").isNotNull()
+    )
+    flows = moves.groupBy("location_id", "activity_date").agg(
         F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals")
     )
     return flows.withColumn("net_flow", F.col("arrivals") - F.col("departures"))
@@ -234,9 +234,16 @@ def peak_concurrent_rentals(tx: DataFrame) -> DataFrame:
     rows = tx.where(
         F.col("pickup_location").isNotNull() & start.isNotNull() & end.isNotNull() & (start < end)
     )
-    events = rows.select("pickup_location", start.alias("t"), F.lit(1).alias("d")).unionByName(
-        rows.select("pickup_location", end.alias("t"), F.lit(-1).alias("d"))
-    )
+    # Start (+1) and end (-1) events from one pass over the rentals.
+    events = rows.select(
+        "pickup_location",
+        F.explode(
+            F.array(
+                F.struct(start.alias("t"), F.lit(1).alias("d")),
+                F.struct(end.alias("t"), F.lit(-1).alias("d")),
+            )
+        ).alias("_e"),
+    ).select("pickup_location", "_e.t", "_e.d")
     net = (
         events.groupBy("pickup_location", "t")
         .agg(F.sum("d").cast("bigint").alias("net"))
