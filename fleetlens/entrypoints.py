@@ -432,3 +432,8 @@ def refund_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     current = dimensions.vehicle_current(tables.read_vehicles(use_utc(spark), data_dir))
     return activity.brand_revenue(_rentals(spark, data_dir), current)
+
+
+def vehicle_idle_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = dimensions.vehicle_current(tables.read_vehicles(use_utc(spark), data_dir))
+    return activity.vehicle_idle_days(_rentals(spark, data_dir), current)

@@ -723,3 +723,58 @@ SELECT lower(trim(c.brand)) AS brand, count(*) AS rentals,
 FROM prep p LEFT JOIN cur c ON p.vehicle_id = c.vehicle_id
 GROUP BY 1
 """
+
+
+def vehicle_idle_days(tx: DataFrame, current_vehicles: DataFrame) -> DataFrame:
+    """Per listed vehicle and month of the rental history: days hired and days idle.
+
+    A day counts as hired when any rental of the vehicle covers part of it
+    (as in ``vehicle_daily_occupancy``). Months run from the first to the
+    last month with a rental start; each vehicle's months come from a
+    bounded month sequence per vehicle, so no cross join is needed.
+    """
+    span = tx.agg(F.min("rental_date").alias("lo"), F.max("rental_date").alias("hi")).first()
+    if span["lo"] is None:
+        return tx.sparkSession.createDataFrame(
+            [], "vehicle_id string, month_start date, hired_days bigint, idle_days bigint"
+        )
+    first = span["lo"].replace(day=1)
+    last = span["hi"].replace(day=1)
+    months = current_vehicles.select(
+        "vehicle_id",
+        F.explode(
+            F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
+        ).alias("month_start"),
+    )
+    hired = (
+        vehicle_daily_occupancy(tx)
+        .groupBy("vehicle_id", F.trunc("usage_date", "month").alias("month_start"))
+        .agg(F.count(F.lit(1)).alias("hired_days"))
+    )
+    joined = months.join(hired, ["vehicle_id", "month_start"], "left")
+    hired_days = F.coalesce(F.col("hired_days"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "vehicle_id",
+        "month_start",
+        hired_days.alias("hired_days"),
+        (F.dayofmonth(F.last_day("month_start")) - hired_days).cast("bigint").alias("idle_days"),
+    )
+
+
+VEHICLE_IDLE_DAYS_SQL = f"""
+WITH prep AS ({PREPARED_RENTALS_SQL}),
+cur AS ({VEHICLE_CURRENT_SQL}),
+occ AS ({VEHICLE_DAILY_OCCUPANCY_SQL}),
+span AS (SELECT date_trunc('month', min(rental_date)) AS lo, date_trunc('month', max(rental_date)) AS hi FROM prep),
+months AS (
+  SELECT c.vehicle_id, CAST(m AS DATE) AS month_start
+  FROM cur c, span, generate_series(span.lo, span.hi, INTERVAL 1 MONTH) AS t(m)
+),
+hired AS (
+  SELECT vehicle_id, CAST(date_trunc('month', usage_date) AS DATE) AS month_start, count(*) AS hired_days
+  FROM occ GROUP BY 1, 2
+)
+SELECT m.vehicle_id, m.month_start, coalesce(h.hired_days, 0) AS hired_days,
+       day(last_day(m.month_start)) - coalesce(h.hired_days, 0) AS idle_days
+FROM months m LEFT JOIN hired h USING (vehicle_id, month_start)
+"""
