@@ -54,3 +54,13 @@ def test_dimension_joins_follow_aggregation(spark, small_dir):
     join_at = plan.find("Join LeftOuter")
     assert join_at > 0
     assert "Aggregate [vehicle_id" in plan[join_at:]
+
+
+def test_station_flows_read_rentals_once(spark, small_dir):
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(ep.station_net_flow(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    assert plan.count("FileScan parquet") == 1
