@@ -6,10 +6,11 @@ parameters and add digests by which runs and engines can be compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import contamination, sharding, token_counts
+from fleetlens.llm import contamination, packing, secrets, sharding, token_counts
+from fleetlens.llm.scratch import Scratch
 from fleetlens.llm.tokens import tokenizer_file
 from fleetlens.sources.tables import table_path
 
@@ -33,6 +34,33 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _span_list(spans: Column) -> Column:
+    return F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in all documents."""
+    found = secrets.find_secrets(_read(spark, folder, "documents").select("doc_id", "text"))
+    spans = F.col("secrets")
+
+    def of(*kinds: str) -> Column:
+        return F.filter(spans, lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.BASE_KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(_span_list(of(*secrets.BASE_KINDS)), 256).alias("base_sha256"), _span_list(spans).alias("spans")
+    )
+
+
+def document_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of training sequences of at most 4096 tokens."""
+    pieces = packing.token_pieces(_read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_documents(digests, Scratch(spark, "packing"))
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """What every document shares with the benchmark."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+_SIGNS = string.punctuation.encode()
+#: Byte-level vocabularies show each byte as a character; those without a visible one follow U+0100.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_SHOWN = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
+
+
 @lru_cache(maxsize=2)
 def rank_encoding(path: str):
     """A byte-level encoding from a file of base64 tokens and ranks; no special tokens."""
@@ -36,30 +44,49 @@ class WordEncoder:
     the ids of a text are then those of its words, one after another.
     """
 
-    MOST_WORDS, MOST_BYTES = 400_000, 32 << 20
+    MOST_WORDS, MOST_BYTES = 500_000, 32 << 20
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.direct, self.tails = True, {}
+        probe = "Ça, über a ÑO... x!"
+        ids = self.tokenizer.encode(probe, add_special_tokens=False).ids
+        self.direct = ids == list(chain.from_iterable(self._ids(w) for w in probe.encode().split()))
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.bytes = 0
+        self.bytes, self.tails = 0, {}
         self.starts, self.lengths, self.ids = [np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.uint32)]
 
+    def _ids(self, word: bytes) -> list[int]:
+        """Western letters, with or without signs behind them, go to the model without the
+        normaliser and splitter, which take most of the time."""
+        if self.direct:
+            stem = word.rstrip(_SIGNS)
+            letters = stem.decode().lower()
+            if letters.isalpha() and (stem.isascii() or max(letters) <= "\xff"):
+                shown = letters if stem.isascii() else letters.encode().decode("latin-1").translate(_SHOWN)
+                ids = [token.id for token in self.model.tokenize(shown)]
+                tail = word[len(stem) :]
+                if tail and tail not in self.tails:
+                    self.tails[tail] = self.tokenizer.encode(tail.decode(), add_special_tokens=False).ids
+                return ids + self.tails[tail] if tail else ids
+        return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+
     def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        ids = [x.ids for x in found]
+        ids = [self._ids(word) for word in words]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         first = len(self.lengths)
         self.known.update(zip(words, range(first, first + len(words)), strict=True))
         self.bytes += sum(map(len, words))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in ids)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum())])
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
