@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import contamination, packing, secrets, sharding, token_counts
+from fleetlens.llm import contamination, near_duplicates, packing, secrets, sharding, token_counts, vectors
 from fleetlens.llm.scratch import Scratch
 from fleetlens.llm.tokens import tokenizer_file
 from fleetlens.sources.tables import table_path
@@ -82,3 +82,15 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
         _read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken")
     )
     return token_counts.counts_by_limit(histogram)
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 percent of their two-word shingles."""
+    groups = near_duplicates.near_duplicate_groups(_read(spark, folder, "documents"), size=2, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of cosine 0.9 or more."""
+    groups = vectors.near_duplicate_vectors(_read(spark, folder, "embeddings"), least=0.9)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
