@@ -37,6 +37,18 @@ def rank_encoding(path: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __init__(self):
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers frequent words' ids.
 
@@ -59,7 +71,7 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known = _Numbers()
         self.bytes, self.tails = 0, {}
         self.starts, self.lengths, self.ids = [np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.uint32)]
 
@@ -81,8 +93,6 @@ class WordEncoder:
     def _learn(self, words: list[bytes]) -> None:
         ids = [self._ids(word) for word in words]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        first = len(self.lengths)
-        self.known.update(zip(words, range(first, first + len(words)), strict=True))
         self.bytes += sum(map(len, words))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
@@ -90,16 +100,18 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
+        if len(self.known) > self.MOST_WORDS or self.bytes > self.MOST_BYTES:
+            self._forget()
         words: list[bytes] = []
         ends = []
         for text in texts:
-            words += text.split()
+            # Only the names of special tokens, which hold "<|", may depend on case.
+            words += (text.lower() if self.direct and b"<|" not in text else text).split()
             ends.append(len(words))
-        if len(self.known) > self.MOST_WORDS or self.bytes > self.MOST_BYTES:
-            self._forget()
-        if new := list(set(words) - self.known.keys()):
-            self._learn(new)
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if self.known.new:
+            self._learn(self.known.new)
+            self.known.new = []
         lengths = self.lengths[at]
         upto = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.repeat(self.starts[at] - upto[:-1], lengths) + np.arange(upto[-1])]
