@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
@@ -18,6 +18,10 @@ BANDS, ROWS = 28, 5
 #: Pairs are dropped unread only if fewer minima agree than a pair of the wanted similarity ever
 #: shows: five standard deviations below it.
 _DEVIATIONS = 5.0
+#: Rounds in which documents are compared with one hub each, before all that is left.
+HUB_ROUNDS = 2
+#: Buckets of more documents are compared in blocks of at most about ``BLOCK`` by ``BLOCK``.
+PAIRED_BUCKET, BLOCK = 32, 512
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -88,13 +92,15 @@ def _promising(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return sized.select("u", "v", "s_u", "s_v").mapInArrow(agree, "u long, v long")
 
 
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    rows = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+    return rows.dropDuplicates(["doc_id"])
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
     involved = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
-    texts = scratch.keep(
-        docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]),
-        "texts",
-    )
+    texts = scratch.keep(_texts(docs, involved), "texts")
 
     def sets(column: pa.Array) -> list[np.ndarray]:
         return [s for words in word_batches(column, "spaced_lower") for s in shingle_sets(words, size)]
@@ -112,29 +118,96 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, scrat
     return both.select("u", "v", "text_u", "text_v").mapInArrow(compare, "u long, v long")
 
 
-def _other_pairs(crowded: DataFrame, labels: DataFrame, tested: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, lie in different groups so far and were not tested.
-
-    Most of a large bucket is one group by now. Only documents outside a bucket's
-    largest group are paired with the rest of it, so the group itself is never
-    multiplied out.
-    """
-    rows = crowded.join(labels, "node", "left").select("band", "node", F.coalesce("component", "node").alias("label"))
-    groups = rows.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
+def _apart(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of buckets that hold several groups so far, with the bucket's largest group and its hub."""
+    rows = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    groups = rows.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("weight", "node")).alias("hub"))
     split = (
         groups.groupBy("band")
-        .agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("n", "label"))["label"].alias("main"))
-        .where("groups > 1")
+        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "hub", "label")).alias("main"))
+        .where("n > main.n")
+        .select("band", "n", F.col("main.n").alias("n_main"), F.col("main.label").alias("main"), F.col("main.hub").alias("hub"))
     )
-    rows = rows.join(split.select("band", "main"), "band")
-    outside = rows.where("label != main").select("band", F.col("node").alias("a"), F.col("label").alias("label_a"))
-    pairs = outside.join(rows, "band").where("label != label_a and (label = main or a < node)")
-    return (
-        pairs.select(F.greatest("a", "node").alias("u"), F.least("a", "node").alias("v"))
-        .distinct()
-        .join(tested, ["u", "v"], "left_anti")
+    return rows.drop("n").select("band", "node", "label").join(split, "band")
+
+
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.greatest(a, b).alias("u"), F.least(a, b).alias("v")]
+
+
+def _with_hubs(apart: DataFrame) -> DataFrame:
+    """Each document outside its buckets' largest groups with the weightiest of their hubs."""
+    outside = apart.where("label != main").groupBy("node").agg(F.max("hub")["node"].alias("hub"))
+    return outside.select(*_pair("node", "hub"))
+
+
+def _rest(apart: DataFrame) -> DataFrame:
+    """All pairs of a small bucket that are still apart.
+
+    Only documents outside the largest group are paired with the others, so that
+    group itself is never multiplied out.
+    """
+    apart = apart.where(F.col("n") <= PAIRED_BUCKET)
+    outside = apart.where("label != main").select("band", F.col("node").alias("a"), F.col("label").alias("label_a"))
+    pairs = outside.join(apart, "band").where("label != label_a and (label = main or a < node)")
+    return pairs.select(*_pair("a", "node"))
+
+
+def _overlaps(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of every ``first`` set with every ``second``, by matrix products."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, shingle, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count[shingle] > 1
+    owner, shingle = owner[shared], np.unique(shingle[shared], return_inverse=True)[1]
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[order], shingle[order]
+    total = np.zeros((len(first), len(second)), np.float32)
+    for low in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, 4096):
+        a, b = np.searchsorted(shingle, [low, low + 4096])
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[owner[a:b], shingle[a:b] - low] = 1
+        total += has[first] @ has[second].T
+    return total
+
+
+def _linked_in_blocks(apart: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
+    """Links between groups that share a large bucket, without a row for each pair.
+
+    Documents outside a bucket's largest group meet all of the bucket in blocks
+    that hold whole texts, where full sets are compared at once.
+    """
+    large = scratch.keep(apart.where(F.col("n") > PAIRED_BUCKET), "large")
+    texts = _texts(docs, large.select(F.col("node").alias("doc_id"))).withColumnRenamed("doc_id", "node")
+    outside_parts, all_parts = F.ceil((F.col("n") - F.col("n_main")) / BLOCK), F.ceil(F.col("n") / BLOCK)
+    place = F.xxhash64("node")
+
+    def side(rows: DataFrame, own: str, own_parts: Column, other: str, other_parts: Column, outside: bool) -> DataFrame:
+        spread = F.explode(F.sequence(F.lit(0).cast("long"), other_parts - 1)).alias(other)
+        return rows.select("*", F.pmod(place, own_parts).alias(own), spread).select(
+            "band", "i", "j", "node", "label", F.lit(outside).alias("outside")
+        )
+
+    met = side(large.where("label != main"), "i", outside_parts, "j", all_parts, True).unionByName(
+        side(large, "j", all_parts, "i", outside_parts, False)
     )
 
+    def compare(group: pa.Table) -> pa.Table:
+        sets = [
+            s
+            for words in word_batches(group.column("text").combine_chunks(), "spaced_lower")
+            for s in shingle_sets(words, size)
+        ]
+        node, label = group.column("node").to_numpy(), group.column("label").to_numpy()
+        outside = group.column("outside").to_numpy().astype(bool)
+        a, b = np.flatnonzero(outside), np.flatnonzero(~outside)
+        sizes = np.array([len(s) for s in sets])
+        shared = _overlaps(sets, a, b).astype(np.int64)
+        similar = (100 * shared >= percent * (sizes[a][:, None] + sizes[b] - shared)) & (label[a][:, None] != label[b])
+        x, y = np.nonzero(similar)
+        return pa.table({"u": node[a[x]], "v": node[b[y]]})
+
+    return met.join(texts, "node").groupBy("band", "i", "j").applyInArrow(compare, "u long, v long")
+
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` of their shingles.
@@ -146,9 +219,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     one row per input row.
 
     Texts with equal sets are represented by one of them. Documents that share a
-    band key are candidates. Each is first compared with the smallest document it
-    shares a bucket with, which settles most large groups; then every pair of a
-    bucket that is still apart is compared. All links are confirmed on full sets.
+    band key are candidates. Each is first compared with the hub of its buckets,
+    which settles most large groups; then every pair of a bucket that is still
+    apart is compared, in large buckets block by block. All links are confirmed on
+    full sets.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     sketches = scratch.keep(_sketches(docs, size), "sketches")
@@ -161,18 +235,28 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         "sets",
     )
     members = nodes.select("node", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first")).where("n > 1")
-    crowded = scratch.keep(members.join(buckets.select("band", "first"), "band"), "buckets")
-
-    stars = crowded.where("first < node").groupBy(F.col("node").alias("u")).agg(F.min("first").alias("v"))
-    tested = scratch.keep(stars, "stars")
-    links = scratch.keep(
-        _confirmed(scratch.keep(_promising(tested, nodes, percent), "pairs"), docs, size, percent, scratch), "links"
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    crowded = scratch.keep(members.join(shared, "band"), "buckets")
+    # The original of many edited copies shares most buckets with most of them.
+    weights = crowded.groupBy("node").agg(F.sum("n").alias("weight"))
+    buckets = scratch.keep(crowded.drop("n").join(weights, "node"), "weighed")
+
+    labels = buckets.select("node", F.col("node").alias("component")).where("false")
+    links = tested = None
+    for choose in (*[_with_hubs] * HUB_ROUNDS, _rest):
+        pairs = choose(_apart(buckets, labels)).distinct()
+        if tested is not None:
+            pairs = pairs.join(tested, ["u", "v"], "left_anti")
+        pairs = scratch.keep(pairs, "pairs")
+        close = scratch.keep(_promising(pairs, nodes, percent), "promising")
+        found = scratch.keep(_confirmed(close, docs, size, percent, scratch), "links")
+        tested = pairs if tested is None else tested.unionByName(pairs)
+        links = found if links is None else links.unionByName(found)
+        labels = scratch.keep(connected_components(links, scratch), "labels")
+    links = links.unionByName(
+        scratch.keep(_linked_in_blocks(_apart(buckets, labels), docs, size, percent, scratch), "links")
     )
     labels = connected_components(links, scratch)
-    others = scratch.keep(_promising(_other_pairs(crowded, labels, tested), nodes, percent), "pairs")
-    more = scratch.keep(_confirmed(others, docs, size, percent, scratch), "links")
-    labels = connected_components(links.unionByName(more), scratch)
 
     found = nodes.select("set_a", "set_b", "node").join(labels, "node", "left")
     grouped = sketches.select("doc_id", "n_shingles", "set_a", "set_b").join(
