@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import contamination, near_duplicates, packing, secrets, sharding, token_counts, vectors
+from fleetlens.llm import contamination, near_duplicates, packing, repeats, secrets, sharding, token_counts, vectors
 from fleetlens.llm.scratch import Scratch
 from fleetlens.llm.tokens import tokenizer_file
 from fleetlens.sources.tables import table_path
@@ -94,3 +94,10 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of cosine 0.9 or more."""
     groups = vectors.near_duplicate_vectors(_read(spark, folder, "embeddings"), least=0.9)
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur again."""
+    return repeats.remove_repeats(_read(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -128,6 +128,14 @@ def word_batches(column: pa.Array, kind: str) -> Iterator[Words]:
         yield Words(first, part, texts, np.searchsorted(starts, texts), hashes, starts, ends)
 
 
+def stretch_hashes(hashes: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A hash of each run of values from ``first`` to before ``stop``, of any lengths."""
+    power, inverse = _powers_up_to(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * power[: len(hashes)], out=sums[1:])
+    return mix((sums[stop] - sums[first]) * inverse[first])
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` consecutive values; values of other texts are not held apart."""
     n = len(hashes) - size + 1
