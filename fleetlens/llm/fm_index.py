@@ -5,6 +5,10 @@ from __future__ import annotations
 import numpy as np
 
 
+#: Windows that one search looks at in turn.
+_LANE = 16
+
+
 class _Bits:
     """A bit row with rank in constant time: 64-bit words and a running count for each."""
 
@@ -72,10 +76,12 @@ def repeated_windows(index: FmIndex, text: np.ndarray, starts: np.ndarray, stops
     was read is unique, so is every window that contains it, and the search goes on
     behind where it stopped.
     """
-    begin, stop = starts.copy(), stops
+    # Long stretches are cut, so that no search goes on alone after the others.
+    cuts = -(-np.maximum(stops - starts - window + 1, 0) // _LANE)
+    turn = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+    begin = np.repeat(starts, cuts) + turn * _LANE
+    stop = np.minimum(begin + _LANE + window - 1, np.repeat(stops, cuts))
     found = []
-    fresh = begin + window <= stop
-    begin, stop = begin[fresh], stop[fresh]
     at = begin + window - 1
     low, high = np.zeros(len(begin), np.int64), np.full(len(begin), len(text), np.int64)
     while len(begin):
