@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import contamination, near_duplicates, packing, repeats, secrets, sharding, token_counts, vectors
+from fleetlens.llm import contamination, near_duplicates, packing, quality, repeats, secrets, sharding, token_counts, vectors
 from fleetlens.llm.scratch import Scratch
 from fleetlens.llm.tokens import tokenizer_file
 from fleetlens.sources.tables import table_path
@@ -101,3 +101,13 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(_read(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def fit_for_training(labels: DataFrame) -> DataFrame:
+    """Documents labelled good and not toxic are fit for training."""
+    return labels.select("doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is fit for training, from its text and its site."""
+    return quality.score_documents(_read(spark, folder, "documents"), fit_for_training(_read(spark, folder, "labels")))
