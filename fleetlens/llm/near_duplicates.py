@@ -18,8 +18,6 @@ BANDS, ROWS = 28, 5
 #: Pairs are dropped unread only if fewer minima agree than a pair of the wanted similarity ever
 #: shows: five standard deviations below it.
 _DEVIATIONS = 5.0
-#: Rounds in which documents are compared with one hub each, before all that is left.
-HUB_ROUNDS = 2
 #: Buckets of more documents are compared in blocks of at most about ``BLOCK`` by ``BLOCK``.
 PAIRED_BUCKET, BLOCK = 32, 512
 
@@ -241,21 +239,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     weights = crowded.groupBy("node").agg(F.sum("n").alias("weight"))
     buckets = scratch.keep(crowded.drop("n").join(weights, "node"), "weighed")
 
-    labels = buckets.select("node", F.col("node").alias("component")).where("false")
-    links = tested = None
-    for choose in (*[_with_hubs] * HUB_ROUNDS, _rest):
-        pairs = choose(_apart(buckets, labels)).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["u", "v"], "left_anti")
-        pairs = scratch.keep(pairs, "pairs")
+    def compared(pairs: DataFrame) -> DataFrame:
         close = scratch.keep(_promising(pairs, nodes, percent), "promising")
-        found = scratch.keep(_confirmed(close, docs, size, percent, scratch), "links")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        labels = scratch.keep(connected_components(links, scratch), "labels")
-    links = links.unionByName(
-        scratch.keep(_linked_in_blocks(_apart(buckets, labels), docs, size, percent, scratch), "links")
-    )
+        return scratch.keep(_confirmed(close, docs, size, percent, scratch), "links")
+
+    nothing = buckets.select("node", F.col("node").alias("component")).where("false")
+    tested = scratch.keep(_with_hubs(_apart(buckets, nothing)).distinct(), "pairs")
+    links = compared(tested)
+    apart = scratch.keep(_apart(buckets, connected_components(links, scratch)), "apart")
+    others = scratch.keep(_rest(apart).distinct().join(tested, ["u", "v"], "left_anti"), "pairs")
+    links = links.unionByName(compared(others)).unionByName(_linked_in_blocks(apart, docs, size, percent, scratch))
     labels = connected_components(links, scratch)
 
     found = nodes.select("set_a", "set_b", "node").join(labels, "node", "left")
