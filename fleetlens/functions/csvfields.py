@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: a fully quoted field (only if a comma or the end
+# One field per match, each behind a comma: a fully quoted field (only if a comma or the end
 # follows its closing quote) or a run of non-comma characters. Possessive
 # quantifiers keep long lines from backtracking.
-_FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
+_FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 _QUOTED = r'^"[\s\S]*"$'
 
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
@@ -37,7 +37,7 @@ def _unquote(field: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """Array of field values (NULL for empty fields) of one CSV line."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN), 1)
     return F.transform(raw, _unquote)
 
 
