@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -11,22 +14,32 @@ def join_path(root: str, *parts: str) -> str:
 
 
 def write_table(df: DataFrame, root: str, name: str) -> str:
-    """Replace the unpartitioned Parquet table ``<root>/<name>``; returns its path."""
-    path = join_path(root, name)
-    df.write.mode("overwrite").parquet(path)
+    """Write a new version of the table ``name`` as its own folder below ``<root>/<name>``.
+
+    Returns the version's path. Earlier versions stay as they are, so whoever
+    reads one is not disturbed, and jobs may publish at the same time.
+    """
+    path = join_path(root, name, uuid.uuid4().hex[:12])
+    df.write.parquet(path)
     return path
 
 
 def register_table(spark: SparkSession, name: str, path: str, database: str = "rental") -> str:
     """Make a Parquet folder queryable as ``database.name``, schema from the files.
 
-    An existing entry is replaced and its cached file listing refreshed, so a
-    read by name right after an overwrite sees the new content.
+    An existing entry is replaced, so a read by name right after publishing sees
+    the new version. If another job registers the name meanwhile, the later wins.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     qualified = f"`{database}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+    for attempts_left in reversed(range(10)):
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        try:
+            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+            break
+        except AnalysisException as error:
+            if not attempts_left or "ALREADY_EXISTS" not in str(error):
+                raise
     spark.catalog.refreshTable(f"{database}.{name}")
     return f"{database}.{name}"
 
@@ -49,5 +62,7 @@ def export_csv(df: DataFrame, root: str, name: str) -> str:
     are written as a single file business users can open.
     """
     path = join_path(root, name)
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    writer = df.coalesce(1).write.mode("overwrite").option("header", True)
+    # Text values keep their spaces at both ends.
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path
