@@ -16,15 +16,11 @@ from fleetlens.session import checkpoint_root
 DAMPING = 0.85
 CHECK_EVERY = 3
 
-# The per-node vector is broadcast to the edge join only when the node count,
-# checked before iterating, keeps it under a few tens of megabytes.
-BROADCAST_NODE_LIMIT = 1_000_000
-
 
 def flow_rank(
     raw: DataFrame,
     damping: float = DAMPING,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-8,
     max_iterations: int = 1000,
 ) -> DataFrame:
     """Weighted PageRank of stations over pickup -> dropoff trip counts.
@@ -63,11 +59,8 @@ def flow_rank(
         )
         .checkpoint()
     )
-    node_count = nodes.count()
-    small = node_count <= BROADCAST_NODE_LIMIT
     # Every node's constant term is an edge without a source whose weight is
-    # the term itself, so an iteration is one join and one group-by; with the
-    # rank vector broadcast, only per-node partial sums are shuffled.
+    # the term itself, so an iteration is one join and one group-by.
     weighted = (
         probability.where(F.col("src") != F.col("dst"))
         .join(nodes.withColumnRenamed("node", "dst"), "dst")
@@ -78,7 +71,7 @@ def flow_rank(
     x = nodes.select("node", F.col("_base").alias("x"))
     for iteration in range(1, max_iterations + 1):
         current = x.withColumnRenamed("node", "src")
-        pushed = edges.join(F.broadcast(current) if small else current, "src", "left").select(
+        pushed = edges.join(current, "src", "left").select(
             "dst", (F.col("q") * F.coalesce(F.col("x"), F.lit(1.0))).alias("_c")
         )
         new_x = pushed.groupBy(F.col("dst").alias("node")).agg(F.sum("_c").alias("x"))
@@ -94,6 +87,8 @@ def flow_rank(
                 break
         else:
             x = new_x
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_iterations} iterations")
     edges.unpersist()
     total = x.agg(F.sum("x").alias("s")).first()["s"]
     return x.select(F.col("node").alias("location_id"), (F.col("x") / F.lit(total)).alias("flow_rank"))
@@ -172,6 +167,8 @@ def identity_groups(users: DataFrame, max_rounds: int = 200) -> DataFrame:
         edges = updated
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"groups did not settle within {max_rounds} rounds")
     nodes = ids.select("user_id").distinct()
     labels = edges.groupBy(F.col("a").alias("user_id")).agg(F.min("b").alias("group_id"))
     labelled = nodes.join(labels, "user_id", "left").select(
