@@ -19,12 +19,14 @@ def test_fleet_job_publishes_kpi_tables(spark, small_dir, scratch):
     con = duck(small_dir)
     for name, sql in (("location_metrics", metrics.LOCATION_METRICS_SQL), ("vehicle_metrics", metrics.VEHICLE_METRICS_SQL)):
         expected = con.execute(sql).fetchall()
-        written = spark.read.parquet(os.path.join(scratch, name))
+        (version,) = os.listdir(os.path.join(scratch, name))
+        written = spark.read.parquet(os.path.join(scratch, name, version))
         assert_same_rows(spark_rows(written), [tuple(r) for r in expected])
         assert summary[name]["row_count"] == len(expected)
-    first = spark_rows(spark.read.parquet(os.path.join(scratch, "location_metrics")))
     jobs.fleet_kpi_job(spark, paths, scratch).collect()
-    assert spark_rows(spark.read.parquet(os.path.join(scratch, "location_metrics"))) == first
+    folder = os.path.join(scratch, "location_metrics")
+    first, second = (spark_rows(spark.read.parquet(os.path.join(folder, v))) for v in os.listdir(folder))
+    assert sorted(map(str, first)) == sorted(map(str, second))
 
 
 def test_customer_job_counts_repeated_profiles(spark, small_dir, scratch):
@@ -39,8 +41,8 @@ def test_customer_job_counts_repeated_profiles(spark, small_dir, scratch):
 def test_registered_tables_are_fresh_after_overwrite(spark, small_dir, odd_dir, scratch):
     counts = {r["table_name"]: r["row_count"] for r in jobs.publish_and_register(spark, jobs.input_paths(small_dir), scratch).collect()}
     assert spark.table("rental.daily_metrics").count() == counts["daily_metrics"]
-    jobs.publish_and_register(spark, jobs.input_paths(odd_dir), scratch).collect()
-    fresh = spark.read.parquet(os.path.join(scratch, "user_metrics")).count()
+    again = jobs.publish_and_register(spark, jobs.input_paths(odd_dir), scratch).collect()
+    (fresh,) = (r["row_count"] for r in again if r["table_name"] == "user_metrics")
     assert spark.table("rental.user_metrics").count() == fresh
     assert sinks.query(spark, "SELECT count(*) AS n FROM user_metrics").first()["n"] == fresh
     assert spark.catalog.currentDatabase() == "default"
