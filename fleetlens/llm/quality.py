@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,41 +21,98 @@ from fleetlens.llm.words import Words, word_batches
 
 #: The classifier is fitted on at most so many labelled documents.
 TRAINING_DOCUMENTS = 4000
-#: A document is rejected if it is this unlikely to be good.
-REJECT_BELOW = 0.3
+#: A document is rejected if it is more likely bad than good.
+REJECT_BELOW = 0.5
 _WORD_FEATURES = 4096
+#: So many words count by their presence alone, each found in at least so many bad documents.
+_TELLING_WORDS, _LEAST_BAD = 128, 3
 #: A posterior's weight against one document, in documents.
 _LEAST_STRENGTH, _MOST_STRENGTH = 2.0, 10_000.0
 
 
-def features(words: Words) -> np.ndarray:
-    """Per text the square roots of its byte frequencies and of its hashed words' frequencies."""
+def _makeup(words: Words) -> np.ndarray:
+    """Per text the square roots of the shares of its bytes, of its hashed words, and of words that repeat the last."""
     texts = len(words.bounds) - 1
-    sizes = np.diff(words.texts)
-    owner = np.repeat(np.arange(texts), sizes)
-    letters = np.bincount(owner * 256 + words.data, minlength=texts * 256).reshape(texts, 256)
-    counts = np.diff(words.bounds)
+    sizes, counts = np.diff(words.texts), np.diff(words.bounds)
+    letters = np.bincount(np.repeat(np.arange(texts), sizes) * 256 + words.data, minlength=texts * 256)
+    owner = np.repeat(np.arange(texts), counts)
     slot = (words.hashes >> np.uint64(52)).astype(np.int64)
-    bag = np.bincount(
-        np.repeat(np.arange(texts), counts) * _WORD_FEATURES + slot, minlength=texts * _WORD_FEATURES
-    ).reshape(texts, _WORD_FEATURES)
-    parts = [letters / np.maximum(sizes, 1)[:, None], bag / np.maximum(counts, 1)[:, None]]
+    bag = np.bincount(owner * _WORD_FEATURES + slot, minlength=texts * _WORD_FEATURES)
+    again = (words.hashes[1:] == words.hashes[:-1]) & (owner[1:] == owner[:-1])
+    repeated = np.bincount(owner[1:][again], minlength=texts)
+    total = np.maximum(counts, 1)[:, None]
+    parts = [
+        letters.reshape(texts, 256) / np.maximum(sizes, 1)[:, None],
+        bag.reshape(texts, _WORD_FEATURES) / total,
+        repeated[:, None] / total,
+    ]
     return np.sqrt(np.concatenate(parts, axis=1)).astype(np.float32)
 
 
-def fit(texts: list[str], good: list[bool], rounds: int = 300) -> np.ndarray:
-    """Weights of a logistic regression (the last is the constant), with both outcomes weighing the same."""
-    rows = np.concatenate([features(words) for words in word_batches(pa.array(texts, pa.string()), "spaced_lower")])
+def _presence(words: Words, telling: np.ndarray) -> np.ndarray:
+    """Which of the ``telling`` words (sorted hashes) each text has, however long it is."""
+    texts = len(words.bounds) - 1
+    has = np.zeros((texts, len(telling)), np.float32)
+    if len(telling):
+        place = np.minimum(np.searchsorted(telling, words.hashes), len(telling) - 1)
+        found = telling[place] == words.hashes
+        has[np.repeat(np.arange(texts), np.diff(words.bounds))[found], place[found]] = 1
+    return has
+
+
+def features(column: pa.Array, telling: np.ndarray) -> Iterator[np.ndarray]:
+    """Features of all whole texts of a column, some texts at a time."""
+    for spaced, plain in zip(word_batches(column, "spaced_lower"), word_batches(column, "alnum_lower"), strict=True):
+        yield np.concatenate([_makeup(spaced), _presence(plain, telling)], axis=1)
+
+
+def telling_words(column: pa.Array, good: np.ndarray) -> np.ndarray:
+    """Hashes of the words whose mere presence speaks most against a document.
+
+    A single insult hardly changes the make-up of a long text. Words are ranked by
+    the bad documents that have them, times the log of how much commoner they are there.
+    """
+    owned = [
+        np.unique(words.hashes[first:last])
+        for words in word_batches(column, "alnum_lower")
+        for first, last in zip(words.bounds[:-1], words.bounds[1:], strict=True)
+    ]
+    known, place = np.unique(np.concatenate(owned), return_inverse=True)
+    outcome = np.repeat(good, [len(own) for own in owned])
+    in_good, in_bad = (np.bincount(place[outcome == side], minlength=len(known)) for side in (True, False))
+    odds = np.log((in_bad + 0.5) / ((~good).sum() + 1)) - np.log((in_good + 0.5) / (good.sum() + 1))
+    rank = np.where(in_bad >= _LEAST_BAD, in_bad * odds, 0)
+    best = np.argsort(-rank, kind="stable")[:_TELLING_WORDS]
+    return np.sort(known[best[rank[best] > 0]])
+
+
+@dataclass(frozen=True)
+class TextClassifier:
+    """A logistic regression; the last weight is the constant."""
+
+    telling: np.ndarray
+    weights: np.ndarray
+
+    def evidence(self, column: pa.Array) -> np.ndarray:
+        """Log odds that each text is good, both outcomes being as likely beforehand."""
+        scores = [rows @ self.weights[:-1] + self.weights[-1] for rows in features(column, self.telling)]
+        return np.clip(np.concatenate(scores), -12, 12).astype(float) if scores else np.zeros(0)
+
+
+def fit(texts: list[str], good: list[bool], rounds: int = 300) -> TextClassifier:
+    """Fit a classifier in which both outcomes weigh the same."""
+    column, target = pa.array(texts, pa.string()), np.array(good, bool)
+    telling = telling_words(column, target)
+    rows = np.concatenate(list(features(column, telling)))
     rows = np.concatenate([rows, np.ones((len(rows), 1), np.float32)], axis=1)
-    target = np.array(good, np.float32)
-    share = np.where(target == 1, 0.5 / max(1, target.sum()), 0.5 / max(1, (1 - target).sum())).astype(np.float32)
+    share = np.where(target, 0.5 / max(1, target.sum()), 0.5 / max(1, (~target).sum())).astype(np.float32)
     weights, speed, scale = (np.zeros(rows.shape[1], np.float32) for _ in range(3))
     for turn in range(1, rounds + 1):
         slope = rows.T @ (share * (1 / (1 + np.exp(-rows @ weights)) - target)) + 1e-5 * weights
         speed = 0.9 * speed + 0.1 * slope
         scale = 0.99 * scale + 0.01 * slope**2
         weights = weights - 0.1 * (speed / (1 - 0.9**turn)) / (np.sqrt(scale / (1 - 0.99**turn)) + 1e-8)
-    return weights
+    return TextClassifier(telling, weights.astype(np.float32))
 
 
 def _training(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[bool]]:
@@ -95,15 +153,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, host: str = "source", pa
     """
     texts, good = _training(docs, labels)
     informed = len(set(good)) == 2
-    weights = docs.sparkSession.sparkContext.broadcast(fit(texts, good) if informed else None)
+    classifier = docs.sparkSession.sparkContext.broadcast(fit(texts, good) if informed else None)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [
-                features(words) @ weights.value[:-1] + weights.value[-1] if informed else np.zeros(len(words.bounds) - 1)
-                for words in word_batches(batch.column("text"), "spaced_lower")
-            ]
-            evidence = np.clip(np.concatenate(scores), -12, 12).astype(float) if scores else np.zeros(0)
+            evidence = classifier.value.evidence(batch.column("text")) if informed else np.zeros(batch.num_rows)
             yield batch.drop_columns(["text"]).append_column("evidence", pa.array(evidence))
 
     kind = docs.schema["doc_id"].dataType.simpleString()

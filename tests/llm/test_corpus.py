@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -210,6 +211,21 @@ def test_quality_on_held_out_labels(spark):
     assert held.get((False, False), 0) > held.get((False, True), 0)
 
 
+def test_one_insult_tells_in_long_texts():
+    """The texts are made up for the test; a single word sets the bad ones apart."""
+    choose = random.Random(11)
+    words = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("a", "en", "ir", "ost")]
+    made = [[choose.choice(words) for _ in range(choose.randint(20, 900))] for _ in range(400)]
+    good = [i % 4 > 0 for i in range(len(made))]
+    for text, fine in zip(made, good, strict=True):
+        if not fine:
+            text[choose.randrange(len(text))] = choose.choice(["Scoundrel", "scoundrel,", "VILLAIN!"])
+    texts = [" ".join(text) for text in made]
+    evidence = quality.fit(texts[:200], good[:200]).evidence(pa.array([*texts[200:], None, ""]))
+    assert ((evidence[:200] > 0) == np.array(good[200:])).mean() >= 0.98
+    assert np.isfinite(evidence).all() and len(evidence) == 202
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("doc_id < 0")
     labels = spark.createDataFrame([], "doc_id long, good boolean")
