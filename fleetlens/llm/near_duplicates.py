@@ -20,6 +20,8 @@ BANDS, ROWS = 28, 5
 _DEVIATIONS = 5.0
 #: Buckets of more documents are compared in blocks of at most about ``BLOCK`` by ``BLOCK``.
 PAIRED_BUCKET, BLOCK = 32, 512
+#: 8 MB, which tell ten million wanted documents from six of seven others.
+BITMAP_BITS = 1 << 26
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -91,8 +93,24 @@ def _promising(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    return rows.dropDuplicates(["doc_id"])
+    """The texts of the ``wanted`` documents and of a few others.
+
+    A bitmap of hashed ids, of at most ``BITMAP_BITS``, goes to where the texts are,
+    so that only texts it lets through are shuffled. Where very many documents are
+    wanted it lets more others through, which the joins on ``doc_id`` that follow leave out.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS)) + 1
+    bits = (
+        wanted.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+        .repartition("part")
+        .groupBy("part")
+        .agg(F.bitmap_construct_agg("bit").alias("bits"))
+    )
+    rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    rows = rows.withColumn("part", F.bitmap_bucket_number(place)).withColumn("bit", F.bitmap_bit_position(place))
+    byte = F.conv(F.hex(F.expr("substring(bits, int(bit div 8) + 1, 1)")), 16, 10).cast("int")
+    found = rows.join(F.broadcast(bits), "part").where(F.expr("shiftleft(1, int(bit % 8))").bitwiseAND(byte) != 0)
+    return found.select("doc_id", "text").dropDuplicates(["doc_id"])
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
