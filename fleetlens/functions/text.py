@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 
-import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -22,7 +21,7 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 @F.pandas_udf(StringType())
 def _nfc(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+    return values.str.normalize("NFC")
 
 
 def normalise_email(email: Column) -> Column:
