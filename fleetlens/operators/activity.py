@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.dimensions import VEHICLE_CURRENT_SQL
-from fleetlens.operators.metrics import money_merge, money_parts, money_sum, money_sum_sql, money_total
+from fleetlens.operators.metrics import money_join, money_merge, money_parts, money_sum, money_sum_sql, money_total
 from fleetlens.operators.prepare import PREPARED_RENTALS_SQL
 from fleetlens.session import checkpoint_root
 
@@ -135,9 +135,7 @@ def rolling_7day_location_revenue(tx: DataFrame) -> DataFrame:
         .withColumn("_day", F.unix_date("rental_date"))
     )
     window = Window.partitionBy("pickup_location").orderBy("_day").rangeBetween(-6, 0)
-    revenue = F.when(
-        F.sum("rev_odd").over(window) == 0, F.sum("rev_cents").over(window) / F.lit(100.0)
-    ).otherwise(F.sum("rev_float").over(window))
+    revenue = money_join(F.sum("rev_cents").over(window), F.sum("rev_odd").over(window))
     return daily.select(
         "pickup_location",
         "rental_date",
@@ -342,25 +340,35 @@ def overlapping_vehicle_rentals(tx: DataFrame) -> DataFrame:
 def median_amount_by_location(raw: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of amounts per pickup station (NULL one group).
 
-    Amounts are first counted per (station, amount) so the exact percentile
-    works on distinct amounts with frequencies, not on every rental.
+    Amounts are first counted per (station, amount). The counted amounts are then
+    ranked by a running total, which can spill, so no station's amounts have to
+    fit in memory. Between two ranks the value is interpolated.
     """
     amount = F.when(~F.isnan("total_amount"), F.col("total_amount"))
-    counted = raw.groupBy("pickup_location", amount.alias("amount")).agg(
-        F.count(F.lit(1)).alias("freq")
-    )
-    quantiles = F.percentile(F.col("amount"), F.array(F.lit(0.5), F.lit(0.9)), F.col("freq"))
-    grouped = counted.groupBy("pickup_location").agg(
-        F.coalesce(F.sum(F.when(F.col("amount").isNotNull(), F.col("freq"))), F.lit(0))
-        .cast("bigint")
-        .alias("n"),
-        quantiles.alias("_q"),
-    )
-    return grouped.select(
+    amounts = raw.select("pickup_location", amount.alias("amount"))
+    counted = amounts.groupBy("pickup_location", "amount").agg(F.count("amount").alias("freq"))
+    station = Window.partitionBy("pickup_location").orderBy("amount")
+    ranked = counted.select(
         "pickup_location",
-        "n",
-        F.col("_q")[0].alias("median_amount"),
-        F.col("_q")[1].alias("p90_amount"),
+        "amount",
+        F.sum("freq").over(station.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("upto"),
+        F.sum("freq").over(station.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n"),
+    )
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when(F.col("upto") > rank, F.col("amount")))
+
+    def quantile(share: float) -> list[Column]:
+        place = (F.col("n") - 1) * F.lit(share)
+        return [at(F.floor(place)), at(F.ceil(place)), F.max(place - F.floor(place))]
+
+    def between(low: Column, high: Column, part: Column) -> Column:
+        return F.when(low == high, low).otherwise(low * (1 - part) + high * part)
+
+    return ranked.groupBy("pickup_location").agg(
+        F.max("n").alias("n"),
+        between(*quantile(0.5)).alias("median_amount"),
+        between(*quantile(0.9)).alias("p90_amount"),
     )
 
 

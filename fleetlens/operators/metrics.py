@@ -16,55 +16,50 @@ from pyspark.sql import functions as F
 from fleetlens.operators.prepare import PREPARED_RENTALS_SQL, with_user_profile
 
 # Money and hours are summed exactly where the values allow it: amounts that
-# are finite whole cents are added as integer cents, durations (whole
-# seconds by construction) as integer seconds. The result is the correctly
-# rounded sum, the same for every partitioning and addition order. A group
-# holding any other amount (NaN, fractions of a cent) keeps the plain
-# double sum, so NaN still makes the sum NaN.
+# are finite whole cents are added as decimal cents, durations (whole
+# seconds by construction) as integer seconds, the same for every
+# partitioning and addition order. Only the other amounts (NaN, fractions of
+# a cent) are added as doubles, and their sum joins the exact one at the end.
 _CENTS_LIMIT = 1e13
 
 
 def _cents(amount: Column) -> Column:
-    """Integer cents when the amount is exactly the double nearest to whole cents."""
+    """Whole cents when the amount is exactly the double nearest to whole cents."""
     candidate = F.rint(amount * 100)
     whole = (F.abs(amount) < F.lit(_CENTS_LIMIT)) & (candidate / F.lit(100.0) == amount)
-    return F.when(whole, candidate.cast("bigint"))
+    return F.when(whole, candidate.cast("decimal(16,0)"))
 
 
 def money_parts(amount: Column, prefix: str) -> list[Column]:
-    """Partial aggregates from which ``money_total`` rebuilds an exact sum."""
+    """Partial aggregates from which ``money_total`` rebuilds the sum."""
     cents = _cents(amount)
     return [
         F.sum(cents).alias(f"{prefix}_cents"),
-        F.count_if(amount.isNotNull() & cents.isNull()).alias(f"{prefix}_odd"),
-        F.sum(amount).alias(f"{prefix}_float"),
+        F.sum(F.when(cents.isNull(), amount)).alias(f"{prefix}_odd"),
     ]
 
 
 def money_merge(prefix: str) -> list[Column]:
     """Re-aggregates ``money_parts`` columns (after a join, say)."""
-    return [
-        F.sum(f"{prefix}_cents").alias(f"{prefix}_cents"),
-        F.sum(f"{prefix}_odd").alias(f"{prefix}_odd"),
-        F.sum(f"{prefix}_float").alias(f"{prefix}_float"),
-    ]
+    return [F.sum(f"{prefix}_{part}").alias(f"{prefix}_{part}") for part in ("cents", "odd")]
+
+
+def money_join(cents: Column, odd: Column) -> Column:
+    """The sum of summed whole cents and summed odd amounts, either of which may be null."""
+    exact = cents.cast("double") / F.lit(100.0)
+    return F.coalesce(exact + odd, exact, odd)
 
 
 def money_total(prefix: str) -> Column:
-    """The sum: exact from cents when every amount was whole cents, else the double sum."""
-    exact = F.col(f"{prefix}_cents") / F.lit(100.0)
-    return F.when(F.col(f"{prefix}_odd") == 0, exact).otherwise(F.col(f"{prefix}_float"))
+    """The sum that ``money_parts`` columns stand for."""
+    return money_join(F.col(f"{prefix}_cents"), F.col(f"{prefix}_odd"))
 
 
 def money_sum(amount: Column, window=None) -> Column:
     """Sum of amounts in one aggregate (or window) expression, exact as above."""
     cents = _cents(amount)
-
-    def over(c: Column) -> Column:
-        return c.over(window) if window is not None else c
-
-    odd = over(F.count_if(amount.isNotNull() & cents.isNull()))
-    return F.when(odd == 0, over(F.sum(cents)) / F.lit(100.0)).otherwise(over(F.sum(amount)))
+    sums = [F.sum(cents), F.sum(F.when(cents.isNull(), amount))]
+    return money_join(*(c.over(window) if window is not None else c for c in sums))
 
 
 def hours_sum(hours: Column) -> Column:

@@ -18,6 +18,7 @@ from fleetlens.operators.metrics import (
     USER_METRICS_SQL,
     VEHICLE_METRICS_SQL,
     money_merge,
+    money_join,
     money_parts,
     money_sum,
     money_sum_sql,
@@ -190,9 +191,7 @@ def city_revenue_trend(
     )
     city = Window.partitionBy("state", "city")
     running = city.orderBy("rental_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cumulative = F.when(
-        F.sum("rev_odd").over(running) == 0, F.sum("rev_cents").over(running) / F.lit(100.0)
-    ).otherwise(F.sum("rev_float").over(running))
+    cumulative = money_join(F.sum("rev_cents").over(running), F.sum("rev_odd").over(running))
     trend = daily.select(
         "state",
         "city",

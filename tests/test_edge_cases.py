@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.csvfields import csv_fields
 from fleetlens.operators.dimensions import with_vehicle_as_of
 from fleetlens.operators.graph import identity_groups
+from fleetlens.operators.metrics import money_sum
 from fleetlens.sources import sinks
 
 
@@ -65,3 +66,10 @@ def test_a_rental_without_start_has_no_vehicle_version(spark):
     )
     rows = {r.rental_id: r.vehicle_type for r in with_vehicle_as_of(tx, history).collect()}
     assert rows == {"R1": None, "R2": "van"}
+
+
+def test_one_odd_amount_leaves_the_other_amounts_exact(spark):
+    """Ten tenths make one whole in any order, also beside a fraction of a cent."""
+    amounts = spark.createDataFrame([(0.1,)] * 10 + [(0.125,), (None,)], "amount double").repartition(4)
+    assert amounts.agg(money_sum(F.col("amount"))).first()[0] == 1.125
+    assert amounts.where("amount IS NULL").agg(money_sum(F.col("amount"))).first()[0] is None
