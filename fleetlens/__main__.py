@@ -1,6 +1,6 @@
 """Command line: run one named job over a folder of input tables.
 
-    python -m fleetlens <job> <data_dir> [--show N] [--out PATH] [--format csv]
+    python -m fleetlens <job> <data_dir> [--show N] [--out PATH] [--format csv] [--sql QUERY]
 
 ``data_dir`` holds the inputs as ``<name>.parquet``. Published tables go
 under ``--out`` (default: the session's ``fleetlens.output.dir`` or its
@@ -35,7 +35,10 @@ def main(argv: list[str] | None = None) -> int:
         "--format", default="parquet", choices=("parquet", "csv"),
         help="input tables as <name>.parquet or as folders <name>/ of headered CSV",
     )
+    parser.add_argument("--sql", help="for adhoc_sql_reports: the question to ask of the published tables")
     args = parser.parse_args(argv)
+    if args.sql and args.job != "adhoc_sql_reports":
+        parser.error("--sql goes with adhoc_sql_reports")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
     from pyspark.sql import SparkSession
 
@@ -44,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             spark.conf.set("fleetlens.output.dir", args.out)
         spark.conf.set("fleetlens.input.format", args.format)
-        result = getattr(entrypoints, args.job)(spark, args.data_dir)
+        result = getattr(entrypoints, args.job)(spark, args.data_dir, **({"sql": args.sql} if args.sql else {}))
         if args.show:
             result.show(args.show, truncate=False)
         else:

@@ -22,7 +22,7 @@ from fleetlens.operators import (
 )
 from fleetlens.operators.prepare import prepare_rentals, with_pickup_location, with_vehicle
 from fleetlens.plans import incremental, jobs
-from fleetlens.session import input_format, output_root, scratch_dir, use_utc
+from fleetlens.session import input_format, output_root, use_utc
 from fleetlens.sources import landing, sinks, tables
 from fleetlens.sources.audit import audit_inputs
 
@@ -357,24 +357,34 @@ def customer_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.publish_and_register(spark, jobs.input_paths(data_dir), _out(spark, "published"))
+    fmt = input_format(spark)
+    return jobs.publish_and_register(spark, jobs.input_paths(data_dir, fmt), _out(spark, "published"), fmt)
 
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.report_export(spark, jobs.input_paths(data_dir), _out(spark, "published"))
+    fmt = input_format(spark)
+    return jobs.report_export(spark, jobs.input_paths(data_dir, fmt), _out(spark, "published"), fmt)
 
 
 def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.refresh_and_report(spark, jobs.input_paths(data_dir), _out(spark, "published"))
+    fmt = input_format(spark)
+    return jobs.refresh_and_report(spark, jobs.input_paths(data_dir, fmt), _out(spark, "published"), fmt)
 
 
 def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit_inputs(spark, jobs.input_paths(data_dir))
+    fmt = input_format(spark)
+    return audit_inputs(spark, jobs.input_paths(data_dir, fmt), fmt)
 
 
 def adhoc_sql_reports(spark: SparkSession, data_dir: str, sql: str | None = None) -> DataFrame:
-    """Publish the KPI tables, then answer analyst SQL by bare or qualified table name."""
-    jobs.publish_and_register(spark, jobs.input_paths(data_dir), _out(spark, "published"))
+    """Answer analyst SQL over the KPI tables by bare or qualified table name.
+
+    A question in ``sql`` is asked of the tables as last published; they are
+    published first only if the catalog lacks one. Without ``sql`` they are
+    published anew and reconciled.
+    """
+    if sql is None or not jobs.is_published(spark):
+        publish_and_register(spark, data_dir)
     return sinks.query(spark, sql or RECONCILIATION_SQL)
 
 
@@ -406,8 +416,13 @@ def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all deliveries in scheduled runs of ten, then return daily_metrics."""
-    state = scratch_dir(spark, "incremental-daily")
+    """Apply all deliveries not applied before in scheduled runs of ten, then return daily_metrics.
+
+    Progress is kept below the output folder, so that a later call goes on
+    where this one ended or stopped. A replaced rental table starts afresh.
+    """
+    version = tables.table_version(spark, data_dir, "rental_transactions")
+    state = sinks.join_path(_out(spark, "incremental-daily"), version)
     return incremental.incremental_daily_refresh(
         spark, tables.read_rentals(use_utc(spark), data_dir), _drops(spark, data_dir), state, 10
     )

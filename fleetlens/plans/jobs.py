@@ -32,9 +32,7 @@ DATABASE = "rental"
 def input_paths(data_dir: str, fmt: str = "parquet") -> dict[str, str]:
     """Locations of the four inputs: ``<data_dir>/<name>.parquet`` or, for CSV,
     ``<data_dir>/<name>/`` (a folder of headered CSV files)."""
-    if fmt == "csv":
-        return {name: f"{data_dir.rstrip('/')}/{name}" for name in tables.INPUT_SCHEMAS}
-    return {name: tables.table_path(data_dir, name) for name in tables.INPUT_SCHEMAS}
+    return {name: tables.input_path(data_dir, name, fmt) for name in tables.INPUT_SCHEMAS}
 
 
 def _load(spark: SparkSession, paths: dict[str, str], names, fmt: str = "parquet") -> dict[str, DataFrame]:
@@ -129,11 +127,16 @@ def register_tables(spark: SparkSession, written: dict[str, str], database: str
         sinks.register_table(spark, name, path, database)
 
 
+def is_published(spark: SparkSession, database: str = DATABASE) -> bool:
+    """Whether all KPI tables are in the catalog."""
+    return all(spark.catalog.tableExists(f"{database}.{name}") for name in KPI_TABLES)
+
+
 def publish_and_register(
-    spark: SparkSession, paths: dict[str, str], out_root: str, database: str = DATABASE
+    spark: SparkSession, paths: dict[str, str], out_root: str, fmt: str = "parquet", database: str = DATABASE
 ) -> DataFrame:
     """Write the four KPI tables, register them in ``database`` and count them by name."""
-    written = {**build_fleet_tables(spark, paths, out_root), **build_customer_tables(spark, paths, out_root)}
+    written = build_fleet_tables(spark, paths, out_root, fmt) | build_customer_tables(spark, paths, out_root, fmt)
     register_tables(spark, written, database)
     parts = [
         spark.table(f"{database}.{name}")
@@ -157,14 +160,12 @@ def canned_reports(spark: SparkSession, database: str = DATABASE) -> dict[str, D
 
 
 def report_export(
-    spark: SparkSession, paths: dict[str, str], out_root: str, database: str = DATABASE
+    spark: SparkSession, paths: dict[str, str], out_root: str, fmt: str = "parquet", database: str = DATABASE
 ) -> DataFrame:
     """Store the four canned reports as headered CSV; count the data lines read back."""
-    written = {**build_fleet_tables(spark, paths, out_root), **build_customer_tables(spark, paths, out_root)}
+    written = build_fleet_tables(spark, paths, out_root, fmt) | build_customer_tables(spark, paths, out_root, fmt)
     register_tables(spark, written, database)
-    use_utc(spark)
-    raw = tables.read_parquet(spark, paths["rental_transactions"], tables.INPUT_SCHEMAS["rental_transactions"])
-    vehicles = tables.read_parquet(spark, paths["vehicles"], tables.INPUT_SCHEMAS["vehicles"])
+    raw, vehicles = (tables.read_input_at(spark, paths[name], name, fmt) for name in ("rental_transactions", "vehicles"))
     found = canned_reports(spark, database)
     found["most_rented_vehicle_type"] = reports.most_rented_vehicle_types(prepare_rentals(raw), vehicles, 1)
     parts = []
@@ -187,19 +188,19 @@ class InputsInvalid(RuntimeError):
 
 
 def refresh_and_report(
-    spark: SparkSession, paths: dict[str, str], out_root: str, database: str = DATABASE
+    spark: SparkSession, paths: dict[str, str], out_root: str, fmt: str = "parquet", database: str = DATABASE
 ) -> DataFrame:
     """Audit inputs, run both KPI jobs, register the tables, store the top station.
 
     Nothing is written when an input is missing or unreadable. Returns the
     stored top-location report as read back from its CSV file.
     """
-    audit = audit_inputs(spark, paths)
+    audit = audit_inputs(spark, paths, fmt)
     problems = audit.where(~F.col("readable")).collect()
     if problems:
         detail = "; ".join(f"{r['dataset']}: {r['error']}" for r in problems)
         raise InputsInvalid(f"inputs not valid, nothing written: {detail}")
-    written = {**build_fleet_tables(spark, paths, out_root), **build_customer_tables(spark, paths, out_root)}
+    written = build_fleet_tables(spark, paths, out_root, fmt) | build_customer_tables(spark, paths, out_root, fmt)
     register_tables(spark, written, database)
     top = reports.top_locations(spark.table(f"{database}.location_metrics"), 1).select(
         "location_name", "total_revenue"

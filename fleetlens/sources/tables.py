@@ -7,6 +7,8 @@ and cast to the declared types, so both formats give the same DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,11 +38,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def input_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """``<data_dir>/<name>.parquet`` or, for CSV, the folder ``<data_dir>/<name>``."""
+    return f"{data_dir.rstrip('/')}/{name}" if fmt == "csv" else table_path(data_dir, name)
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A name for an input table as it is now: it changes when the table is replaced."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(input_path(data_dir, name, input_format(spark)))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state = (fs.makeQualified(path).toString(), fs.getContentSummary(path).getLength(), fs.getFileStatus(path).getModificationTime())
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the four inputs: ``<data_dir>/<name>.parquet``, or the CSV folder
     ``<data_dir>/<name>/`` when ``fleetlens.input.format`` is ``csv``."""
     if input_format(spark) == "csv":
-        return read_csv(spark, f"{data_dir.rstrip('/')}/{name}", INPUT_SCHEMAS[name])
+        return read_csv(spark, input_path(data_dir, name, "csv"), INPUT_SCHEMAS[name])
     return read_parquet(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
 
 

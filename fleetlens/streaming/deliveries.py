@@ -42,6 +42,7 @@ def delivery_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     return (
         spark.readStream.schema(RAW_DROPS)
         .option("maxFilesPerTrigger", 1)
+        .option("recursiveFileLookup", True)
         .parquet(landing_dir)
     )
 
@@ -49,15 +50,17 @@ def delivery_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
 def _first_delivery_of_file(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Lines of a file's first delivery pass; any later delivery of it is skipped."""
-    lines = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        (kept,) = state.get
-    else:
-        first = lines.sort_values(["received_at", "drop_id"]).iloc[0]
-        kept = int(first["drop_id"])
-        state.update((kept,))
-    yield lines[lines["drop_id"] == kept]
+    """Lines of a file's first delivery pass; any later delivery of it is skipped.
+
+    A micro-batch holds one delivery, so its first line tells which; the lines
+    pass through in Arrow batches and are never held together.
+    """
+    kept = state.get[0] if state.exists else None
+    for lines in batches:
+        if kept is None and len(lines):
+            kept = int(lines["drop_id"].iloc[0])
+            state.update((kept,))
+        yield lines[lines["drop_id"] == kept]
 
 
 def ingested_rentals(raw: DataFrame) -> DataFrame:

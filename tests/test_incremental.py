@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 
+from fleetlens import entrypoints
 from fleetlens.operators.metrics import daily_metrics
 from fleetlens.operators.prepare import prepare_rentals
 from fleetlens.plans import incremental
@@ -50,3 +53,28 @@ def test_stopped_run_is_redone_without_double_counting(spark, small_dir, scratch
     assert len(incremental.committed_runs(spark, scratch)) == 1
     result = incremental.incremental_daily_refresh(spark, base, drops, scratch, deliveries_per_run=2)
     assert_same_rows(spark_rows(result), spark_rows(one_shot(spark, small_dir)))
+
+
+def test_job_goes_on_where_a_stopped_call_ended(spark, small_dir, scratch, monkeypatch):
+    spark.conf.set("fleetlens.output.dir", scratch)
+    refresh = incremental.refresh_once
+    calls = []
+
+    def stop_after_first(*args):
+        if calls:
+            raise RuntimeError("stopped between runs")
+        calls.append(1)
+        return refresh(*args[:-1], 2)
+
+    try:
+        monkeypatch.setattr(incremental, "refresh_once", stop_after_first)
+        with pytest.raises(RuntimeError):
+            entrypoints.incremental_daily_refresh(spark, small_dir)
+        monkeypatch.undo()
+        (state,) = glob.glob(f"{scratch}/fleetlens/incremental-daily/*")
+        (first,) = incremental.committed_runs(spark, state)
+        result = entrypoints.incremental_daily_refresh(spark, small_dir)
+        assert incremental.committed_runs(spark, state)[0] == first
+        assert_same_rows(spark_rows(result), spark_rows(one_shot(spark, small_dir)))
+    finally:
+        spark.conf.unset("fleetlens.output.dir")

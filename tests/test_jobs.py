@@ -6,9 +6,10 @@ import os
 
 import pytest
 
+from fleetlens import entrypoints
 from fleetlens.operators import metrics
 from fleetlens.plans import jobs
-from fleetlens.sources import sinks
+from fleetlens.sources import sinks, tables
 from fleetlens.sources.audit import audit_inputs
 from tests.oracle import assert_same_rows, duck, spark_rows
 
@@ -97,3 +98,39 @@ def test_refresh_stores_the_top_location(spark, small_dir, scratch):
     ]
     again = jobs.refresh_and_report(spark, jobs.input_paths(small_dir), scratch).collect()
     assert again == result
+
+
+def test_jobs_from_csv_match_parquet(spark, small_dir, scratch):
+    folder = os.path.join(scratch, "csv")
+    for name, path in jobs.input_paths(small_dir).items():
+        rows = tables.read_input_at(spark, path, name)
+        writer = rows.write.option("header", True).option("escape", '"')
+        writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{folder}/{name}")
+    queries = (
+        entrypoints.publish_and_register,
+        entrypoints.report_export,
+        entrypoints.refresh_and_report,
+        entrypoints.input_audit,
+        entrypoints.adhoc_sql_reports,
+    )
+    spark.conf.set("fleetlens.output.dir", scratch)
+    try:
+        expected = [spark_rows(query(spark, small_dir)) for query in queries]
+        spark.conf.set("fleetlens.input.format", "csv")
+        for query, rows in zip(queries, expected, strict=True):
+            assert_same_rows(spark_rows(query(spark, folder)), rows)
+    finally:
+        spark.conf.unset("fleetlens.input.format")
+        spark.conf.unset("fleetlens.output.dir")
+
+
+def test_questions_go_to_the_tables_as_published(spark, small_dir, scratch):
+    spark.conf.set("fleetlens.output.dir", scratch)
+    try:
+        entrypoints.publish_and_register(spark, small_dir)
+        versions = os.listdir(os.path.join(scratch, "fleetlens", "published", "user_metrics"))
+        asked = entrypoints.adhoc_sql_reports(spark, small_dir, "SELECT count(*) AS n FROM rental.user_metrics")
+        assert asked.first()["n"] == spark.table("rental.user_metrics").count()
+        assert os.listdir(os.path.join(scratch, "fleetlens", "published", "user_metrics")) == versions
+    finally:
+        spark.conf.unset("fleetlens.output.dir")

@@ -11,10 +11,9 @@ import re
 import duckdb
 import pandas as pd
 
-from _checks.streaming import landing as staged
 from fleetlens.operators.prepare import TIME_PARSE_SQL
 from fleetlens.schemas import RENTALS
-from fleetlens.streaming import deliveries
+from fleetlens.streaming import deliveries, replay
 
 INT = re.compile(r"[+-]?[0-9]+")
 DEC = re.compile(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)")
@@ -104,13 +103,14 @@ def assert_close(actual, expected):
 
 def test_ingest_matches_simulation(spark, small_dir):
     expected = expected_ingest(small_dir)
-    got = staged.stream_rental_ingest(spark, small_dir)
+    got = replay.stream_rental_ingest(spark, small_dir)
     assert_close(spark_rows(got), rows_of(expected))
 
 
 def test_ingest_survives_restart(spark, small_dir):
-    landing, work = staged.stage_deliveries(spark, small_dir)
-    files = sorted(os.listdir(landing))
+    landing, work = replay.landing_and_work(spark, small_dir)
+    landing = landing.removeprefix("file:")
+    files = sorted(name for name in os.listdir(landing) if name.startswith("delivery="))
     held = os.path.join(os.path.dirname(landing), "held")
     os.makedirs(held)
     for name in files[len(files) // 2:]:
@@ -128,7 +128,7 @@ def test_daily_revenue_matches_simulation(spark, small_dir):
     grouped = frame.groupby("rental_date", dropna=False).agg(
         total_transactions=("line_no", "size"), total_revenue=("total_amount", lambda s: s.sum(min_count=1))
     ).reset_index()
-    got = staged.stream_daily_revenue(spark, small_dir)
+    got = replay.stream_daily_revenue(spark, small_dir)
     assert_close(spark_rows(got), rows_of(grouped))
 
 
@@ -138,7 +138,7 @@ def test_first_arrival_matches_simulation(spark, small_dir):
     first = frame.groupby("rental_id", sort=False).head(1)
     columns = ["rental_id", "received_at", "drop_id", "line_no", "user_id", "vehicle_id",
                "rental_start_time", "rental_end_time", "pickup_location", "dropoff_location", "total_amount"]
-    got = staged.stream_first_arrival_dedup(spark, small_dir)
+    got = replay.stream_first_arrival_dedup(spark, small_dir)
     assert_close(spark_rows(got), rows_of(first[columns]))
 
 
@@ -163,7 +163,7 @@ def test_hourly_windows_match_simulation(spark, small_dir):
     ).reset_index()
     grouped["window_end"] = grouped.window_start + pd.Timedelta(hours=1)
     grouped = grouped[["pickup_location", "window_start", "window_end", "rentals", "total_revenue"]]
-    got = staged.stream_hourly_pickup_windows(spark, small_dir)
+    got = replay.stream_hourly_pickup_windows(spark, small_dir)
     assert_close(spark_rows(got), rows_of(grouped))
 
 
@@ -190,5 +190,5 @@ def test_sessions_match_simulation(spark, small_dir):
         for s in out
     ]
     expected.sort(key=lambda t: tuple((x is None, str(x)) for x in t))
-    got = staged.stream_user_sessions(spark, small_dir)
+    got = replay.stream_user_sessions(spark, small_dir)
     assert_close(spark_rows(got), expected)
