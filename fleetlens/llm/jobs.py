@@ -78,10 +78,11 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Token totals of the corpus at every context limit."""
-    histogram = token_counts.length_histogram(
+    lengths = token_counts.length_histogram(
         _read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken")
     )
-    return token_counts.counts_by_limit(histogram)
+    # The sums read the histogram twice; the texts are encoded once.
+    return token_counts.counts_by_limit(Scratch(spark, "token-counts").keep(lengths, "lengths"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
