@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,11 +18,15 @@ from fleetlens.llm.scratch import Scratch
 TRAINING_VECTORS = 20_000
 VECTORS_PER_LIST = 512
 MOST_LISTS = 4096
-PROBES = 16
 SUBSPACES = 8
 CODES = 256
-#: A task compares at most about so many stored vectors with as many visitors.
+#: Vectors are dealt into at least so many chunks, and a task compares two of them.
+CHUNKS = 8
+#: A chunk holds at most about so many numbers.
+CHUNK_NUMBERS = 1 << 22
+#: Stored vectors, and visitors, that are compared at once.
 BLOCK = 2048
+VISITORS = 256
 
 
 def _nearest(rows: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
@@ -58,34 +63,50 @@ class Quantiser:
     @staticmethod
     def fit(rows: np.ndarray, lists: int) -> Quantiser:
         centres = _centres(rows, lists)
+        # Neighbouring lists get close numbers, so that a chunk of lists stays together.
+        centres = centres[np.argsort(_nearest(centres, _centres(centres, math.isqrt(lists)))[:, 0], kind="stable")]
         left = rows - centres[_nearest(rows, centres)[:, 0]]
         cuts = [c for c in np.array_split(np.arange(rows.shape[1]), SUBSPACES) if len(c)]
         return Quantiser(centres, cuts, [_centres(left[:, c], CODES) for c in cuts])
 
-    def close_pairs(self, home: int, stored: np.ndarray, visitors: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """(visitor, stored) index pairs of cosine ``least`` or more; all rows have length one.
+    def close_pairs(
+        self, home: int, stored: np.ndarray, visitors: np.ndarray, lists: np.ndarray, least: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Which ``stored`` vectors of list ``home`` have cosine ``least`` or more with which visitors.
+
+        All rows have length one; ``lists`` are the visitors' own lists. Yields indices
+        of visitors, indices of stored vectors, and a table of the latter by the former.
+        Only visitors too far from the list to have a link in it are left out.
 
         Distances to the coded vectors are sums of table entries. A pair goes on to
         the exact cosine unless even the coding error could not bring it close enough.
         """
-        left = stored - self.lists[home]
+        link = math.sqrt(max(0.0, 2 - 2 * least)) + 1e-6
+        centre = self.lists[home]
+        left = stored - centre
+        radii = np.linalg.norm(left, axis=1)
+        away = np.linalg.norm(visitors - centre, axis=1)
+        # Stored vectors lie on their centre's side of the plane halfway to the visitor's centre.
+        apart = np.linalg.norm(self.lists - centre, axis=1)[lists]
+        beyond = away**2 - ((visitors - self.lists[lists]) ** 2).sum(axis=1)
+        able = (away <= radii.max() + link) & (away >= radii.min() - link) & (beyond <= 2 * apart * link + 1e-9)
+        able = np.flatnonzero(able)
         codes = [_nearest(left[:, c], book)[:, 0] for c, book in zip(self.cuts, self.books, strict=True)]
         error = np.sqrt(
             sum(((left[:, c] - book[k]) ** 2).sum(axis=1) for c, book, k in zip(self.cuts, self.books, codes, strict=True))
         )
-        reach = (math.sqrt(max(0.0, 2 - 2 * least)) + error + 1e-6) ** 2
-        first, second = [], []
-        for at in range(0, len(visitors), 256):
-            asked = visitors[at : at + 256] - self.lists[home]
-            away = np.zeros((len(asked), len(stored)))
+        reach = ((link + error) ** 2)[:, None]
+        for at in range(0, len(able), VISITORS):
+            chosen = able[at : at + VISITORS]
+            asked = visitors[chosen] - centre
+            coded = np.zeros((len(stored), len(asked)))
             for c, book, k in zip(self.cuts, self.books, codes, strict=True):
-                table = (asked[:, c] ** 2).sum(axis=1)[:, None] + (book**2).sum(axis=1) - 2 * asked[:, c] @ book.T
-                away += table[:, k]
-            a, b = np.nonzero(away <= reach)
-            exact = np.einsum("ij,ij->i", visitors[at + a], stored[b]) >= least
-            first.append(at + a[exact])
-            second.append(b[exact])
-        return np.concatenate(first), np.concatenate(second)
+                table = (book**2).sum(axis=1)[:, None] + (asked[:, c] ** 2).sum(axis=1) - 2 * book @ asked[:, c].T
+                coded += table[k]
+            close = coded <= reach
+            some, whom = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+            if len(some):
+                yield chosen[whom], some, close[np.ix_(some, whom)] & (stored[some] @ visitors[chosen[whom]].T >= least)
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -112,30 +133,58 @@ def _joined(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
 
 
 def _compare(quantiser: Quantiser, least: float, group: pa.Table) -> pa.Table:
-    """Links found in one block: per vector their number, and a vector of the same group in the block."""
-    visiting = group.column("visiting").to_numpy().astype(bool)
-    ids, copies = group.column("node").to_numpy(), group.column("copies").to_numpy()
+    """Links between two chunks, or within one: per vector their number, and a vector of the same group."""
+    group = group.sort_by("list")
+    ids, copies, lists, chunk = (group.column(c).to_numpy() for c in ("node", "copies", "list", "chunk"))
     vectors = _matrix(group.column("embedding"))
-    visitors, stored = np.flatnonzero(visiting), np.flatnonzero(~visiting)
-    home = group.column("list")[0].as_py()
-    empty = pa.table({"u": pa.array([], pa.int64()), "v": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-    if not len(visitors) or not len(stored):
-        return empty
-    a, b = quantiser.close_pairs(home, vectors[stored], vectors[visitors], least)
-    a, b = visitors[a], stored[b]
-    other = ids[a] != ids[b]
-    a, b = a[other], b[other]
-    # The stored vector counts a link here only if it does not visit the visitor's own list.
-    lists = np.array(group.column("lists").to_pylist())
-    silent = ~(lists[b] == lists[a][:, :1]).any(axis=1)
-    counts = np.bincount(a, copies[b], len(ids)) + np.bincount(b[silent], copies[a[silent]], len(ids))
-    order = np.argsort(ids, kind="stable")
-    unique, place = np.unique(ids[order], return_inverse=True)
-    number = np.empty(len(ids), np.int64)
-    number[order] = place
-    label = unique[_joined(number[a], number[b], len(unique))]
-    linked = np.unique(np.concatenate([a, b]))
-    return pa.table({"u": ids[linked], "v": label[number[linked]], "n": counts[linked].astype(np.int64)})
+    within = group.column("i")[0] == group.column("j")[0]
+    visiting, storing = (np.flatnonzero(chunk == group.column(side)[0].as_py()) for side in ("i", "j"))
+    counts, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    fresh: list[tuple[np.ndarray, np.ndarray]] = []
+    edges = np.flatnonzero(np.diff(lists[storing], prepend=-1, append=-1)) if len(storing) else []
+    for first, stop in zip(edges[:-1], edges[1:], strict=True):
+        for at in range(first, stop, BLOCK):
+            stored = storing[at : min(at + BLOCK, stop)]
+            # Within a chunk each pair is met once, by the earlier of the two.
+            visitors = visiting[: np.searchsorted(visiting, stored[-1])] if within else visiting
+            found = quantiser.close_pairs(int(lists[stored[0]]), vectors[stored], vectors[visitors], lists[visitors], least)
+            for a, b, close in found:
+                a, b = visitors[a], stored[b]
+                if within:
+                    close &= a < b[:, None]
+                counts[a] += copies[b] @ close
+                counts[b] += close @ copies[a]
+                y, x = np.nonzero(close & (label[a] != label[b][:, None]))
+                fresh.append((a[x], b[y]))
+                if sum(len(x) for x, _ in fresh) > len(ids):
+                    label, fresh = _merged(label, fresh), []
+    label = _merged(label, fresh)
+    linked = np.flatnonzero(counts)
+    return pa.table({"u": ids[linked], "v": ids[label[linked]], "n": counts[linked]})
+
+
+def _merged(label: np.ndarray, links: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """``label`` after its groups were joined by further links."""
+    if not links:
+        return label
+    a, b = (np.concatenate(side) for side in zip(*links, strict=True))
+    return _joined(label[a], label[b], len(label))[label]
+
+
+def _chunks(quantiser: Quantiser, lists: np.ndarray, sizes: np.ndarray, radii: np.ndarray, least: float):
+    """Where each list begins in the row of all vectors, a chunk's size, and the pairs of chunks that may share links."""
+    width = quantiser.lists.shape[1]
+    total = int(sizes.sum())
+    size = -(-total // max(CHUNKS, -(-total * width // CHUNK_NUMBERS)))
+    starts = np.cumsum(sizes) - sizes
+    centres = quantiser.lists[lists]
+    squares = (centres**2).sum(axis=1)
+    apart = np.sqrt(np.maximum(0, squares[:, None] + squares - 2 * centres @ centres.T))
+    near = apart <= radii[:, None] + radii + math.sqrt(max(0.0, 2 - 2 * least)) + 1e-6
+    chunk = np.arange(-(-total // size))[:, None]
+    holds = ((starts // size <= chunk) & (chunk <= (starts + sizes - 1) // size)).astype(np.float32)
+    i, j = np.nonzero(np.triu(holds @ near.astype(np.float32) @ holds.T > 0))
+    return starts, size, list(zip(i.tolist(), j.tolist(), strict=True))
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
@@ -148,10 +197,11 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     most common one link with nothing. Equal vectors are searched for once and
     counted as often as they occur.
 
-    A vector is stored in the list of its nearest centre and visits the ``PROBES``
-    nearest lists; lists are compared in blocks, so a crowded list is spread over
-    many tasks. A link is found if either vector visits the other's list; every
-    link that is reported is exact.
+    A vector is stored in the list of its nearest centre and visits every list that
+    can hold a vector linked with it, so all links are found, and exactly those. Lists
+    are dealt into chunks that tasks compare two by two; a crowded list is spread
+    over many. Where vectors lie so scattered that no list can be ruled out, the work
+    grows with the square of their number.
     """
     scratch = Scratch(vectors.sparkSession, "vectors")
     entry = F.col("embedding").cast("array<double>")
@@ -177,36 +227,33 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         sample = distinct.select("embedding").limit(TRAINING_VECTORS).toArrow()
     quantiser = Quantiser.fit(_matrix(sample.column(0)), max(1, min(MOST_LISTS, total // VECTORS_PER_LIST)))
     shared = vectors.sparkSession.sparkContext.broadcast(quantiser)
-    probes = min(PROBES, len(quantiser.lists))
 
     def assign(batches):
         for batch in batches:
-            near = _nearest(_matrix(batch.column("embedding")), shared.value.lists, probes)
-            yield batch.append_column("lists", pa.array(list(near), pa.list_(pa.int64())))
+            rows, centres = _matrix(batch.column("embedding")), shared.value.lists
+            own = _nearest(rows, centres)[:, 0]
+            away = np.linalg.norm(rows - centres[own], axis=1)
+            yield batch.append_column("list", pa.array(own)).append_column("away", pa.array(away))
 
     placed = scratch.keep(
-        distinct.mapInArrow(assign, "embedding array<double>, node long, copies long, lists array<long>"), "placed"
+        distinct.mapInArrow(assign, "embedding array<double>, node long, copies long, list long, away double"), "placed"
     )
-    # Stored part i of a list meets part j of its visitors in block (list, i, j).
-    visits = placed.select("*", F.posexplode("lists").alias("turn", "list"))
-    sizes = visits.groupBy("list").agg(
-        F.ceil(F.count_if(F.col("turn") == 0) / BLOCK).alias("stored_parts"),
-        F.ceil(F.count(F.lit(1)) / BLOCK).alias("visitor_parts"),
+    held = placed.groupBy("list").agg(F.count(F.lit(1)).alias("size"), F.max("away").alias("radius")).orderBy("list").collect()
+    lists, sizes, radii = (np.array(column) for column in zip(*held, strict=True))
+    starts, size, pairs = _chunks(quantiser, lists, sizes, radii, least)
+    spark = vectors.sparkSession
+    places = spark.createDataFrame(
+        list(zip(lists.tolist(), starts.tolist(), sizes.tolist(), strict=True)), "list long, start long, size long"
     )
-    visits = visits.join(F.broadcast(sizes), "list")
-
-    def blocks(side: DataFrame, own: str, others: str, own_parts: str, other_parts: str, visiting: bool) -> DataFrame:
-        part = F.pmod(F.xxhash64("node"), F.greatest(F.col(own_parts), F.lit(1))).alias(own)
-        spread = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col(other_parts), F.lit(1)) - 1)).alias(others)
-        return side.select("list", part, spread, "node", "copies", "embedding", "lists", F.lit(visiting).alias("visiting"))
-
-    met = blocks(visits.where("turn = 0"), "i", "j", "stored_parts", "visitor_parts", False).unionByName(
-        blocks(visits, "j", "i", "visitor_parts", "stored_parts", True)
+    meetings = spark.createDataFrame([(c, i, j) for i, j in pairs for c in {i, j}], "chunk long, i long, j long")
+    place = F.col("start") + F.pmod(F.xxhash64("node"), F.col("size"))
+    met = (
+        placed.join(F.broadcast(places), "list")
+        .select("node", "copies", "embedding", "list", F.floor(place / size).alias("chunk"))
+        .join(F.broadcast(meetings), "chunk")
     )
     links = scratch.keep(
-        met.groupBy("list", "i", "j").applyInArrow(
-            lambda group: _compare(shared.value, least, group), "u long, v long, n long"
-        ),
+        met.groupBy("i", "j").applyInArrow(lambda group: _compare(shared.value, least, group), "u long, v long, n long"),
         "links",
     )
     labels = connected_components(links.select("u", "v"), scratch)

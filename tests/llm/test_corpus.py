@@ -116,10 +116,20 @@ def test_vector_links_match_all_pairs(spark):
     unit = np.array(rows[:1500]) / np.linalg.norm(np.array(rows[:1500]), axis=1, keepdims=True)
     close = (unit @ unit.T >= 0.9) & ~np.eye(1500, dtype=bool)
     counts = np.array([found[i][0] for i in range(1500)])
-    assert (counts <= close.sum(axis=1)).all() and counts.sum() >= 0.99 * close.sum()
+    assert (counts == close.sum(axis=1)).all()
     assert all(found[i] == (0, i) for i in range(1500, len(rows)))
 
 
+def test_vector_group_over_many_lists_keeps_all_links(spark):
+    noise = np.random.default_rng(4).normal(size=(12_000, 16))
+    noise[:, 0] = 0
+    rows = 0.2 * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    rows[:, 0] = 1  # at most 23 degrees between any two
+    df = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = vectors.near_duplicate_vectors(df).groupBy("n_links", "component_id").count().collect()
+    assert [tuple(r) for r in found] == [(11_999, 0, 12_000)]
+
+
 def test_benchmark_words_match_brute_force(spark, docs, texts):
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
