@@ -4,7 +4,9 @@ A window of words is placed by its anchor, the least hash of the short runs of
 words in it, so equal windows meet in one shard wherever they stand. Stretches of
 windows with one anchor travel together, and only those whose anchor occurs more
 than once. Equal stretches are repeats as they are; the others are searched for
-window by window in an index of their shard.
+window by window in an index of their shard. An anchor with more words than a
+shard should hold, as a passage in very many texts has, is not kept together:
+its windows are dealt out and counted one by one.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.fm_index import FmIndex, repeated_windows
 from fleetlens.llm.scratch import Scratch
-from fleetlens.llm.words import Words, stretch_hashes, window_hashes, word_batches
+from fleetlens.llm.words import Words, mix, stretch_hashes, window_hashes, word_batches
 
 WINDOW = 35
 _RUN = 8
@@ -124,6 +126,40 @@ def _search(group: pa.Table, window: int) -> pa.Table:
     )
 
 
+def _windows(distinct: DataFrame, window: int) -> DataFrame:
+    """Each window of the stretches, by a hash of its words; ``at`` is where it begins."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch.column("words").to_pylist()
+            lengths = np.array([len(p) // 4 for p in parts], np.int64)
+            starts = np.cumsum(lengths) - lengths
+            hashes = window_hashes(mix(np.frombuffer(b"".join(parts), "<u4").astype(np.uint64)), window)
+            counts = lengths - window + 1
+            row = np.repeat(np.arange(len(parts)), counts)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            yield pa.record_batch(
+                [
+                    *(batch.column(name).take(pa.array(row)) for name in ("anchor", "digest", "copies")),
+                    pa.array(at),
+                    pa.array(hashes[starts[row] + at].view(np.int64)),
+                ],
+                names=["anchor", "digest", "copies", "at", "window"],
+            )
+
+    return distinct.select("anchor", "digest", "copies", "words").mapInArrow(
+        cut, "anchor long, digest long, copies long, at long, window long"
+    )
+
+
+def _count_windows(distinct: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """What ``_search`` finds, from counts of single windows, so that no task holds an anchor's stretches."""
+    windows = scratch.keep(_windows(distinct, window), "windows")
+    repeated = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
+    border = F.flatten(F.transform(F.array_sort(F.collect_list("at")), lambda x: F.array(x, x + window)))
+    return windows.join(repeated, "window").groupBy("anchor", "digest").agg(border.alias("spans"))
+
+
 def _without(text: bytes, borders: list[int]) -> tuple[int, int, bytes]:
     words = text.split()
     kept, at, removed = [], 0, 0
@@ -155,14 +191,19 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         F.first("words").alias("words"), F.count(F.lit(1)).cast("long").alias("copies")
     )
     distinct = scratch.keep(distinct, "distinct")
-    held = distinct.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    shards = max(1, math.ceil(held / 4 / SHARD_WORDS))
+    held = distinct.groupBy("anchor").agg((F.sum(F.octet_length("words")) / 4).alias("held"))
+    crowded = scratch.keep(held.where(F.col("held") > SHARD_WORDS), "crowded")
+    shards = max(1, math.ceil((distinct.agg(F.sum(F.octet_length("words"))).first()[0] or 0) / 4 / SHARD_WORDS))
     covered = (
-        distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+        distinct.join(F.broadcast(crowded), "anchor", "left_anti")
+        .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(lambda group: _search(group, window), "anchor long, digest long, spans array<long>")
         .where(F.size("spans") > 0)
     )
+    if not crowded.isEmpty():
+        apart = distinct.join(F.broadcast(crowded), "anchor", "left_semi")
+        covered = covered.unionByName(_count_windows(apart, window, scratch))
     moved = F.transform("spans", lambda x: x + F.col("start"))
     spans = (
         segments.select("doc_id", "anchor", "digest", "start")

@@ -85,6 +85,28 @@ def test_repeated_passages_go(docs, texts):
             assert (row.n_words, row.n_removed, row.kept) == (len(words), len(hit), kept)
 
 
+def test_passage_in_many_texts_is_not_searched_in_one_task(spark, monkeypatch):
+    """Made-up texts that share a passage, some of them also a word before or after it."""
+    passage = [f"p{i}" for i in range(20)]
+    split = [[f"a{i}", f"b{i % 40}", *passage, f"c{i % 50}", *(f"d{i}-{j}" for j in range(12))] for i in range(300)]
+    split += [split[0], passage * 3]
+    search = repeats._search
+
+    def bounded(group, window):
+        if sum(len(words) // 4 for words in group.column("words").to_pylist()) > 2500:
+            raise MemoryError("too many words in one task")
+        return search(group, window)
+
+    monkeypatch.setattr(repeats, "_search", bounded)
+    monkeypatch.setattr(repeats, "SHARD_WORDS", 1000)
+    df = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(split)], "doc_id long, text string")
+    seen = Counter(tuple(w[i : i + 12]) for w in split for i in range(len(w) - 11))
+    for row in repeats.remove_repeats(df, 12).collect():
+        words = split[row.doc_id]
+        hit = {j for i in range(len(words) - 11) if seen[tuple(words[i : i + 12])] > 1 for j in range(i, i + 12)}
+        assert (row.n_removed, row.kept) == (len(hit), " ".join(w for i, w in enumerate(words) if i not in hit))
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     for size in (2, 5):
         sets = []
