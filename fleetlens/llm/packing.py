@@ -210,21 +210,21 @@ def _island_round(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def _migrate(packed: DataFrame, islands: int, capacity: int, seed: int) -> DataFrame:
-    """Send each island's best-filled sequences to the next island and breed again there."""
-    full = packed.groupBy("island", "sequence").agg(F.first("room").alias("room"), F.collect_list("length").alias("lengths"))
+    """Breed again on islands that missed the bound, with the best-filled sequences of the island ``seed`` places before."""
+    own = packed.where("not best").select("piece_no", "length", "island")
+    sent = packed.withColumn("island", F.pmod(F.col("island") + seed, F.lit(islands)))
+    sent = sent.join(F.broadcast(own.select("island").distinct()), "island", "left_semi")
+    full = sent.groupBy("island", "sequence").agg(F.first("room").alias("room"), F.collect_list("length").alias("lengths"))
     rank = F.row_number().over(Window.partitionBy("island").orderBy("room", "sequence"))
     elites = (
         full.withColumn("rank", rank)
         .where(F.col("rank") <= ELITES)
-        .select(F.pmod(F.col("island") + seed, F.lit(islands)).alias("island"), "lengths")
+        .select("island", "lengths")
     )
 
     def again(own: pa.Table, guests: pa.Table) -> pa.Table:
-        if not own.num_rows:
-            return _packed(own.append_column("unused", own.column("island")), capacity, [], seed)
         return _packed(own, capacity, guests.column("lengths").to_pylist(), seed)
 
-    own = packed.select("piece_no", "length", "island")
     return own.groupBy("island").cogroup(elites.groupBy("island")).applyInArrow(again, _PACKED)
 
 
@@ -246,7 +246,7 @@ def pack(pieces: DataFrame, scratch: Scratch, capacity: int = CAPACITY) -> DataF
     for turn in range(1, MIGRATIONS + 1):
         if islands == 1 or packed.where("best").count() == packed.count():
             break
-        again = _migrate(packed.where("not best"), islands, capacity, turn)
+        again = _migrate(packed, islands, capacity, turn)
         packed = scratch.keep(packed.where("best").unionByName(again), "packed")
     number = F.col("island") * F.lit(1 << 32) + F.col("sequence")
     result = packed.select("piece_no", number.alias("sequence_id"), "offset")

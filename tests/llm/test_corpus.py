@@ -199,6 +199,20 @@ def test_breeding_beats_best_fit():
     assert len(packing_found.sequences) <= len(first.sequences)
 
 
+def test_well_packed_islands_send_guests(spark, monkeypatch):
+    packed = packing._packed
+
+    def noted(group, capacity, guests, seed):
+        assert sorted(map(sorted, guests)) == [[3, 7], [4, 6]]
+        return packed(group, capacity, guests, seed)
+
+    monkeypatch.setattr(packing, "_packed", noted)
+    rows = [(0, 6, 0, 0, 0, 0, True), (1, 4, 0, 0, 6, 0, True), (2, 7, 0, 1, 0, 0, True), (3, 3, 0, 1, 7, 0, True)]
+    rows += [(4, 6, 1, 0, 0, 4, False), (5, 4, 1, 1, 0, 6, False)]
+    again = packing._migrate(spark.createDataFrame(rows, packing._PACKED), 2, 10, 1).collect()
+    assert sorted((r.piece_no, r.island, r.sequence) for r in again) == [(4, 1, 0), (5, 1, 0)]
+
+
 def test_packed_pieces_cover_all_ids(spark, docs):
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), capacity=256)
     rows = packing.pack_documents(pieces, Scratch(spark, "test"), 256).toPandas()
