@@ -12,21 +12,27 @@ from fleetlens.llm.tokens import tokenizer_file
 from fleetlens.sources.tables import table_path
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less those whose ``doc_id`` is rejected; rows without one stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_no``, as a ``doc_id`` can be missing or occur again; written, so that numbers stay."""
+    return Scratch(spark, "numbered").keep(docs.withColumn("row_no", F.monotonically_increasing_id()), "documents")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = fit_for_training(spark.read.parquet(table_path(folder, "labels")))
-    return _without(docs, quality.score_documents(docs, labels).where("not accepted"))
+    rows = _numbered(spark, docs)
+    rejected = quality.score_documents(rows, labels, key="row_no").where("not accepted")
+    return rows.join(rejected, "row_no", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares 80 percent of its five-word shingles."""
-    groups = near_duplicates.near_duplicate_groups(docs, size=5, percent=80)
-    return _without(docs, groups.where("doc_id != component_id"))
+    """Keep one document, that of the smallest ``doc_id``, of each group that shares 80 percent of its five-word shingles."""
+    rows = _numbered(spark, docs)
+    texts = rows.select(F.col("row_no").alias("doc_id"), "text")
+    groups = near_duplicates.near_duplicate_groups(texts, size=5, percent=80).withColumnRenamed("doc_id", "row_no")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_no")
+    first = rows.select("row_no", "doc_id").join(groups, "row_no").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row_no"), "row_no", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -141,11 +141,13 @@ def _strength(groups: DataFrame, mean: float) -> float:
     return min(_MOST_STRENGTH, max(_LEAST_STRENGTH, noise / between - 1)) if between > 0 else _MOST_STRENGTH
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
+def score_documents(
+    docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", key: str = "doc_id"
+) -> DataFrame:
     """The chance that each document is good.
 
     ``docs`` has ``doc_id``, ``text`` and the columns that ``host`` and ``path`` name;
-    ``labels`` has ``doc_id`` and the boolean ``good``. Returns ``doc_id``,
+    ``labels`` has ``doc_id`` and the boolean ``good``. Returns the column ``key``,
     ``text_score`` (from the text alone), ``host_good`` and ``path_good`` (shrunken
     shares of good documents), ``score`` and ``accepted``, one row per input row. Null
     hosts and paths are groups of their own; null and empty texts are scored as
@@ -160,11 +162,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, host: str = "source", pa
             evidence = classifier.value.evidence(batch.column("text")) if informed else np.zeros(batch.num_rows)
             yield batch.drop_columns(["text"]).append_column("evidence", pa.array(evidence))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    wanted = docs.select("doc_id", F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path"), "text")
+    kind = docs.schema[key].dataType.simpleString()
+    wanted = docs.select(key, F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path"), "text")
     scratch = Scratch(docs.sparkSession, "quality")
     judged = scratch.keep(
-        wanted.mapInArrow(judge, f"doc_id {kind}, host string, path string, evidence double"), "evidence"
+        wanted.mapInArrow(judge, f"{key} {kind}, host string, path string, evidence double"), "evidence"
     )
     base = min(0.99, max(0.01, sum(good) / len(good))) if informed else 0.99
     chance = 1 / (1 + F.exp(-(F.col("evidence") + F.lit(math.log(base / (1 - base))))))
@@ -188,5 +190,5 @@ def score_documents(docs: DataFrame, labels: DataFrame, host: str = "source", pa
     placed = judged.join(sites, F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("p")))
     score = 1 / (1 + F.exp(-(F.col("evidence") + _logit(F.col("path_good")))))
     return placed.select(
-        "doc_id", chance.alias("text_score"), "host_good", "path_good", score.alias("score")
+        key, chance.alias("text_score"), "host_good", "path_good", score.alias("score")
     ).withColumn("accepted", (F.col("score") >= REJECT_BELOW) | F.lit(not informed))
