@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import contamination, near_duplicates, packing, quality, repeats, secrets, sharding, token_counts, vectors
+from fleetlens.llm import (
+    contamination,
+    divergence,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    secrets,
+    sharding,
+    token_counts,
+    vectors,
+    whitening,
+)
 from fleetlens.llm.scratch import Scratch
 from fleetlens.llm.tokens import tokenizer_file
 from fleetlens.sources.tables import table_path
@@ -112,3 +124,13 @@ def fit_for_training(labels: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is fit for training, from its text and its site."""
     return quality.score_documents(_read(spark, folder, "documents"), fit_for_training(_read(spark, folder, "labels")))
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in vocabulary, and by which terms."""
+    return divergence.source_divergence(_read(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their 16 main components, each of variance one."""
+    return whitening.whiten(_read(spark, folder, "embeddings"))
