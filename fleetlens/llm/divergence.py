@@ -145,10 +145,13 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
 
 def _share(n: Column | str, total: str, terms: str = "terms") -> Column:
-    """A smoothed share in whole billionths, never 0; decimals keep it exact for any corpus."""
-    wide = "decimal(20,0)"
-    above = F.lit(SCALE).cast("decimal(10,0)") * (F.lit(n) + ADDED).cast(wide)
-    return F.lit(1) + F.call_function("div", above, F.greatest(F.lit(1), F.col(total) + ADDED * F.col(terms)).cast(wide))
+    """A smoothed share in whole billionths, never 0; exact for up to 90 trillion terms.
+
+    The division is done in two steps, so that nothing exceeds a long.
+    """
+    own, whole = F.lit(n) + ADDED, F.greatest(F.lit(1), F.col(total) + ADDED * F.col(terms)).cast("long")
+    above = own.cast("long") * 10_000
+    return 1 + F.call_function("div", above, whole) * (SCALE // 10_000) + F.call_function("div", above % whole * (SCALE // 10_000), whole)
 
 
 def _distances(counts: DataFrame, groups: DataFrame) -> DataFrame:
