@@ -24,6 +24,8 @@ TRAINING_DOCUMENTS = 4000
 #: A document is rejected if it is more likely bad than good.
 REJECT_BELOW = 0.5
 _WORD_FEATURES = 4096
+#: So many texts have their features in memory at once; a text has some 4,500 numbers.
+_TEXTS_AT_ONCE = 256
 #: So many words count by their presence alone, each found in at least so many bad documents.
 _TELLING_WORDS, _LEAST_BAD = 128, 3
 #: A posterior's weight against one document, in documents.
@@ -62,8 +64,10 @@ def _presence(words: Words, telling: np.ndarray) -> np.ndarray:
 
 def features(column: pa.Array, telling: np.ndarray) -> Iterator[np.ndarray]:
     """Features of all whole texts of a column, some texts at a time."""
-    for spaced, plain in zip(word_batches(column, "spaced_lower"), word_batches(column, "alnum_lower"), strict=True):
-        yield np.concatenate([_makeup(spaced), _presence(plain, telling)], axis=1)
+    for at in range(0, len(column), _TEXTS_AT_ONCE):
+        part = column.slice(at, _TEXTS_AT_ONCE)
+        for spaced, plain in zip(word_batches(part, "spaced_lower"), word_batches(part, "alnum_lower"), strict=True):
+            yield np.concatenate([_makeup(spaced), _presence(plain, telling)], axis=1)
 
 
 def telling_words(column: pa.Array, good: np.ndarray) -> np.ndarray:
@@ -103,8 +107,12 @@ def fit(texts: list[str], good: list[bool], rounds: int = 300) -> TextClassifier
     """Fit a classifier in which both outcomes weigh the same."""
     column, target = pa.array(texts, pa.string()), np.array(good, bool)
     telling = telling_words(column, target)
-    rows = np.concatenate(list(features(column, telling)))
-    rows = np.concatenate([rows, np.ones((len(rows), 1), np.float32)], axis=1)
+    # Filled part by part, as the table of all features is the largest thing here.
+    rows = np.ones((len(column), 256 + _WORD_FEATURES + 1 + len(telling) + 1), np.float32)
+    done = 0
+    for part in features(column, telling):
+        rows[done : done + len(part), :-1] = part
+        done += len(part)
     share = np.where(target, 0.5 / max(1, target.sum()), 0.5 / max(1, (~target).sum())).astype(np.float32)
     weights, speed, scale = (np.zeros(rows.shape[1], np.float32) for _ in range(3))
     for turn in range(1, rounds + 1):

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tokens import rank_encoding
+from fleetlens.llm.tokens import rank_encoding, token_count
 
 #: Neighbouring lengths whose suffix sums one task takes.
 BLOCK = 1024
@@ -19,9 +19,9 @@ def encoded_length(path: str):
 
     @F.pandas_udf("long")
     def count(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = rank_encoding(path).encode_ordinary
+        encoding = rank_encoding(path)
         for texts in parts:
-            yield pd.Series([len(encode(x)) if x else 0 for x in texts], dtype="int64")
+            yield pd.Series([token_count(encoding, x) if x else 0 for x in texts], dtype="int64")
 
     return count
 

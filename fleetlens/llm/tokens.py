@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import string
 from collections.abc import Iterator
 from functools import lru_cache
@@ -37,6 +38,22 @@ def rank_encoding(path: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+#: The split pattern runs out of stack in longer runs of white space.
+_LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
+
+def token_count(encoding, text: str) -> int:
+    """How many tokens a whole text has, runs of white space of any length included."""
+    total = done = 0
+    for blank in _LONG_BLANK.finditer(text):
+        # The pattern makes a run one piece, but leaves its last character to a word behind it.
+        stop = blank.end() - (blank.end() < len(text))
+        total += len(encoding.encode_ordinary(text[done : blank.start()]))
+        total += len(encoding._encode_single_piece(text[blank.start() : stop]))
+        done = stop
+    return total + len(encoding.encode_ordinary(text[done:]))
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they are first looked up."""
 

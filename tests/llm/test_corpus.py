@@ -26,7 +26,7 @@ from fleetlens.llm import (
     vectors,
 )
 from fleetlens.llm.scratch import Scratch
-from fleetlens.llm.tokens import rank_encoding, tokenizer_file
+from fleetlens.llm.tokens import rank_encoding, token_count, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, spans string, node string, label string, size int"
 
@@ -233,6 +233,18 @@ def test_token_counts_at_every_limit(docs, texts):
         assert r.docs_over == sum(n > r.length for n in lengths)
 
 
+def test_long_blank_runs_are_counted(spark):
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoding = rank_encoding(path)
+    for blank in (" " * 20_000, "\n" * 20_001, " \t\u3000\r\n" * 5_000):
+        for text in (f"a{blank}b", f"{blank}'s", f"x {blank}", f"{blank}", f"!{blank}7{blank}é{blank}"):
+            assert token_count(encoding, text) == len(encoding.encode_ordinary(text))
+    rows = [("a" + " " * 2_000_000 + "b",), ("a b",)]
+    found = token_counts.length_histogram(spark.createDataFrame(rows, "text string"), path).collect()
+    pieces = len(encoding._encode_single_piece(" " * 1_999_999))
+    assert {(r.length, r.n_docs) for r in found} == {(pieces + 2, 1), (2, 1)}
+
+
 def test_lists_hold_from_their_date(spark):
     entries = spark.sql(
         "SELECT * FROM VALUES ('bad.example', timestamp'2024-01-10', 'block'), ('BAD.example.', timestamp'2024-02-10', 'allow'),"
