@@ -137,15 +137,19 @@ def _logit(p: Column) -> Column:
     return F.log(p / (F.lit(1.0) - p))
 
 
-def _strength(groups: DataFrame, mean: float) -> float:
-    """Prior weight of the corpus for a group, by the method of moments over group means."""
+def _strength(groups: DataFrame, mean: Column, parents: int) -> float:
+    """Weight of the prior ``mean`` for a group, in documents, by the method of moments.
+
+    The means of ``groups`` vary by chance and by their own nature; ``parents`` of them are spent on the prior means.
+    """
     row = groups.agg(
         F.sum("n").alias("n"),
         F.sum(F.col("n") * (F.col("good") / F.col("n") - mean) ** 2).alias("spread"),
+        F.avg(mean * (1 - mean)).alias("noise"),
         F.count(F.lit(1)).alias("groups"),
     ).first()
-    noise = mean * (1 - mean)
-    between = ((row.spread or 0.0) - (row.groups - 1) * noise) / max(1, row.n or 0)
+    noise = row.noise or 0.0
+    between = ((row.spread or 0.0) - (row.groups - parents) * noise) / max(1, row.n or 0)
     return min(_MOST_STRENGTH, max(_LEAST_STRENGTH, noise / between - 1)) if between > 0 else _MOST_STRENGTH
 
 
@@ -182,16 +186,15 @@ def score_documents(
         judged.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum(chance).alias("good")), "paths"
     )
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    whole = hosts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
+    whole = hosts.agg(F.sum("n").alias("n"), F.sum("good").alias("good"), F.count(F.lit(1)).alias("hosts")).first()
     mean = min(0.99, max(0.01, whole.good / whole.n)) if whole.n else base
-    above, inner = _strength(hosts, mean), _strength(paths, mean)
+    above = _strength(hosts, F.lit(mean), 1)
     known = hosts.select(F.col("host").alias("h"), ((F.col("good") + above * mean) / (F.col("n") + above)).alias("host_good"))
+    within = scratch.keep(paths.join(known, F.col("host").eqNullSafe(F.col("h"))), "within")
+    inner = _strength(within, F.col("host_good"), whole.hosts)
     sites = scratch.keep(
-        paths.join(known, F.col("host").eqNullSafe(F.col("h"))).select(
-            F.col("host").alias("h"),
-            F.col("path").alias("p"),
-            "host_good",
-            ((F.col("good") + inner * F.col("host_good")) / (F.col("n") + inner)).alias("path_good"),
+        within.select(
+            "h", F.col("path").alias("p"), "host_good", ((F.col("good") + inner * F.col("host_good")) / (F.col("n") + inner)).alias("path_good")
         ),
         "sites",
     )
