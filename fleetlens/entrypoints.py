@@ -16,6 +16,8 @@ from fleetlens.operators import (
     geo,
     graph,
     metrics,
+    movements,
+    published,
     quality,
     reports,
     sketches,
@@ -247,15 +249,13 @@ _DELIVERY_KEYS = ("file_name", "line_no", "drop_id", "received_at")
 def rental_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = landing.ingest(_drops(spark, data_dir), "rental_transactions", _DELIVERY_KEYS)
     merged = landing.upsert_by_key(tables.read_rentals(spark, data_dir), delivered, "rental_id")
-    path = sinks.write_table(merged, _out(spark, "merged"), "rental_transactions")
-    return spark.read.parquet(path)
+    return sinks.publish_table(merged, _out(spark, "merged"), "merged_rentals")
 
 
 def user_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = landing.ingest(_drops(spark, data_dir), "users", _DELIVERY_KEYS)
     merged = landing.upsert_by_key(tables.read_users(spark, data_dir), delivered, "user_id")
-    path = sinks.write_table(merged, _out(spark, "merged"), "users")
-    return spark.read.parquet(path)
+    return sinks.publish_table(merged, _out(spark, "merged"), "merged_users")
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,12 +363,12 @@ def publish_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     fmt = input_format(spark)
-    return jobs.report_export(spark, jobs.input_paths(data_dir, fmt), _out(spark, "published"), fmt)
+    return jobs.report_export(spark, jobs.input_paths(data_dir, fmt), _out(spark, "exported"), fmt)
 
 
 def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     fmt = input_format(spark)
-    return jobs.refresh_and_report(spark, jobs.input_paths(data_dir, fmt), _out(spark, "published"), fmt)
+    return jobs.refresh_and_report(spark, jobs.input_paths(data_dir, fmt), _out(spark, "refreshed"), fmt)
 
 
 def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,12 +380,29 @@ def adhoc_sql_reports(spark: SparkSession, data_dir: str, sql: str | None = None
     """Answer analyst SQL over the KPI tables by bare or qualified table name.
 
     A question in ``sql`` is asked of the tables as last published; they are
-    published first only if the catalog lacks one. Without ``sql`` they are
+    published first only if the catalog lacks one made from these inputs. Without ``sql`` they are
     published anew and reconciled.
     """
-    if sql is None or not jobs.is_published(spark):
+    if sql is None:
         publish_and_register(spark, data_dir)
-    return sinks.query(spark, sql or RECONCILIATION_SQL)
+    return sql_on_published_tables(spark, data_dir, sql or RECONCILIATION_SQL)
+
+
+def sql_on_published_tables(spark: SparkSession, data_dir: str, sql: str | None = None) -> DataFrame:
+    """Answer a question from the KPI tables without building them again.
+
+    They are published first only if the catalog lacks those of the present inputs.
+    Without ``sql`` the answer is each station group's share of all revenue.
+    """
+    if not jobs.is_published(spark, jobs.input_paths(data_dir, input_format(spark))):
+        publish_and_register(spark, data_dir)
+    return sinks.query(spark, sql or REVENUE_SHARE_SQL)
+
+
+REVENUE_SHARE_SQL = """
+SELECT pickup_location, location_name, total_revenue / nullif(sum(total_revenue) OVER (), 0) AS revenue_share
+FROM location_metrics
+"""
 
 
 # Default analyst query: row count and revenue of each published table,
@@ -411,8 +428,7 @@ def rental_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = landing.malformed_lines(_drops(spark, data_dir))
-    path = sinks.write_table(bad, _out(spark, "dead_letter"), "malformed_csv_lines")
-    return spark.read.parquet(path)
+    return sinks.publish_table(bad, _out(spark, "dead_letter"), "malformed_csv_lines")
 
 
 def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,6 +444,29 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unrecorded_vehicle_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.unrecorded_vehicle_moves(_rentals(spark, data_dir))
+
+
+def station_hourly_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.station_hourly_utilisation(_rentals(spark, data_dir))
+
+
+def rental_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the rental-level table as ``rental.rentals``."""
+    mart = published.rental_mart(
+        _rentals(spark, data_dir), tables.read_vehicles(spark, data_dir), tables.read_locations(spark, data_dir)
+    )
+    return sinks.publish_table(mart, _out(spark, "mart"), "rentals")
+
+
+def fleet_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fleet's versions, delivered files merged in, as ``rental.fleet_history``."""
+    delivered = landing.ingest(_drops(spark, data_dir), "vehicles", _DELIVERY_KEYS)
+    history = published.merged_fleet_history(tables.read_vehicles(spark, data_dir), delivered)
+    return sinks.publish_table(history, _out(spark, "fleet"), "fleet_history")
+
+
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_daily_rentals(daily_metrics(spark, data_dir))
 

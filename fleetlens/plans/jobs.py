@@ -59,7 +59,7 @@ def _summary(spark: SparkSession, written: dict[str, str], revenue_columns: dict
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
-    return result
+    return sinks.held(result)
 
 
 def build_fleet_tables(
@@ -72,12 +72,12 @@ def build_fleet_tables(
     rollup = metrics.station_vehicle_rollup(tx).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         written = {
-            "location_metrics": sinks.write_table(
+            "location_metrics": sinks.replace_table(
                 metrics.location_metrics_from_rollup(rollup, inputs["locations"]),
                 out_root,
                 "location_metrics",
             ),
-            "vehicle_metrics": sinks.write_table(
+            "vehicle_metrics": sinks.replace_table(
                 metrics.vehicle_metrics_from_rollup(rollup, inputs["vehicles"]),
                 out_root,
                 "vehicle_metrics",
@@ -98,8 +98,8 @@ def build_customer_tables(
     inputs = _load(spark, paths, ("rental_transactions", "users"), fmt)
     tx = prepare_rentals(inputs["rental_transactions"])
     written = {
-        "daily_metrics": sinks.write_table(metrics.daily_metrics(tx), out_root, "daily_metrics"),
-        "user_metrics": sinks.write_table(
+        "daily_metrics": sinks.replace_table(metrics.daily_metrics(tx), out_root, "daily_metrics"),
+        "user_metrics": sinks.replace_table(
             metrics.user_metrics(tx, inputs["users"]), out_root, "user_metrics"
         ),
     }
@@ -122,22 +122,38 @@ def customer_kpi_job(
     return _summary(spark, written, {"daily_metrics": "total_revenue", "user_metrics": "user_total_spent"})
 
 
-def register_tables(spark: SparkSession, written: dict[str, str], database: str = DATABASE) -> None:
+#: The table property that tells which inputs a published table was made from.
+INPUTS_PROPERTY = "fleetlens.inputs"
+
+
+def _inputs_now(spark: SparkSession, paths: dict[str, str]) -> str:
+    return ",".join(tables.path_version(spark, paths[name]) for name in sorted(paths))
+
+
+def register_tables(spark: SparkSession, written: dict[str, str], inputs: str, database: str = DATABASE) -> None:
+    """Make written tables known by name, with a note of the ``inputs`` that they were made from."""
     for name, path in written.items():
-        sinks.register_table(spark, name, path, database)
+        sinks.register_table(spark, name, path, database, {INPUTS_PROPERTY: inputs})
+
 
+def is_published(spark: SparkSession, paths: dict[str, str], database: str = DATABASE) -> bool:
+    """Whether the catalog has all KPI tables, made from these inputs as they are now."""
+    now = _inputs_now(spark, paths)
 
-def is_published(spark: SparkSession, database: str = DATABASE) -> bool:
-    """Whether all KPI tables are in the catalog."""
-    return all(spark.catalog.tableExists(f"{database}.{name}") for name in KPI_TABLES)
+    def source(name: str) -> str | None:
+        found = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {database}.{name}").collect()}
+        return found.get(INPUTS_PROPERTY)
+
+    return all(spark.catalog.tableExists(f"{database}.{name}") and source(name) == now for name in KPI_TABLES)
 
 
 def publish_and_register(
     spark: SparkSession, paths: dict[str, str], out_root: str, fmt: str = "parquet", database: str = DATABASE
 ) -> DataFrame:
     """Write the four KPI tables, register them in ``database`` and count them by name."""
+    inputs = _inputs_now(spark, paths)
     written = build_fleet_tables(spark, paths, out_root, fmt) | build_customer_tables(spark, paths, out_root, fmt)
-    register_tables(spark, written, database)
+    register_tables(spark, written, inputs, database)
     parts = [
         spark.table(f"{database}.{name}")
         .agg(F.count(F.lit(1)).alias("row_count"))
@@ -163,8 +179,9 @@ def report_export(
     spark: SparkSession, paths: dict[str, str], out_root: str, fmt: str = "parquet", database: str = DATABASE
 ) -> DataFrame:
     """Store the four canned reports as headered CSV; count the data lines read back."""
+    inputs = _inputs_now(spark, paths)
     written = build_fleet_tables(spark, paths, out_root, fmt) | build_customer_tables(spark, paths, out_root, fmt)
-    register_tables(spark, written, database)
+    register_tables(spark, written, inputs, database)
     raw, vehicles = (tables.read_input_at(spark, paths[name], name, fmt) for name in ("rental_transactions", "vehicles"))
     found = canned_reports(spark, database)
     found["most_rented_vehicle_type"] = reports.most_rented_vehicle_types(prepare_rentals(raw), vehicles, 1)
@@ -180,7 +197,7 @@ def report_export(
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
-    return result
+    return sinks.held(result)
 
 
 class InputsInvalid(RuntimeError):
@@ -200,10 +217,11 @@ def refresh_and_report(
     if problems:
         detail = "; ".join(f"{r['dataset']}: {r['error']}" for r in problems)
         raise InputsInvalid(f"inputs not valid, nothing written: {detail}")
+    inputs = _inputs_now(spark, paths)
     written = build_fleet_tables(spark, paths, out_root, fmt) | build_customer_tables(spark, paths, out_root, fmt)
-    register_tables(spark, written, database)
+    register_tables(spark, written, inputs, database)
     top = reports.top_locations(spark.table(f"{database}.location_metrics"), 1).select(
         "location_name", "total_revenue"
     )
     path = sinks.export_csv(top, sinks.join_path(out_root, "reports"), "top_location")
-    return spark.read.schema("location_name string, total_revenue double").option("header", True).csv(path)
+    return sinks.held(spark.read.schema("location_name string, total_revenue double").option("header", True).csv(path))

@@ -24,7 +24,34 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
-def register_table(spark: SparkSession, name: str, path: str, database: str = "rental") -> str:
+def replace_table(df: DataFrame, root: str, name: str) -> str:
+    """Write the table at the fixed path ``<root>/<name>`` in place of its earlier content.
+
+    Everything is computed into a folder of this run first, so a job that fails
+    leaves the earlier table as it was. Returns the path.
+    """
+    spark = df.sparkSession
+    ready = write_table(df, root, f"_{name}")
+    path = join_path(root, name)
+    spark.read.schema(df.schema).parquet(ready).write.mode("overwrite").parquet(path)
+    staged = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ready)
+    staged.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(staged, True)
+    return path
+
+
+def publish_table(df: DataFrame, root: str, name: str, database: str = "rental") -> DataFrame:
+    """Write a new version of a large table and let ``database.name`` point to it.
+
+    Returns the version's rows, which stay readable after later runs.
+    """
+    path = write_table(df, root, name)
+    register_table(df.sparkSession, name, path, database)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def register_table(
+    spark: SparkSession, name: str, path: str, database: str = "rental", properties: dict[str, str] | None = None
+) -> str:
     """Make a Parquet folder queryable as ``database.name``, schema from the files.
 
     An existing entry is replaced, so a read by name right after publishing sees
@@ -32,15 +59,17 @@ def register_table(spark: SparkSession, name: str, path: str, database: str = "r
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     qualified = f"`{database}`.`{name}`"
+    notes = ", ".join(f"'{key}' = '{value}'" for key, value in (properties or {"fleetlens.table": name}).items())
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
     for attempts_left in reversed(range(10)):
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         try:
-            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+            spark.sql(f"CREATE TABLE {qualified} USING parquet TBLPROPERTIES ({notes}) LOCATION '{location}'")
+            spark.catalog.refreshTable(f"{database}.{name}")
             break
         except AnalysisException as error:
-            if not attempts_left or "ALREADY_EXISTS" not in str(error):
+            if not attempts_left or not ("ALREADY_EXISTS" in str(error) or "TABLE_OR_VIEW_NOT_FOUND" in str(error)):
                 raise
-    spark.catalog.refreshTable(f"{database}.{name}")
     return f"{database}.{name}"
 
 
@@ -55,6 +84,11 @@ def query(spark: SparkSession, sql: str, database: str = "rental") -> DataFrame:
         spark.catalog.setCurrentDatabase(previous)
 
 
+def held(df: DataFrame) -> DataFrame:
+    """A summary or report of a few rows, kept as it is now whatever happens to the files it came from."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def export_csv(df: DataFrame, root: str, name: str) -> str:
     """Store a report as one headered CSV file under ``<root>/<name>``, replacing it.
 

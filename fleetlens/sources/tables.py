@@ -43,15 +43,19 @@ def input_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}" if fmt == "csv" else table_path(data_dir, name)
 
 
-def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A name for an input table as it is now: it changes when the table is replaced."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(input_path(data_dir, name, input_format(spark)))
+def path_version(spark: SparkSession, location: str) -> str:
+    """A name for the files at ``location`` as they are now: it changes when they are replaced."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     state = (fs.makeQualified(path).toString(), fs.getContentSummary(path).getLength(), fs.getFileStatus(path).getModificationTime())
     return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A name for an input table as it is now."""
+    return path_version(spark, input_path(data_dir, name, input_format(spark)))
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the four inputs: ``<data_dir>/<name>.parquet``, or the CSV folder
     ``<data_dir>/<name>/`` when ``fleetlens.input.format`` is ``csv``."""

@@ -176,6 +176,28 @@ def user_sessions(spark: SparkSession, landing_dir: str, work_dir: str) -> DataF
     )
 
 
+def fleet_position(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
+    """Where each car was last returned, kept current after every delivery.
+
+    The state holds one row per car: that of the latest return, whatever the order in
+    which deliveries bring them. Of returns at one moment the last delivered counts.
+    """
+    board = join_path(work_dir, "fleet_position")
+    returned = parse_time("rental_end_time")
+    latest = F.max(
+        F.struct(returned.alias("returned_at"), "received_at", "drop_id", "line_no", F.col("dropoff_location").alias("location_id"), "rental_id")
+    )
+    rows = ingested_rentals(delivery_stream(spark, landing_dir)).where(
+        F.col("vehicle_id").isNotNull() & F.col("dropoff_location").isNotNull() & returned.isNotNull()
+    )
+    _run(
+        rows.groupBy("vehicle_id").agg(latest.alias("last")).writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(board)),
+        join_path(work_dir, "_position_checkpoint"),
+        spark,
+    )
+    return spark.read.parquet(board).select("vehicle_id", "last.location_id", "last.returned_at", "last.rental_id", "last.received_at")
+
+
 def _first_arrival(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:

@@ -72,3 +72,7 @@ def stream_first_arrival_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.user_sessions(spark, *landing_and_work(spark, data_dir))
+
+
+def stream_fleet_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.fleet_position(spark, *landing_and_work(spark, data_dir))

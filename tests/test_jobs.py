@@ -20,14 +20,19 @@ def test_fleet_job_publishes_kpi_tables(spark, small_dir, scratch):
     con = duck(small_dir)
     for name, sql in (("location_metrics", metrics.LOCATION_METRICS_SQL), ("vehicle_metrics", metrics.VEHICLE_METRICS_SQL)):
         expected = con.execute(sql).fetchall()
-        (version,) = os.listdir(os.path.join(scratch, name))
-        written = spark.read.parquet(os.path.join(scratch, name, version))
+        written = spark.read.parquet(os.path.join(scratch, name))
         assert_same_rows(spark_rows(written), [tuple(r) for r in expected])
         assert summary[name]["row_count"] == len(expected)
-    jobs.fleet_kpi_job(spark, paths, scratch).collect()
-    folder = os.path.join(scratch, "location_metrics")
-    first, second = (spark_rows(spark.read.parquet(os.path.join(folder, v))) for v in os.listdir(folder))
-    assert sorted(map(str, first)) == sorted(map(str, second))
+
+
+def test_second_run_replaces_tables_at_their_path(spark, small_dir, odd_dir, scratch):
+    first = jobs.fleet_kpi_job(spark, jobs.input_paths(small_dir), scratch)
+    before = spark_rows(first)
+    second = {r["table_name"]: r["row_count"] for r in jobs.fleet_kpi_job(spark, jobs.input_paths(odd_dir), scratch).collect()}
+    for name, n in second.items():
+        assert spark.read.parquet(os.path.join(scratch, name)).count() == n
+        assert os.listdir(os.path.join(scratch, f"_{name}")) == []
+    assert spark_rows(first) == before
 
 
 def test_customer_job_counts_repeated_profiles(spark, small_dir, scratch):
@@ -96,8 +101,9 @@ def test_refresh_stores_the_top_location(spark, small_dir, scratch):
     assert [(r["location_name"], round(r["total_revenue"], 6)) for r in result] == [
         (e[0], round(e[1], 6)) for e in expected
     ]
-    again = jobs.refresh_and_report(spark, jobs.input_paths(small_dir), scratch).collect()
-    assert again == result
+    first = jobs.refresh_and_report(spark, jobs.input_paths(small_dir), scratch)
+    again = jobs.refresh_and_report(spark, jobs.input_paths(small_dir), scratch)
+    assert first.collect() == again.collect() == result
 
 
 def test_jobs_from_csv_match_parquet(spark, small_dir, scratch):
@@ -124,13 +130,29 @@ def test_jobs_from_csv_match_parquet(spark, small_dir, scratch):
         spark.conf.unset("fleetlens.output.dir")
 
 
-def test_questions_go_to_the_tables_as_published(spark, small_dir, scratch):
+def test_questions_go_to_the_tables_of_the_present_inputs(spark, small_dir, odd_dir, scratch):
     spark.conf.set("fleetlens.output.dir", scratch)
+    folder = os.path.join(scratch, "fleetlens", "published", "daily_metrics")
+    question = "SELECT sum(total_transactions) AS n FROM rental.daily_metrics"
     try:
-        entrypoints.publish_and_register(spark, small_dir)
-        versions = os.listdir(os.path.join(scratch, "fleetlens", "published", "user_metrics"))
-        asked = entrypoints.adhoc_sql_reports(spark, small_dir, "SELECT count(*) AS n FROM rental.user_metrics")
-        assert asked.first()["n"] == spark.table("rental.user_metrics").count()
-        assert os.listdir(os.path.join(scratch, "fleetlens", "published", "user_metrics")) == versions
+        for data_dir in (small_dir, odd_dir):
+            rentals = spark.read.parquet(f"{data_dir}/rental_transactions.parquet").count()
+            for ask in (entrypoints.sql_on_published_tables, entrypoints.adhoc_sql_reports):
+                assert ask(spark, data_dir, question).first()["n"] == rentals
+                files = sorted(os.listdir(folder))
+            shares = entrypoints.sql_on_published_tables(spark, data_dir).collect()
+            assert sorted(os.listdir(folder)) == files
+            revenue = {(r.pickup_location, r.location_name): r.total_revenue for r in spark.table("rental.location_metrics").collect()}
+            total = sum(x for x in revenue.values() if x is not None)
+            assert len(shares) == spark.table("rental.location_metrics").count()
+            for r in shares:
+                own = revenue[r.pickup_location, r.location_name]
+                assert r.revenue_share is None if own is None else abs(r.revenue_share - own / total) < 1e-9
     finally:
         spark.conf.unset("fleetlens.output.dir")
+
+
+def test_preview_shows_rows_of_the_station_table(spark, small_dir):
+    table = set(spark_rows(entrypoints.location_metrics(spark, small_dir)))
+    shown = spark_rows(entrypoints.kpi_preview(spark, small_dir))
+    assert len(shown) == 5 and set(shown) <= table

@@ -192,3 +192,29 @@ def test_sessions_match_simulation(spark, small_dir):
     expected.sort(key=lambda t: tuple((x is None, str(x)) for x in t))
     got = replay.stream_user_sessions(spark, small_dir)
     assert_close(spark_rows(got), expected)
+
+
+def expected_positions(small_dir):
+    frame = duckdb.connect()
+    frame.execute("SET TimeZone='UTC'")
+    frame.register("ingested", expected_ingest(small_dir))
+    return frame.execute(
+        f"""SELECT vehicle_id, dropoff_location, returned_at, rental_id, received_at
+        FROM (SELECT *, {TIME_PARSE_SQL.format(c='rental_end_time')} AS returned_at FROM ingested)
+        WHERE vehicle_id IS NOT NULL AND dropoff_location IS NOT NULL AND returned_at IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY returned_at DESC, received_at DESC, drop_id DESC, line_no DESC) = 1"""
+    ).df()
+
+
+def test_fleet_position_survives_restart(spark, small_dir):
+    landing, work = replay.landing_and_work(spark, small_dir)
+    local = landing.removeprefix("file:")
+    files = sorted(name for name in os.listdir(local) if name.startswith("delivery="))
+    held = os.path.join(os.path.dirname(local), "held")
+    os.makedirs(held)
+    for name in files[len(files) // 2:]:
+        os.rename(os.path.join(local, name), os.path.join(held, name))
+    deliveries.fleet_position(spark, landing, work)
+    for name in files[len(files) // 2:]:
+        os.rename(os.path.join(held, name), os.path.join(local, name))
+    assert_close(spark_rows(deliveries.fleet_position(spark, landing, work)), rows_of(expected_positions(small_dir)))
