@@ -342,29 +342,21 @@ WHERE p.rental_date IS NOT NULL AND e.licence_expiry IS NOT NULL
 
 
 def write_quarantine(checked: DataFrame, out_root: str) -> DataFrame:
-    """Write clean rentals and quarantined rentals (with reason) as two tables.
+    """Publish clean rentals and quarantined rentals (with reason) as two tables.
 
-    Returns both tables read back, as one result with ``quarantined`` and
-    ``reason``.
+    They are ``rental.rentals_clean`` and ``rental.rentals_quarantine``. Returns both
+    read back, as one result with ``quarantined`` and ``reason``.
     """
-    from fleetlens.sources.sinks import write_table
+    from fleetlens.sources.sinks import publish_table
 
     checked = checked.persist()
     try:
-        clean_path = write_table(
-            checked.where(~F.col("quarantined")).select(*RENTAL_COLUMNS), out_root, "rentals_clean"
-        )
-        held_path = write_table(
-            checked.where(F.col("quarantined")).select(*RENTAL_COLUMNS, "reason"),
-            out_root,
-            "rentals_quarantine",
+        clean = publish_table(checked.where(~F.col("quarantined")).select(*RENTAL_COLUMNS), out_root, "rentals_clean")
+        held = publish_table(
+            checked.where(F.col("quarantined")).select(*RENTAL_COLUMNS, "reason"), out_root, "rentals_quarantine"
         )
     finally:
         checked.unpersist()
-    spark = checked.sparkSession
     columns = ("rental_id", "user_id", "vehicle_id", "pickup_location", "total_amount")
-    clean = spark.read.parquet(clean_path).select(
-        *columns, F.lit(False).alias("quarantined"), F.lit(None).cast("string").alias("reason")
-    )
-    held = spark.read.parquet(held_path).select(*columns, F.lit(True).alias("quarantined"), "reason")
-    return clean.unionByName(held)
+    clean = clean.select(*columns, F.lit(False).alias("quarantined"), F.lit(None).cast("string").alias("reason"))
+    return clean.unionByName(held.select(*columns, F.lit(True).alias("quarantined"), "reason"))

@@ -50,7 +50,7 @@ def delivery_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
 def _first_delivery_of_file(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Lines of a file's first delivery pass; any later delivery of it is skipped.
+    """Lines of the first delivery of one part of a file pass; any later delivery is skipped.
 
     A micro-batch holds one delivery, so its first line tells which; the lines
     pass through in Arrow batches and are never held together.
@@ -60,17 +60,24 @@ def _first_delivery_of_file(
         if kept is None and len(lines):
             kept = int(lines["drop_id"].iloc[0])
             state.update((kept,))
-        yield lines[lines["drop_id"] == kept]
+        yield lines[lines["drop_id"] == kept].drop(columns="part")
+
+
+# A file's lines are dealt into so many parts, which different tasks take.
+FILE_PARTS = 32
 
 
 def ingested_rentals(raw: DataFrame) -> DataFrame:
     """Typed rental rows of each file's first delivery, with delivery keys.
 
-    The per-file state (the delivery that was ingested) is kept in the
-    query's checkpoint. Lines bind by position to the rental schema.
+    The state, which is kept in the query's checkpoint, holds the delivery that was
+    ingested for each part of a file. The header goes to all parts, so that each of
+    them learns of every delivery. Lines bind by position to the rental schema.
     """
-    rentals = raw.where(F.col("dataset") == RENTALS)
-    first = rentals.groupBy("file_name").applyInPandasWithState(
+    every = F.sequence(F.lit(0), F.lit(FILE_PARTS - 1))
+    part = F.explode(F.when(F.col("line_no") == 1, every).otherwise(F.array(F.pmod("line_no", F.lit(FILE_PARTS)))))
+    rentals = raw.where(F.col("dataset") == RENTALS).withColumn("part", part)
+    first = rentals.groupBy("file_name", "part").applyInPandasWithState(
         _first_delivery_of_file,
         _RAW_DDL,
         "drop_id long",

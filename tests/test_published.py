@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from fleetlens import entrypoints
+from fleetlens.operators.prepare import PREPARED_RENTALS_SQL
 from fleetlens.operators.published import merged_fleet_history
 from fleetlens.sources import sinks
-from tests.oracle import duck
+from tests.oracle import assert_same_rows, duck, spark_rows
 
 LISTED = "vehicle_id string, last_update_timestamp string, vehicle_license_number string, active int, brand string, vehicle_type string"
 DELIVERED = LISTED + ", received_at timestamp, drop_id long, line_no int"
@@ -74,3 +75,34 @@ def test_every_rental_is_in_the_mart_once(spark, odd_dir, scratch):
         assert sinks.query(spark, "SELECT count(*) AS n FROM rentals").first()["n"] == n
     finally:
         spark.conf.unset("fleetlens.output.dir")
+
+
+def test_quarantine_names_the_first_failed_check(spark, odd_dir, scratch):
+    spark.conf.set("fleetlens.output.dir", scratch)
+    try:
+        got = entrypoints.rental_quarantine(spark, odd_dir)
+        expected = duck(odd_dir).execute(QUARANTINE_SQL).fetchall()
+        assert_same_rows(spark_rows(got), expected)
+        held = sinks.query(spark, "SELECT count(reason) AS n FROM rentals_quarantine").first()["n"]
+        assert held == sum(row[-1] is not None for row in expected)
+        assert spark.table("rental.rentals_clean").count() == len(expected) - held
+    finally:
+        spark.conf.unset("fleetlens.output.dir")
+
+
+QUARANTINE_SQL = f"""
+SELECT rental_id, user_id, vehicle_id, pickup_location, total_amount, reason IS NOT NULL AS quarantined, reason
+FROM (
+  SELECT *, CASE
+    WHEN rental_start_time IS NULL THEN 'bad_start'
+    WHEN rental_end_time IS NULL THEN 'bad_end'
+    WHEN rental_end_time < rental_start_time THEN 'negative_duration'
+    WHEN total_amount IS NULL OR isnan(total_amount) THEN 'null_amount'
+    WHEN total_amount < 0 THEN 'negative_amount'
+    WHEN NOT coalesce(user_id IN (SELECT user_id FROM users WHERE user_id IS NOT NULL), false) THEN 'unknown_user'
+    WHEN NOT coalesce(vehicle_id IN (SELECT vehicle_id FROM vehicles WHERE vehicle_id IS NOT NULL), false) THEN 'unknown_vehicle'
+    WHEN NOT coalesce(pickup_location IN (SELECT location_id FROM locations WHERE location_id IS NOT NULL), false) THEN 'unknown_pickup'
+  END AS reason
+  FROM ({PREPARED_RENTALS_SQL})
+)
+"""
