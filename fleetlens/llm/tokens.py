@@ -73,7 +73,7 @@ class WordEncoder:
     the ids of a text are then those of its words, one after another.
     """
 
-    MOST_WORDS, MOST_BYTES = 500_000, 32 << 20
+    MOST_WORDS, MOST_BYTES = 150_000, 16 << 20
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
