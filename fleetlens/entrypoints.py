@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import (
     activity,
+    charges,
     dimensions,
     forecast,
     geo,
@@ -19,6 +20,7 @@ from fleetlens.operators import (
     movements,
     published,
     quality,
+    renters,
     reports,
     sketches,
 )
@@ -467,6 +469,25 @@ def fleet_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.publish_table(history, _out(spark, "fleet"), "fleet_history")
 
 
+def suspicious_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return charges.suspicious_charges(_rentals(spark, data_dir), tables.read_vehicles(spark, data_dir))
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    delivered = landing.ingest(_drops(spark, data_dir), "rental_transactions", _DELIVERY_KEYS)
+    return charges.revenue_restatement(tables.read_rentals(spark, data_dir), delivered)
+
+
+def renter_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return renters.renter_activity_forecast(_rentals(spark, data_dir))
+
+
+def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the KPI tables and the standing reports from the landing log alone."""
+    inputs = tables.path_version(spark, tables.table_path(data_dir, "raw_drops"))
+    return jobs.csv_to_reports(spark, _drops(spark, data_dir), inputs, _out(spark, "delivered"))
+
+
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_daily_rentals(daily_metrics(spark, data_dir))
 

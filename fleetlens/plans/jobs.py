@@ -10,6 +10,7 @@ on the same inputs leaves identical tables.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import metrics, reports
 from fleetlens.operators.prepare import prepare_rentals
 from fleetlens.session import use_utc
-from fleetlens.sources import sinks, tables
+from fleetlens.sources import landing, sinks, tables
 from fleetlens.sources.audit import audit_inputs
 
 log = logging.getLogger("fleetlens.jobs")
@@ -62,12 +63,7 @@ def _summary(spark: SparkSession, written: dict[str, str], revenue_columns: dict
     return sinks.held(result)
 
 
-def build_fleet_tables(
-    spark: SparkSession, paths: dict[str, str], out_root: str, fmt: str = "parquet"
-) -> dict[str, str]:
-    """Job 1: location_metrics and vehicle_metrics from rentals, vehicles and stations."""
-    use_utc(spark)
-    inputs = _load(spark, paths, ("rental_transactions", "vehicles", "locations"), fmt)
+def _write_fleet_tables(inputs: dict[str, DataFrame], out_root: str) -> dict[str, str]:
     tx = prepare_rentals(inputs["rental_transactions"])
     rollup = metrics.station_vehicle_rollup(tx).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -90,12 +86,7 @@ def build_fleet_tables(
     return written
 
 
-def build_customer_tables(
-    spark: SparkSession, paths: dict[str, str], out_root: str, fmt: str = "parquet"
-) -> dict[str, str]:
-    """Job 2: daily_metrics and user_metrics from rentals and users."""
-    use_utc(spark)
-    inputs = _load(spark, paths, ("rental_transactions", "users"), fmt)
+def _write_customer_tables(inputs: dict[str, DataFrame], out_root: str) -> dict[str, str]:
     tx = prepare_rentals(inputs["rental_transactions"])
     written = {
         "daily_metrics": sinks.replace_table(metrics.daily_metrics(tx), out_root, "daily_metrics"),
@@ -108,6 +99,24 @@ def build_customer_tables(
     return written
 
 
+def build_fleet_tables(
+    spark: SparkSession, paths: dict[str, str], out_root: str, fmt: str = "parquet"
+) -> dict[str, str]:
+    """Job 1: location_metrics and vehicle_metrics from rentals, vehicles and stations."""
+    use_utc(spark)
+    inputs = _load(spark, paths, ("rental_transactions", "vehicles", "locations"), fmt)
+    return _write_fleet_tables(inputs, out_root)
+
+
+def build_customer_tables(
+    spark: SparkSession, paths: dict[str, str], out_root: str, fmt: str = "parquet"
+) -> dict[str, str]:
+    """Job 2: daily_metrics and user_metrics from rentals and users."""
+    use_utc(spark)
+    inputs = _load(spark, paths, ("rental_transactions", "users"), fmt)
+    return _write_customer_tables(inputs, out_root)
+
+
 def fleet_kpi_job(
     spark: SparkSession, paths: dict[str, str], out_root: str, fmt: str = "parquet"
 ) -> DataFrame:
@@ -225,3 +234,40 @@ def refresh_and_report(
     )
     path = sinks.export_csv(top, sinks.join_path(out_root, "reports"), "top_location")
     return sinks.held(spark.read.schema("location_name string, total_revenue double").option("header", True).csv(path))
+
+
+def _report_rows(name: str, report: DataFrame, label: str, value: str) -> DataFrame:
+    """The rows of a stored report in the shape that all reports share."""
+    rows = [(name, rank, None if r[label] is None else str(r[label]), r[value]) for rank, r in enumerate(report.collect(), 1)]
+    shared = [(*row[:3], None if row[3] is None else float(row[3])) for row in rows]
+    return report.sparkSession.createDataFrame(shared, "report string, rank int, label string, value double")
+
+
+def csv_to_reports(spark: SparkSession, drops: DataFrame, inputs: str, out_root: str, database: str = DATABASE) -> DataFrame:
+    """From delivered CSV lines to the four standing reports, in one run.
+
+    ``drops`` is the landing log and ``inputs`` names its state. Nothing is written unless
+    all four datasets have files. Then the latest delivery of every file is parsed, the KPI
+    tables are replaced and registered, and each report is stored as CSV. Returns the rows
+    of all reports; running again on the same files gives the same.
+    """
+    missing = set(tables.INPUT_SCHEMAS) - {r["dataset"] for r in drops.select("dataset").distinct().collect()}
+    if missing:
+        raise InputsInvalid(f"no files delivered for {', '.join(sorted(missing))}, nothing written")
+    parsed = {name: landing.ingest(drops, name, ()) for name in tables.INPUT_SCHEMAS}
+    with sinks.staged(parsed["rental_transactions"], out_root, "rentals") as rentals:
+        parsed["rental_transactions"] = rentals
+        written = _write_fleet_tables(parsed, out_root) | _write_customer_tables(parsed, out_root)
+        register_tables(spark, written, inputs, database)
+        found = canned_reports(spark, database)
+        found["most_rented_vehicle_type"] = reports.most_rented_vehicle_types(prepare_rentals(rentals), parsed["vehicles"], 1)
+        stored = {name: sinks.held(report) for name, report in found.items()}
+    shown = {
+        "top_locations": ("location_name", "total_revenue"),
+        "top_users": ("user_id", "user_total_spent"),
+        "daily_revenue_trend": ("rental_date", "total_revenue"),
+        "most_rented_vehicle_type": ("vehicle_type", "total_rentals"),
+    }
+    for name, report in stored.items():
+        sinks.export_csv(report, sinks.join_path(out_root, "reports"), name)
+    return reduce(DataFrame.unionByName, [_report_rows(name, stored[name], *columns) for name, columns in shown.items()])

@@ -156,17 +156,9 @@ def malformed_lines(drops: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-def upsert_by_key(base: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """Merge delivered rows into ``base``: the newest delivery wins per key.
-
-    ``delivered`` carries ``received_at``, ``drop_id`` and ``line_no``; per
-    non-NULL key the row of the latest delivery (then the last line) wins
-    and replaces every base row with that key. Base rows with a NULL or
-    undelivered key stay as they are, repeats included. Re-applying the
-    same deliveries gives the same table.
-    """
-    columns = base.columns
-    winners = (
+def newest_by_key(delivered: DataFrame, columns: list[str], key: str) -> DataFrame:
+    """``columns`` of the latest delivered row (then the last line) of each non-NULL key."""
+    return (
         delivered.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(
@@ -177,6 +169,19 @@ def upsert_by_key(base: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
         )
         .select("_row.*")
     )
+
+
+def upsert_by_key(base: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """Merge delivered rows into ``base``: the newest delivery wins per key.
+
+    ``delivered`` carries ``received_at``, ``drop_id`` and ``line_no``; per
+    non-NULL key the row of the latest delivery (then the last line) wins
+    and replaces every base row with that key. Base rows with a NULL or
+    undelivered key stay as they are, repeats included. Re-applying the
+    same deliveries gives the same table.
+    """
+    columns = base.columns
+    winners = newest_by_key(delivered, columns, key)
     kept = base.join(winners.select(key), key, "left_anti")
     return kept.select(*columns).unionByName(winners.select(*columns))
 

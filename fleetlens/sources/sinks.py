@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,18 +26,27 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+@contextmanager
+def staged(df: DataFrame, root: str, name: str) -> Iterator[DataFrame]:
+    """The rows of ``df``, worked out once into a folder of this run that is deleted at the end."""
+    spark = df.sparkSession
+    ready = write_table(df, root, f"_{name}")
+    try:
+        yield spark.read.schema(df.schema).parquet(ready)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ready)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def replace_table(df: DataFrame, root: str, name: str) -> str:
     """Write the table at the fixed path ``<root>/<name>`` in place of its earlier content.
 
     Everything is computed into a folder of this run first, so a job that fails
     leaves the earlier table as it was. Returns the path.
     """
-    spark = df.sparkSession
-    ready = write_table(df, root, f"_{name}")
     path = join_path(root, name)
-    spark.read.schema(df.schema).parquet(ready).write.mode("overwrite").parquet(path)
-    staged = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ready)
-    staged.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(staged, True)
+    with staged(df, root, name) as ready:
+        ready.write.mode("overwrite").parquet(path)
     return path
 
 
