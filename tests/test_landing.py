@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import os
 import re
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -145,28 +147,68 @@ def test_malformed_lines_match_reference(spark, small_dir, odd_dir, which):
     assert_same_rows(spark_rows(actual), expected)
 
 
+def arrivals(drops: pd.DataFrame) -> dict:
+    """When the latest delivery of each file came, and its number."""
+    meta = drops[["file_name", "drop_id", "received_at"]].drop_duplicates()
+    latest = meta.sort_values(["received_at", "drop_id"]).groupby("file_name").tail(1)
+    return {r.file_name: (r.received_at, r.drop_id) for r in latest.itertuples()}
+
+
+@pytest.mark.parametrize(
+    "query,dataset,key",
+    [(ep.rental_upsert_merge, "rental_transactions", "rental_id"), (ep.user_profile_upsert, "users", "user_id")],
+    ids=["rentals", "users"],
+)
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_rental_upsert_matches_reference(spark, small_dir, odd_dir, which):
+def test_upsert_matches_reference(spark, small_dir, odd_dir, query, dataset, key, which):
     data_dir = small_dir if which == "small" else odd_dir
     drops = load_drops(data_dir)
-    delivered = reference_ingest(drops, "rental_transactions")
-    meta = drops[["file_name", "drop_id", "received_at"]].drop_duplicates()
-    latest = meta.sort_values(["received_at", "drop_id"]).groupby("file_name").tail(1)
-    when = {r.file_name: (r.received_at, r.drop_id) for r in latest.itertuples()}
+    when = arrivals(drops)
+    names = INPUT_SCHEMAS[dataset].names
+    place = names.index(key)
     winners = {}
-    for row in delivered:
-        file_name, line_no, rental_id = row[0], row[1], row[2]
-        if rental_id is None:
+    for file_name, line_no, *row in reference_ingest(drops, dataset):
+        if row[place] is None:
             continue
         rank = (*when[file_name], line_no)
-        if rental_id not in winners or rank > winners[rental_id][0]:
-            winners[rental_id] = (rank, row[2:])
-    base = pd.read_parquet(os.path.join(data_dir, "rental_transactions.parquet"))
+        if row[place] not in winners or rank > winners[row[place]][0]:
+            winners[row[place]] = (rank, tuple(row))
+    base = pd.read_parquet(os.path.join(data_dir, f"{dataset}.parquet"))[names]
     expected = [
         tuple(None if pd.isna(v) else v for v in r)
         for r in base.itertuples(index=False)
-        if r.rental_id is None or r.rental_id not in winners
+        if r[place] is None or r[place] not in winners
     ]
     expected += [w[1] for w in winners.values()]
-    actual = spark_rows(ep.rental_upsert_merge(spark, data_dir))
+    actual = spark_rows(query(spark, data_dir))
     assert_same_rows(actual, [tuple(int(v) if hasattr(v, "item") and not isinstance(v, float) else v for v in r) for r in expected])
+
+
+def start_of(text: str | None) -> dt.datetime | None:
+    if text is None or not re.fullmatch(r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?", text.strip(" ")):
+        return None
+    try:
+        time = dt.datetime.fromisoformat(text.strip(" "))
+    except ValueError:
+        return None
+    return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_lateness_matches_reference(spark, small_dir, odd_dir, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    drops = load_drops(data_dir)
+    when = arrivals(drops)
+    place = INPUT_SCHEMAS["rental_transactions"].names.index("rental_start_time")
+    expected = Counter()
+    for file_name, _, *row in reference_ingest(drops, "rental_transactions"):
+        received, start = pd.Timestamp(when[file_name][0]).to_pydatetime(), start_of(row[place])
+        received = received if received.tzinfo else received.replace(tzinfo=dt.timezone.utc)
+        band = "unknown"
+        if start is not None:
+            days = (received - start).days
+            limits = ((0, "future"), (1, "<1d"), (3, "1-3d"), (7, "3-7d"), (30, "7-30d"))
+            band = next((name for limit, name in limits if days < limit), "30d+")
+        expected[received.date(), band] += 1
+    assert len({band for _, band in expected}) > 3
+    assert_same_rows(spark_rows(ep.late_arrival_profile(spark, data_dir)), [(*key, n) for key, n in expected.items()])
