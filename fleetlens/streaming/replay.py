@@ -1,8 +1,8 @@
 """The streaming jobs over the landing log, its deliveries replayed as they arrived.
 
 The landing log keeps every delivered line in one table, while the streams read a
-folder that receives one file per delivery. Spark writes that folder from the log,
-one task per delivery.
+folder that receives the deliveries as files. Spark writes that folder from the log,
+one task per file.
 """
 
 from __future__ import annotations
@@ -16,16 +16,27 @@ from fleetlens.sources.tables import read_raw_drops
 from fleetlens.streaming import deliveries
 
 
+# The log is dealt over at least so many files, and a file holds about so many lines at most.
+LANDING_FILES = 32
+LANDING_FILE_LINES = 1_000_000
+
+
 def replay_deliveries(spark: SparkSession, drops: DataFrame, landing_dir: str) -> None:
-    """Write each delivery of the log to a file of its own, in the order of arrival.
+    """Write the deliveries of the log to files, in the order of arrival.
 
-    A file stream takes the oldest file first, so the files' times are set one
-    second apart by (``received_at``, ``drop_id``). Only file names pass through
-    this process. Lines without a ``drop_id`` belong to no delivery.
+    Each file holds the whole deliveries of one stretch of time, and stretches hold about
+    the same number of lines. A file stream takes the oldest file first, so the files' times are set
+    one second apart. Only the stretches' limits and file names pass through this
+    process. Lines without a ``drop_id`` belong to no delivery.
     """
-    arrivals = drops.where("drop_id is not null").groupBy("drop_id").agg(F.min("received_at").alias("arrived"))
-    moment = F.coalesce(F.date_format("arrived", "yyyyMMddHHmmssSSSSSS"), F.lit("9" * 20))
-    named = arrivals.select("drop_id", F.concat_ws("-", moment, F.lpad(F.col("drop_id").cast("string"), 20, "0")).alias("delivery"))
+    delivered = drops.where("drop_id is not null")
+    files = max(LANDING_FILES, drops.count() // LANDING_FILE_LINES)
+    shares = [place / files for place in range(1, files)]
+    limits = delivered.agg(F.percentile_approx(F.unix_micros("received_at"), shares)).first()[0] or []
+    arrivals = delivered.groupBy("drop_id").agg(F.unix_micros(F.min("received_at")).alias("arrived"))
+    passed = F.size(F.filter(F.lit(sorted(set(limits))).cast("array<bigint>"), lambda limit: limit <= F.col("arrived")))
+    stretch = F.when(F.col("arrived").isNull(), files).otherwise(passed)
+    named = arrivals.select("drop_id", F.lpad(stretch.cast("string"), 10, "0").alias("delivery"))
     drops.join(named, "drop_id").select(*drops.columns, "delivery").repartition("delivery").write.option(
         "maxRecordsPerFile", 0
     ).partitionBy("delivery").parquet(landing_dir)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import glob
 import math
 import os
 import re
 
 import duckdb
 import pandas as pd
+import pytest
 
 from fleetlens.operators.prepare import TIME_PARSE_SQL
-from fleetlens.schemas import RENTALS
+from fleetlens.schemas import RAW_DROPS, RENTALS
 from fleetlens.streaming import deliveries, replay
 
 INT = re.compile(r"[+-]?[0-9]+")
@@ -218,3 +220,43 @@ def test_fleet_position_survives_restart(spark, small_dir):
     for name in files[len(files) // 2:]:
         os.rename(os.path.join(held, name), os.path.join(local, name))
     assert_close(spark_rows(deliveries.fleet_position(spark, landing, work)), rows_of(expected_positions(small_dir)))
+
+
+def backlog(spark):
+    """Forty small deliveries, every fifth a repeat of the file before; rentals recur and arrive late. All made up for the test."""
+    rows = []
+    for drop in range(1, 41):
+        arrived = dt.datetime(2024, 1, 1) + dt.timedelta(hours=7 * drop)
+        name = f"rentals_{drop - 1 if drop % 5 == 0 else drop}.csv"
+        lines = ["header"]
+        for k in range(6):
+            start = arrived - dt.timedelta(hours=(drop * 13 + k * 29) % 90)
+            lines.append(f"r{(drop * 5 + k) % 90},u{k % 4},v{(drop + k) % 7},{start},{start + dt.timedelta(hours=2)},{k % 3},{drop % 3},{drop}.{k}5")
+        rows += [(len(rows) + i, drop, "rental_transactions", name, arrived, i + 1, line) for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, RAW_DROPS)
+
+
+BACKLOG_JOBS = [
+    ("ingest_rentals", "_ingest_checkpoint"),
+]
+
+
+@pytest.mark.parametrize("job, checkpoint", BACKLOG_JOBS)
+def test_backlog_takes_one_batch_and_gives_the_rows_of_two_runs(spark, scratch, monkeypatch, job, checkpoint):
+    monkeypatch.setattr(replay, "LANDING_FILES", 4)
+    drops = backlog(spark)
+
+    def run(landing):
+        rows = getattr(deliveries, job)(spark, f"{scratch}/{landing}", f"{scratch}/{landing}-work").drop("batch_id")
+        return spark_rows(rows), len(glob.glob(f"{scratch}/{landing}-work/{checkpoint}/commits/[0-9]*"))
+
+    replay.replay_deliveries(spark, drops, f"{scratch}/whole/all")
+    rows, batches = run("whole")
+    assert rows and batches == 1
+    # The second part begins with a repeat of the first part's last file.
+    replay.replay_deliveries(spark, drops.where("drop_id < 20"), f"{scratch}/parts/first")
+    run("parts")
+    replay.replay_deliveries(spark, drops.where("drop_id >= 20"), f"{scratch}/parts/second")
+    again, batches = run("parts")
+    assert batches == 2
+    assert_close(again, rows)
