@@ -239,6 +239,7 @@ def backlog(spark):
 BACKLOG_JOBS = [
     ("ingest_rentals", "_ingest_checkpoint"),
     ("daily_revenue", "_daily_checkpoint"),
+    ("first_arrivals", "_first_checkpoint"),
 ]
 
 
