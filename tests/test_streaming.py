@@ -240,6 +240,7 @@ BACKLOG_JOBS = [
     ("ingest_rentals", "_ingest_checkpoint"),
     ("daily_revenue", "_daily_checkpoint"),
     ("first_arrivals", "_first_checkpoint"),
+    ("fleet_position", "_position_checkpoint"),
 ]
 
 
