@@ -241,6 +241,7 @@ BACKLOG_JOBS = [
     ("daily_revenue", "_daily_checkpoint"),
     ("first_arrivals", "_first_checkpoint"),
     ("fleet_position", "_position_checkpoint"),
+    ("hourly_pickup_windows", "_hourly_checkpoint"),
 ]
 
 
