@@ -242,6 +242,7 @@ BACKLOG_JOBS = [
     ("first_arrivals", "_first_checkpoint"),
     ("fleet_position", "_position_checkpoint"),
     ("hourly_pickup_windows", "_hourly_checkpoint"),
+    ("user_sessions", "_sessions_checkpoint"),
 ]
 
 
