@@ -7,8 +7,8 @@ the dates whose rentals changed, including dates that lose all rentals.
 
 State under ``state_root``, all written once and never modified:
 
-* ``base/<attempt>``: the base rentals, partitioned by rental_date, so a
-  run reads only the dates it recomputes;
+* ``base/<attempt>``: the base rentals, partitioned by month, so a
+  run reads only the months of the dates it recomputes;
 * ``delivered/<attempt>``: parsed lines of the deliveries a run applied;
 * ``overlay/<attempt>``: the winning delivered row of every delivered id;
 * ``daily/<attempt>``: daily_metrics after the run;
@@ -23,7 +23,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timeparse import parse_time
@@ -68,6 +68,11 @@ def _rental_date(df: DataFrame) -> DataFrame:
     return df.withColumn("rental_date", F.to_date(parse_time("rental_start_time")))
 
 
+def _month(date: str) -> Column:
+    """The month of a date as a whole number, such as 202402."""
+    return F.year(date) * 100 + F.month(date)
+
+
 def refresh_once(
     spark: SparkSession,
     base: DataFrame,
@@ -85,10 +90,9 @@ def refresh_once(
             *[join_path(state_root, "runs", f"{r.number}_{r.attempt}_{r.base_attempt}") for r in runs]
         )
         deliveries = deliveries.join(applied, "drop_id", "left_anti")
-    pending = deliveries.orderBy("received_at", "drop_id")
     if max_deliveries is not None:
-        pending = pending.limit(max_deliveries)
-    pending = pending.select("drop_id").checkpoint()
+        deliveries = deliveries.orderBy("received_at", "drop_id").limit(max_deliveries)
+    pending = deliveries.select("drop_id").checkpoint()
     if pending.isEmpty():
         return None
 
@@ -96,7 +100,8 @@ def refresh_once(
     base_attempt = previous.base_attempt if previous else attempt
     base_path = join_path(state_root, "base", base_attempt)
     if previous is None:
-        _rental_date(base.select(*RENTAL_COLUMNS)).write.partitionBy("rental_date").parquet(base_path)
+        dated = _rental_date(base.select(*RENTAL_COLUMNS)).withColumn("rental_month", _month("rental_date"))
+        dated.write.partitionBy("rental_month").parquet(base_path)
     by_date = spark.read.parquet(base_path)
 
     lines = rentals.join(pending, "drop_id", "left_semi")
@@ -129,13 +134,12 @@ def refresh_once(
     overlay = spark.read.parquet(overlay_path)
 
     if previous is None:
-        merged = by_date.join(overlay.select("rental_id"), "rental_id", "left_anti").unionByName(overlay)
-        daily = daily_metrics(prepare_rentals(merged.select(*RENTAL_COLUMNS)))
+        old = overlay.limit(0)
+        old_daily = daily_metrics(prepare_rentals(by_date.select(*RENTAL_COLUMNS)))
     else:
         old = spark.read.parquet(join_path(state_root, "overlay", previous.attempt))
-        daily = _refresh_dates(
-            spark.read.parquet(join_path(state_root, "daily", previous.attempt)), by_date, old, overlay
-        )
+        old_daily = spark.read.parquet(join_path(state_root, "daily", previous.attempt))
+    daily = _refresh_dates(old_daily, by_date, old, overlay)
     daily_path = join_path(state_root, "daily", attempt)
     daily.write.parquet(daily_path)
 
@@ -166,8 +170,14 @@ def _refresh_dates(old_daily: DataFrame, by_date: DataFrame, old: DataFrame, new
         )
         return in_overlay.unionByName(from_base).select("rental_date")
 
-    dates = effective_dates(old).unionByName(effective_dates(new)).distinct()
-    base_rows = by_date.join(dates, by_date["rental_date"].eqNullSafe(dates["rental_date"]), "left_semi")
+    dates = effective_dates(old).unionByName(effective_dates(new)).distinct().checkpoint()
+    months = [row[0] for row in dates.select(_month("rental_date")).distinct().collect()]
+    touched = F.col("rental_month").isin([m for m in months if m is not None])
+    if None in months:
+        touched = touched | F.col("rental_month").isNull()
+    base_rows = by_date.where(touched).drop("rental_month").join(
+        dates, by_date["rental_date"].eqNullSafe(dates["rental_date"]), "left_semi"
+    )
     current = base_rows.join(new.select("rental_id"), "rental_id", "left_anti").unionByName(
         new.join(dates, new["rental_date"].eqNullSafe(dates["rental_date"]), "left_semi")
     )

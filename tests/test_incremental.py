@@ -78,3 +78,14 @@ def test_job_goes_on_where_a_stopped_call_ended(spark, small_dir, scratch, monke
         assert_same_rows(spark_rows(result), spark_rows(one_shot(spark, small_dir)))
     finally:
         spark.conf.unset("fleetlens.output.dir")
+
+
+def test_one_run_takes_every_pending_delivery(spark, odd_dir, scratch):
+    spark.conf.set("fleetlens.output.dir", scratch)
+    try:
+        result = entrypoints.incremental_daily_refresh(spark, odd_dir)
+        (state,) = glob.glob(f"{scratch}/fleetlens/incremental-daily/*")
+        assert len(incremental.committed_runs(spark, state)) == 1
+        assert_same_rows(spark_rows(result), spark_rows(one_shot(spark, odd_dir)))
+    finally:
+        spark.conf.unset("fleetlens.output.dir")
