@@ -56,6 +56,15 @@ def test_dimension_joins_follow_aggregation(spark, small_dir):
     assert "Aggregate [vehicle_id" in plan[join_at:]
 
 
+def test_stations_are_joined_to_one_row_each(spark, small_dir):
+    """Vehicles are counted per station first, so repeated station rows don't multiply them."""
+    for query in (ep.location_metrics_exact_money,):
+        plan = optimized_of(query(spark, small_dir))
+        joined = plan[plan.find("Join LeftOuter"):]
+        keys = re.search(r"Aggregate \[([^\]]*)\]", joined).group(1)
+        assert re.fullmatch(r"pickup_location#\d+L?", keys), (query.__name__, keys)
+
+
 def test_station_flows_read_rentals_once(spark, small_dir):
     previous = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
