@@ -347,16 +347,13 @@ def write_quarantine(checked: DataFrame, out_root: str) -> DataFrame:
     They are ``rental.rentals_clean`` and ``rental.rentals_quarantine``. Returns both
     read back, as one result with ``quarantined`` and ``reason``.
     """
-    from fleetlens.sources.sinks import publish_table
+    from fleetlens.sources.sinks import publish_table, staged
 
-    checked = checked.persist()
-    try:
-        clean = publish_table(checked.where(~F.col("quarantined")).select(*RENTAL_COLUMNS), out_root, "rentals_clean")
+    with staged(checked, out_root, "rentals_checked") as ready:
+        clean = publish_table(ready.where(~F.col("quarantined")).select(*RENTAL_COLUMNS), out_root, "rentals_clean")
         held = publish_table(
-            checked.where(F.col("quarantined")).select(*RENTAL_COLUMNS, "reason"), out_root, "rentals_quarantine"
+            ready.where(F.col("quarantined")).select(*RENTAL_COLUMNS, "reason"), out_root, "rentals_quarantine"
         )
-    finally:
-        checked.unpersist()
     columns = ("rental_id", "user_id", "vehicle_id", "pickup_location", "total_amount")
     clean = clean.select(*columns, F.lit(False).alias("quarantined"), F.lit(None).cast("string").alias("reason"))
     return clean.unionByName(held.select(*columns, F.lit(True).alias("quarantined"), "reason"))

@@ -90,6 +90,18 @@ def test_quarantine_names_the_first_failed_check(spark, odd_dir, scratch):
         spark.conf.unset("fleetlens.output.dir")
 
 
+def test_quarantine_keeps_no_rentals_in_memory(spark, small_dir, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda rows, *level: kept.append(rows) or rows)
+    spark.conf.set("fleetlens.output.dir", scratch)
+    try:
+        rows = entrypoints.rental_quarantine(spark, small_dir).count()
+    finally:
+        spark.conf.unset("fleetlens.output.dir")
+    assert not kept
+    assert rows == entrypoints.rental_prep(spark, small_dir).count()
+
+
 QUARANTINE_SQL = f"""
 SELECT rental_id, user_id, vehicle_id, pickup_location, total_amount, reason IS NOT NULL AS quarantined, reason
 FROM (
