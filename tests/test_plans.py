@@ -58,7 +58,7 @@ def test_dimension_joins_follow_aggregation(spark, small_dir):
 
 def test_stations_are_joined_to_one_row_each(spark, small_dir):
     """Vehicles are counted per station first, so repeated station rows don't multiply them."""
-    for query in (ep.location_metrics, ep.location_metrics_exact_money):
+    for query in (ep.location_metrics, ep.location_metrics_exact_money, ep.kpi_preview):
         plan = optimized_of(query(spark, small_dir))
         joined = plan[plan.find("Join LeftOuter"):]
         keys = re.search(r"Aggregate \[([^\]]*)\]", joined).group(1)
